@@ -174,6 +174,7 @@ def window_rate_change(events: DataFrame, daily: DataFrame, pre: int, post: int)
 
 def event_window_rate_change(spark: SparkSession, base_dir: str, pre: int = 1, post: int = 1) -> DataFrame:
     """Change in each daily rate around each announcement (``pre``/``post`` in calendar days)."""
-    from revisio.plans.events import event_table_build
+    from revisio.plans.events import event_rows
 
-    return window_rate_change(event_table_build(spark, base_dir), daily_rate_table_build(spark, base_dir), pre, post)
+    events = event_rows(load(spark, base_dir, "policy_events"))
+    return window_rate_change(events, daily_rate_table_build(spark, base_dir), pre, post)

@@ -153,24 +153,49 @@ def _area_all_null(df: DataFrame, col: str, flag: str) -> DataFrame:
     return df.groupBy("area").agg((F.count(col) == 0).alias(flag))
 
 
+BASE_ROW_COLUMNS = (["area", "date", "month", "event_id"] + FLAGS + SHOCKS + RESPONSES
+                    + [b for b, _, _ in BREAKEVENS] + CONTROLS + EXTERNAL + PROVIDED)
+
+
+def event_rows(policy_events: DataFrame) -> DataFrame:
+    """One clean row per area and announcement date, without the fitted factors.
+
+    The whole raw row with the largest event_id wins (re-sent copies are identical, so no
+    separate dedupe is needed); measures are made finite, breakevens derived and flags filled.
+    One shuffle, on ``(area, date)``.
+    """
+    dated = with_event_date(policy_events).filter(F.col("date").isNotNull())
+    raw = [c for c in ["event_id"] + FLAGS + MEASURES]
+    last = keep_row(dated.select("area", "date", *raw), ["area", "date"], ["event_id"], keep="last")
+    rows = default_flags(add_breakevens(clean_measures(last)))
+    return rows.withColumn("month", month_label("date")).select(*BASE_ROW_COLUMNS)
+
+
+def area_factor_fit(policy_events: DataFrame) -> DataFrame:
+    """Per area: the policy-factor fit on distinct dated events, and whether ``mps`` and ``bs`` are
+    missing on every such event (one aggregate, one small NumPy step)."""
+    cols = ["area", "date_text"] + PC_COLUMNS + ["mps", "bs"]
+    ev = with_event_date(distinct_events(policy_events, cols)).filter(F.col("date").isNotNull())
+    ev = clean_measures(ev, cols=PC_COLUMNS + ["mps", "bs"])
+    mom = moments(ev, ["area"], PC_COLUMNS, where=_complete(PC_COLUMNS),
+                  extra=[(F.count("mps") == 0).alias("_mps_missing"), (F.count("bs") == 0).alias("_bs_missing")])
+    return standardized_pc1(mom, ["area"], k=4, anchor=3, min_n=4, sd_floor=1e-12, zero_sd_as_one=False,
+                            keep=["_mps_missing", "_bs_missing"])
+
+
 def event_table(policy_events: DataFrame, term_quotes: DataFrame) -> DataFrame:
-    """The cleaned event table: one row per area and announcement date.
+    """The cleaned event table: one row per area and announcement date, with factors.
 
-    Order of steps matters: factors are fitted on every distinct dated event, and only then do
-    events sharing a date collapse to the whole row with the largest event_id (never summed).
+    The factor is fitted on every distinct dated event; the row kept per date (the largest
+    event_id, never a sum) is then scored with its area's fit. An area whose ``mps`` is missing
+    everywhere takes the fitted factor, and one whose ``bs`` is missing everywhere takes ``mps``.
     """
-    ev = dated_clean_events(policy_events)
-    ev = default_flags(add_breakevens(ev)).withColumnRenamed("mps", "mps_given")
-    # One per-area pass fits the factor and finds areas whose mps or bs is entirely missing.
-    ev = policy_factor(ev, extra=[(F.count("mps_given") == 0).alias("_mps_missing"),
-                                  (F.count("bs") == 0).alias("_bs_missing")])
-    ev = (ev.withColumn("mps", F.when(F.col("_mps_missing"), F.col("mps")).otherwise(F.col("mps_given")))
-            .withColumn("bs", F.when(F.col("_bs_missing"), F.col("mps")).otherwise(F.col("bs")))
-            .drop("mps_given", "_mps_missing", "_bs_missing"))
-    ev = ev.join(term_factors(term_quotes), ["area", "date"], "left")
-    ev = ev.withColumn("month", month_label("date"))
-    last = keep_row(ev.select(*EVENT_TABLE_COLUMNS), ["area", "date"], ["event_id"], keep="last")
-    return last.select(*EVENT_TABLE_COLUMNS)
+    rows = event_rows(policy_events).join(area_factor_fit(policy_events), "area", "left")
+    fitted = 0.01 * score_standardized(PC_COLUMNS)
+    rows = rows.withColumn("mps", F.when(F.col("_mps_missing"), fitted).otherwise(F.col("mps")))
+    rows = rows.withColumn("bs", F.when(F.col("_bs_missing"), F.col("mps")).otherwise(F.col("bs")))
+    rows = rows.join(term_factors(term_quotes), ["area", "date"], "left")
+    return rows.select(*EVENT_TABLE_COLUMNS)
 
 
 def aggregate_shocks(events: DataFrame, shock: str = "mp1", mode: str = "main") -> DataFrame:
@@ -344,7 +369,7 @@ def event_validation_quarantine(spark: SparkSession, base_dir: str, late_days: i
 
 def events_with_month_macro(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each event-table row with its month's macro rows (a repeated month joins twice)."""
-    ev = event_table_build(spark, base_dir)
+    ev = event_rows(load(spark, base_dir, "policy_events"))
     mm = load(spark, base_dir, "macro_monthly").select(
         "area", month_label("daten").alias("month"), "row_no", "unrate", "cpiaucsl", "ffr", "ebp")
     return (ev.select("area", "date", "month", "event_id", "mp1")
@@ -354,15 +379,25 @@ def events_with_month_macro(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_event_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per area and month, the sum of finite responses over event-table rows (null if none)."""
-    return sum_by_period(event_table_build(spark, base_dir), ["area", "month"], MONTHLY_SUM_COLUMNS)
+    return sum_by_period(event_rows(load(spark, base_dir, "policy_events")), ["area", "month"], MONTHLY_SUM_COLUMNS)
 
 
 def first_valid_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per area and month, the earliest finite value of each market control."""
-    return first_valid_by_period(event_table_build(spark, base_dir), ["area", "month"], CONTROLS, "date")
+    return first_valid_by_period(event_rows(load(spark, base_dir, "policy_events")), ["area", "month"], CONTROLS, "date")
 
 
 def monthly_shock_aggregation(spark: SparkSession, base_dir: str, shock: str = "mp1",
                               mode: str = "main") -> DataFrame:
     """One shock value per area and month by the main, month-first, month-last or month-sum rule."""
-    return aggregate_shocks(event_table_build(spark, base_dir), shock, mode)
+    return aggregate_shocks(event_frame_for(spark, base_dir, [shock]), shock, mode)
+
+
+FACTOR_COLUMNS = {"mps", "bs", "gss", "gss_pc1", "gss_pc2"}
+
+
+def event_frame_for(spark: SparkSession, base_dir: str, columns) -> DataFrame:
+    """Event-table rows, with the fitted factors only when one of ``columns`` needs them."""
+    if FACTOR_COLUMNS & set(columns):
+        return event_table_build(spark, base_dir)
+    return event_rows(load(spark, base_dir, "policy_events"))

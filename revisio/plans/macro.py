@@ -241,9 +241,9 @@ def staff_controls_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def macro_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly macro table per area."""
     from revisio.plans.daily import monthly_yield_means
-    from revisio.plans.events import event_table_build
+    from revisio.plans.events import event_rows
 
-    return macro_table(load(spark, base_dir, "macro_monthly"), event_table_build(spark, base_dir),
+    return macro_table(load(spark, base_dir, "macro_monthly"), event_rows(load(spark, base_dir, "policy_events")),
                        monthly_yield_means(load(spark, base_dir, "feed_lines")),
                        load(spark, base_dir, "staff_forecasts"))
 
@@ -262,8 +262,8 @@ def sample_selection(spark: SparkSession, base_dir: str, years=SAMPLE_YEARS, inc
     months = macro_months(load(spark, base_dir, "macro_monthly")).select("area", "month", "zlb")
     events = None
     if exclude_unscheduled:
-        from revisio.plans.events import event_table_build
-        events = event_table_build(spark, base_dir)
+        from revisio.plans.events import event_rows
+        events = event_rows(load(spark, base_dir, "policy_events"))
     return sample_filter(months, events, years, include_zlb, include_covid, covid,
                          exclude_unscheduled).select("area", "month")
 

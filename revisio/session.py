@@ -17,14 +17,16 @@ RECOMMENDED_CONF = {
 def state_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Streaming checkpoints, upsert targets and lineage cuts live there so that a lost executor or
-    a restarted job finds them. Raises if the session names none.
+    Streaming checkpoints, upsert targets, snapshots and lineage cuts live there so that a lost
+    executor or a restarted job finds them. A cluster names this folder; only a session that names
+    none (a local run) gets a fresh folder of its own, registered as its checkpoint folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revisio-state-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return d
 
 
@@ -32,25 +34,46 @@ _SHIPPED_FLAG = "spark.revisio.pyfiles.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (``addPyFile`` of a zip), once per session.
+    """Make this package importable in Python workers, once per session.
 
-    Only the few operators that run NumPy on executors need it. On a cluster that already ships
-    the package with ``--py-files`` or an environment, this is a cheap no-op after the first call.
+    Only the few operators that run NumPy on executors need it. When the checkpoint folder is on
+    a local or mounted file system, a zip of the package is staged there and added with
+    ``addPyFile``; on a cluster whose shared folder is remote, ship the package with ``--py-files``
+    or the cluster's environment instead, and this does nothing.
     """
     import os
-    import tempfile
+    import uuid
     import zipfile
 
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
+    spark.conf.set(_SHIPPED_FLAG, "true")
+    root = state_dir(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    elif "://" in root:
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="revisio-pyfiles-")
+    staging = os.path.join(root, "pyfiles", uuid.uuid4().hex[:12])
+    os.makedirs(staging, exist_ok=True)
     archive = os.path.join(staging, "revisio.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
+        for base, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith((".py", ".sql")):
-                    full = os.path.join(root, f)
+                    full = os.path.join(base, f)
                     zf.write(full, os.path.join("revisio", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds two passes (for example the Gram-matrix pass and the
+    residual pass of a regression), so the upstream plan runs once and a lost executor re-reads
+    the checkpoint instead of recomputing the lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(state_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
