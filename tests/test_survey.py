@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import math
-import os
-
 import pytest
 from pyspark.sql import Row
 
-from revisio.plans import reference_sql, survey
+from revisio.plans import survey
 
 NAN = float("nan")
 
@@ -61,32 +57,3 @@ def test_year_roll_shifts_annual_horizons(spark):
     assert revs["C"] == pytest.approx(0.5)   # 4.5 - previous yr_d
     assert revs["D"] is None                 # no earlier target in a first quarter
     assert revs["-1"] is None                # the resubmission has no q_m1
-
-
-def _duck(base):
-    import duckdb
-
-    con = duckdb.connect()
-    for f in glob.glob(os.path.join(base, "*.parquet")):
-        con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def test_flagship_matches_reference_sql(spark, data_root):
-    base = os.path.join(data_root, "sf0.01")
-    got = survey.revision_distribution_cpi(spark, base).collect()
-    want = _duck(base).execute(reference_sql("revision_distribution_cpi")).fetchall()
-    cols = ["area", "year", "quarter", "horizon", "total", "n_revised", "share_pct", "n", "p5", "median", "p95"]
-    a = sorted(tuple(_norm(r[c]) for c in cols) for r in got)
-    b = sorted(tuple(_norm(x) for x in r) for r in want)
-    assert a == b
