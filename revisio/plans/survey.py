@@ -8,7 +8,7 @@ variant serves very large panels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisio.functions.clean import finite, is_finite
@@ -44,18 +44,44 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 def panel_revisions(latest: DataFrame) -> DataFrame:
     """Each answer's revision against the same respondent's answer a calendar quarter earlier.
 
-    Two equi-joins on ``(respondent_id, variable, quarter_index)``: the previous quarter, and the
-    first quarter of the previous year for the 10-year average. NaN counts as missing.
+    One window over a respondent's own history per variable (bounded by the calendar) finds the
+    previous quarter's answer and the first quarter of the previous year (for the 10-year item)
+    with range frames on the quarter index, so a skipped quarter gives null. NaN counts as missing.
     """
     cur = latest.select("area", "respondent_id", "year", "quarter", "variable",
                         quarter_index("year", "quarter").alias("qi"),
                         *[finite(c).alias(c) for c in LEVELS])
-    prev = cur.select("respondent_id", "variable", (F.col("qi") + 1).alias("qi"),
-                      *[F.col(c).alias(f"p_{c}") for c in ["q0", "q1", "q2", "q3", "q4", "yr_b", "yr_c", "yr_d", "y5"]])
-    prev10 = cur.filter(F.col("quarter") == 1).select(
-        "respondent_id", "variable", (F.col("year") + 1).alias("year"), F.col("y10").alias("p_y10"))
-    j = (cur.join(prev, ["respondent_id", "variable", "qi"], "left")
-            .join(prev10, ["respondent_id", "variable", "year"], "left"))
+    return _revisions_from(cur)
+
+
+def revisions_from_responses(responses: DataFrame) -> DataFrame:
+    """Revisions straight from raw answers with a single shuffle on ``(respondent_id, variable)``.
+
+    The latest submission per quarter and the previous-quarter lookups are both windows within a
+    respondent's own history, so one hash partitioning serves the dedupe and the lookups.
+    """
+    r = responses.select(*ANSWER_COLUMNS).repartition("respondent_id", "variable")
+    w = Window.partitionBy("respondent_id", "variable", "year", "quarter").orderBy(
+        F.col("submitted_at").desc(), F.col("response_id").desc())
+    latest = r.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    cur = latest.select("area", "respondent_id", "year", "quarter", "variable",
+                        quarter_index("year", "quarter").alias("qi"),
+                        *[finite(c).alias(c) for c in LEVELS])
+    return _revisions_from(cur)
+
+
+def _revisions_from(cur: DataFrame) -> DataFrame:
+    """Revision rows from answers carrying ``qi`` (one answer per respondent, variable and qi)."""
+    w = Window.partitionBy("respondent_id", "variable").orderBy("qi")
+    prev_cols = ["q0", "q1", "q2", "q3", "q4", "yr_b", "yr_c", "yr_d", "y5"]
+    at_prev = w.rangeBetween(-1, -1)
+    lookups = {f"p_{c}": F.first(c).over(at_prev) for c in prev_cols}
+    # y10 of the first quarter one year earlier: 4 + (quarter - 1) quarters back
+    q1_y10 = F.when(F.col("quarter") == 1, F.col("y10"))
+    back = {k: F.first(q1_y10).over(w.rangeBetween(-4 - k, -4 - k)) for k in range(4)}
+    p_y10 = F.when(F.col("quarter") == 1, back[0]).when(F.col("quarter") == 2, back[1]) \
+             .when(F.col("quarter") == 3, back[2]).when(F.col("quarter") == 4, back[3])
+    j = cur.select("*", *[v.alias(k) for k, v in lookups.items()], p_y10.alias("p_y10"))
     q1 = F.col("quarter") == 1
     revs = [
         ("-1", F.col("q_m1") - F.col("p_q0")),
@@ -117,7 +143,7 @@ def survey_latest_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def survey_panel_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every answer's revision since the respondent's previous-quarter answer, per horizon label."""
-    return panel_revisions(survey_latest_answers(spark, base_dir))
+    return revisions_from_responses(load(spark, base_dir, "survey_responses"))
 
 
 def revision_distribution_cpi(spark: SparkSession, base_dir: str, revised_only: bool = True) -> DataFrame:
