@@ -83,16 +83,19 @@ def revision_distribution_stream(source: DataFrame, state_root: str, revised_onl
 
     def step(batch: DataFrame, bid: int) -> None:
         b = batch.select(*ANSWER_COLUMNS).withColumn("qi", quarter_index("year", "quarter"))
-        write_batch(b, answers_root, bid)
-        b = spark.read.parquet(os.path.join(answers_root, f"batch={bid:012d}"))
+        write_batch(b, answers_root, bid, partition_by=["variable", "year"])
+        here = os.path.join(answers_root, f"batch={bid:012d}")
+        b = spark.read.option("basePath", here).parquet(here)
         hit = b.select("variable", F.explode(F.array(
             F.col("qi"), F.col("qi") + 1, F.when(F.col("quarter") == 1, F.col("qi") + 4))).alias("qi")
         ).filter(F.col("qi").isNotNull()).distinct()
         # a quarter's revisions read its own answers, the previous quarter and, for the 10-year
         # item, the first quarter a year earlier
         need = hit.select("variable", F.explode(F.array(F.col("qi"), F.col("qi") - 1, F.col("qi") - 4)).alias("qi")).distinct()
+        need = need.withColumn("year", F.floor(F.col("qi") / 4).cast("int"))
         all_answers = read_versions(spark, answers_root, stored_schema).drop("batch")
-        rel = all_answers.join(need, ["variable", "qi"], "left_semi").drop("qi")
+        # the store is laid out by variable and year, so the semi-join prunes to the years needed
+        rel = all_answers.join(need, ["variable", "year", "qi"], "left_semi").drop("qi")
         revs = panel_revisions(latest_answers(rel))
         revs = revs.withColumn("qi", quarter_index("year", "quarter")).join(hit, ["variable", "qi"], "left_semi")
         parts = [revision_distribution(revs, v, revised_only).withColumn("variable", F.lit(v)) for v in ("cpi", "rgdp")]
@@ -127,11 +130,14 @@ def monthly_rollup_stream(source: DataFrame, state_root: str) -> DataFrame:
 
     def step(batch: DataFrame, bid: int) -> None:
         rows = batch.select("area", "date", *[F.col(f"row.{c}").alias(c) for c in ["event_id"] + raw_cols])
-        write_batch(rows, dates_root, bid)
-        touched = (spark.read.parquet(os.path.join(dates_root, f"batch={bid:012d}"))
-                        .select("area", month_label("date").alias("month")).distinct())
-        current = latest_per_key(read_versions(spark, dates_root, rows.schema), ["area", "date"])
-        current = current.withColumn("month", month_label("date")).join(touched, ["area", "month"], "left_semi")
+        rows = rows.withColumn("month", month_label("date"))
+        write_batch(rows, dates_root, bid, partition_by=["month"])
+        touched = (spark.read.option("basePath", os.path.join(dates_root, f"batch={bid:012d}"))
+                        .parquet(os.path.join(dates_root, f"batch={bid:012d}"))
+                        .select("area", "month").distinct())
+        # the store is laid out by month, so the semi-join prunes to the touched months
+        stored = read_versions(spark, dates_root, rows.schema).join(touched, ["area", "month"], "left_semi")
+        current = latest_per_key(stored, ["area", "date"])
         vals = current.select("area", "month", *[finite(c).alias(c) for c in raw_cols])
         vals = vals.withColumns({b: F.col(n) - F.col(r) for b, n, r in BREAKEVENS})
         sums = vals.groupBy("area", "month").agg(*[F.sum(c).alias(c) for c in MONTHLY_SUM_COLUMNS])
@@ -160,8 +166,10 @@ def ingest_feed_files(source: DataFrame, state_root: str) -> DataFrame:
 
     def step(batch: DataFrame, bid: int) -> None:
         obs = rate_observations(batch)
-        write_batch(obs, obs_root, bid)
-        touched = spark.read.parquet(os.path.join(obs_root, f"batch={bid:012d}")).select("area").distinct()
+        write_batch(obs, obs_root, bid, partition_by=["area"])
+        here = os.path.join(obs_root, f"batch={bid:012d}")
+        touched = spark.read.option("basePath", here).parquet(here).select("area").distinct()
+        # the store is laid out by area, so the semi-join prunes to the areas this batch touched
         allobs = read_versions(spark, obs_root, obs.schema).drop("batch").join(touched, "area", "left_semi")
         picked = allobs.join(chosen_sources(allobs), ["area", "series", "priority"], "left_semi")
         wide = picked.groupBy("area", "date").agg(*[_latest_value(s).alias(s) for s in RATE_SERIES])

@@ -22,9 +22,15 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COL}={batch_id:012d}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows, replacing any earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one batch's rows, replacing any earlier attempt of the same batch.
+
+    ``partition_by`` lays the batch out by period so later reads can prune to the periods a new
+    batch touches."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(batch_path(root, batch_id))
 
 
 def has_versions(spark: SparkSession, root: str) -> bool:
