@@ -45,7 +45,17 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_c(c), _WS_EDGES, "")
 
 
+def parse_number(c: Column | str) -> Column:
+    """A trimmed text cell read as a double when it is a plain decimal or scientific number, else
+    null ('.', 'NA', blanks, 'NaN', 'inf' and junk such as '1.5x' give null). Overflow gives an
+    infinity, so follow with ``finite`` on the resulting column."""
+    c = _c(c)
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
+
+
 def to_double_or_null(c: Column | str) -> Column:
-    """Parse a text cell as a finite double. '.', 'NA', blanks and junk such as '1.5x' give null."""
-    s = strip_ws(c)
-    return F.when(s.rlike(_NUMBER), finite(s.try_cast("double")))
+    """Parse a text cell as a finite double. '.', 'NA', blanks and junk such as '1.5x' give null.
+
+    For wide tables prefer ``parse_number`` into a column, then ``finite`` of that column: this
+    form repeats the parse inside the finiteness check."""
+    return finite(parse_number(strip_ws(c)))

@@ -24,8 +24,12 @@ def _c(c: Column | str) -> Column:
 
 
 def try_date(c: Column | str, pattern: str, fmt: str) -> Column:
-    """Date if the whole text matches ``pattern`` and names a real calendar date, else null."""
+    """Date if the whole text matches ``pattern`` and names a real calendar date, else null.
+
+    ISO text behind its pattern is read with a plain cast, which needs no formatter."""
     c = _c(c)
+    if fmt == "yyyy-MM-dd":
+        return F.when(c.rlike(pattern), c.try_cast("date"))
     return F.when(c.rlike(pattern), F.try_to_date(c, fmt))
 
 

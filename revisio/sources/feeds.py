@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revisio.functions.clean import strip_ws, to_double_or_null
+from revisio.functions.clean import finite, parse_number, strip_ws
 from revisio.functions.dates import try_date
 
 # Feeds written as plain header CSV, as CSV after a free-text preamble, and as JSON documents.
@@ -36,10 +36,16 @@ def _text(c: str = "line") -> Column:
 
 
 def _cells(text: Column) -> Column:
-    """Comma-separated cells, each trimmed."""
+    """Comma-separated cells, each trimmed (used on header lines, one per file)."""
     return F.transform(F.split(text, ",", -1), lambda x: strip_ws(x))
 
 
+def _cell(parts: Column, pos: Column | int) -> Column:
+    """The trimmed cell at 1-based ``pos`` of an already split line, null when absent."""
+    p = F.lit(pos) if isinstance(pos, int) else pos
+    return strip_ws(F.try_element_at(parts, p))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: the first non-blank line (CSV header) and the first line starting with 'Date,'."""
     text = _text()
@@ -62,14 +68,17 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataF
     headers = file_headers(csv) if headers is None else headers
     h = headers.select("file_id", F.col("csv_header.no").alias("_hno"),
                        F.try_element_at(_cells(F.col("csv_header.text")), F.lit(2)).alias("series"))
-    rows = csv.withColumn("_cells", _cells(_text())).join(h, "file_id", "inner")
+    rows = csv.withColumn("_parts", F.split(_text(), ",", -1)).join(h, "file_id", "inner")
     rows = rows.filter(F.col("line_no") > F.col("_hno"))
-    first = F.try_element_at(F.col("_cells"), F.lit(1))
-    second = F.try_element_at(F.col("_cells"), F.lit(2))
-    out = rows.select("file_id", "area", "feed", "line_no", "series",
-                      try_date(first, ISO_DATE, "yyyy-MM-dd").alias("date"),
-                      to_double_or_null(second).alias("value"))
-    return out.filter(F.col("date").isNotNull())
+    # each parsed cell becomes a column once, so later checks reuse it instead of re-parsing
+    cells = rows.select("file_id", "area", "feed", "line_no", "series",
+                        _cell(F.col("_parts"), 1).alias("_c1"), _cell(F.col("_parts"), 2).alias("_c2"))
+    parsed = cells.select("file_id", "area", "feed", "line_no", "series",
+                          try_date(F.col("_c1"), ISO_DATE, "yyyy-MM-dd").alias("date"),
+                          parse_number(F.col("_c2")).alias("_v"))
+    out = parsed.filter(F.col("date").isNotNull()).select(
+        "file_id", "area", "feed", "line_no", "series", "date", finite("_v").alias("value"))
+    return out
 
 
 def parse_preamble_lines(lines: DataFrame, headers: DataFrame | None = None,
@@ -83,17 +92,20 @@ def parse_preamble_lines(lines: DataFrame, headers: DataFrame | None = None,
     h = (headers.filter(F.col("pre_header").isNotNull())
                 .select("file_id", F.col("pre_header.no").alias("_hno"),
                         *[F.array_position(hcells, c).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)]))
-    rows = pre.withColumn("_cells", _cells(_text())).join(h, "file_id", "inner")
+    rows = pre.withColumn("_parts", F.split(_text(), ",", -1)).join(h, "file_id", "inner")
     rows = rows.filter((F.col("line_no") > F.col("_hno")) & (strip_ws(_text()) != ""))
 
     def cell(i: int) -> Column:
         pos = F.col(f"_pos{i}")
-        return F.when(pos > 0, F.try_element_at(F.col("_cells"), pos))
+        return F.when(pos > 0, _cell(F.col("_parts"), pos))
 
-    out = rows.select("file_id", "area", "line_no",
-                      try_date(F.try_element_at(F.col("_cells"), F.lit(1)), ISO_DATE, "yyyy-MM-dd").alias("date"),
-                      *[to_double_or_null(cell(i)).alias(n) for i, n in enumerate(names)])
-    return out.filter(F.col("date").isNotNull())
+    cells = rows.select("file_id", "area", "line_no", _cell(F.col("_parts"), 1).alias("_c0"),
+                        *[cell(i).alias(f"_c{i + 1}") for i in range(len(names))])
+    parsed = cells.select("file_id", "area", "line_no",
+                          try_date(F.col("_c0"), ISO_DATE, "yyyy-MM-dd").alias("date"),
+                          *[parse_number(F.col(f"_c{i + 1}")).alias(f"_v{i}") for i in range(len(names))])
+    return parsed.filter(F.col("date").isNotNull()).select(
+        "file_id", "area", "line_no", "date", *[finite(f"_v{i}").alias(n) for i, n in enumerate(names)])
 
 
 def parse_json_lines(lines: DataFrame, rate_type: str = "EFFR") -> DataFrame:
@@ -105,7 +117,9 @@ def parse_json_lines(lines: DataFrame, rate_type: str = "EFFR") -> DataFrame:
     doc = F.from_json(_text(), RATE_DOC_SCHEMA)
     el = js.select("file_id", "area", "line_no", F.explode(doc["refRates"]).alias("r"))
     el = el.filter(F.col("r.type") == rate_type)
-    out = el.select("file_id", "area", "line_no",
-                    try_date(strip_ws(F.col("r.effectiveDate")), ISO_DATE, "yyyy-MM-dd").alias("date"),
-                    to_double_or_null(F.col("r.percentRate")).alias("rate"))
-    return out.filter(F.col("date").isNotNull())
+    cells = el.select("file_id", "area", "line_no", strip_ws(F.col("r.effectiveDate")).alias("_d"),
+                      strip_ws(F.col("r.percentRate")).alias("_r"))
+    parsed = cells.select("file_id", "area", "line_no", try_date(F.col("_d"), ISO_DATE, "yyyy-MM-dd").alias("date"),
+                          parse_number(F.col("_r")).alias("_v"))
+    return parsed.filter(F.col("date").isNotNull()).select("file_id", "area", "line_no", "date",
+                                                             finite("_v").alias("rate"))
