@@ -54,16 +54,22 @@ def panel_revisions(latest: DataFrame) -> DataFrame:
     return _revisions_from(cur)
 
 
+def latest_by_respondent(responses: DataFrame) -> DataFrame:
+    """Latest answer per quarter, hash-partitioned by ``(respondent_id, variable)`` so that later
+    windows over a respondent's history need no further shuffle."""
+    r = responses.select(*ANSWER_COLUMNS).repartition("respondent_id", "variable")
+    w = Window.partitionBy("respondent_id", "variable", "year", "quarter").orderBy(
+        F.col("submitted_at").desc(), F.col("response_id").desc())
+    return r.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def revisions_from_responses(responses: DataFrame) -> DataFrame:
     """Revisions straight from raw answers with a single shuffle on ``(respondent_id, variable)``.
 
     The latest submission per quarter and the previous-quarter lookups are both windows within a
     respondent's own history, so one hash partitioning serves the dedupe and the lookups.
     """
-    r = responses.select(*ANSWER_COLUMNS).repartition("respondent_id", "variable")
-    w = Window.partitionBy("respondent_id", "variable", "year", "quarter").orderBy(
-        F.col("submitted_at").desc(), F.col("response_id").desc())
-    latest = r.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    latest = latest_by_respondent(responses)
     cur = latest.select("area", "respondent_id", "year", "quarter", "variable",
                         quarter_index("year", "quarter").alias("qi"),
                         *[finite(c).alias(c) for c in LEVELS])
@@ -174,16 +180,19 @@ def first_releases(actuals: DataFrame) -> DataFrame:
 
 
 def nowcast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First-release outcome of the previous quarter minus the respondent's nowcast of it."""
-    latest = survey_latest_answers(spark, base_dir)
-    cur = latest.select("area", "respondent_id", "variable", "year", "quarter",
-                        (quarter_index("year", "quarter") - 1).alias("tqi"))
-    prev = latest.select("respondent_id", "variable", quarter_index("year", "quarter").alias("tqi"),
-                         finite("q0").alias("nowcast"))
+    """First-release outcome of the previous quarter minus the respondent's nowcast of it.
+
+    The nowcast (the same respondent's ``q0`` one quarter earlier) comes from a range frame over
+    the respondent's own history; first releases join on area, variable and quarter.
+    """
+    latest = latest_by_respondent(load(spark, base_dir, "survey_responses"))
+    w = Window.partitionBy("respondent_id", "variable").orderBy("qi").rangeBetween(-1, -1)
+    cur = latest.withColumn("qi", quarter_index("year", "quarter")).select(
+        "area", "respondent_id", "variable", "year", "quarter", (F.col("qi") - 1).alias("tqi"),
+        F.first(finite("q0")).over(w).alias("nowcast"))
     fr = first_releases(load(spark, base_dir, "actual_releases")).select(
         "area", "variable", quarter_index("year", "quarter").alias("tqi"), "first_release")
-    j = (cur.join(prev, ["respondent_id", "variable", "tqi"], "left")
-            .join(fr, ["area", "variable", "tqi"], "left"))
+    j = cur.join(fr, ["area", "variable", "tqi"], "left")
     return j.select("area", "respondent_id", "variable", "year", "quarter", "first_release", "nowcast",
                     (F.col("first_release") - F.col("nowcast")).alias("error"))
 
@@ -245,11 +254,15 @@ def approx_respondent_counts(spark: SparkSession, base_dir: str, lg_k: int = 14)
 
 
 def survey_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Survey answers set aside with every reason that applies, in a fixed order."""
-    s = load(spark, base_dir, "survey_responses").distinct()
+    """Survey answers set aside with every reason that applies, in a fixed order.
+
+    One hash partitioning on the answer key serves the removal of exact repeats and the check
+    for a later submission of the same respondent, quarter and variable.
+    """
     key = ["respondent_id", "year", "quarter", "variable"]
-    latest = s.groupBy(*key).agg(F.max(F.struct("submitted_at", "response_id")).alias("_last"))
-    j = s.join(latest, key, "left")
+    s = load(spark, base_dir, "survey_responses").repartition(*key).distinct()
+    last = F.max(F.struct("submitted_at", "response_id")).over(Window.partitionBy(*key))
+    j = s.withColumn("_last", last)
     nan_value = F.lit(False)
     empty = F.lit(True)
     for c in LEVELS:
