@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.functions.clean import finite, finite_round, is_finite
-from revisio.functions.dates import month_index, month_label, parse_event_date, quarter_label
+from revisio.functions.dates import month_index, month_label, parse_event_date, quarter_label, try_date
 from revisio.operators.dedupe import keep_row
 from revisio.operators.factors import (
     centered_components,
@@ -112,25 +112,17 @@ def policy_factor(events: DataFrame, by=("area",), extra: Sequence[Column] = ())
                   .drop("mean", "sd", "w"))
 
 
-def term_quote_values(term_quotes: DataFrame) -> DataFrame:
-    """Long quotes reduced to ``(area, date, horizon, raw)``: the first usable quote by row_no."""
+def term_quote_wide(term_quotes: DataFrame) -> DataFrame:
+    """One row per area and date with the eight horizon columns: per horizon, the quote of the
+    smallest row_no whose value is neither null nor NaN (one ``groupBy``, no pivot pass)."""
     q = (term_quotes
-         .withColumn("date", F.when(F.substring("quote_date", 1, 10).rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                                    F.try_to_date(F.substring("quote_date", 1, 10), "yyyy-MM-dd")))
+         .withColumn("date", try_date(F.substring("quote_date", 1, 10), r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"))
          .filter(F.col("date").isNotNull() & F.col("horizon").isin(TERM_HORIZONS))
          .withColumn("raw", F.col("modified") * F.col("source_ed2") / F.lit(12.5)))
     usable = F.col("raw").isNotNull() & ~F.isnan("raw")
-    return (q.groupBy("area", "date", "horizon")
-             .agg(F.min_by(F.when(usable, F.col("raw")), F.when(usable, F.col("row_no"))).alias("raw")))
-
-
-def term_quote_wide(term_quotes: DataFrame) -> DataFrame:
-    """One row per area and date with the eight horizon columns (first non-null quote wins)."""
-    v = term_quote_values(term_quotes)
-    return (v.groupBy("area", "date")
-             .pivot("horizon", TERM_HORIZONS)
-             .agg(F.first("raw"))
-             .select("area", "date", *TERM_HORIZONS))
+    return (q.groupBy("area", "date")
+             .agg(*[F.min_by(F.col("raw"), F.when(usable & (F.col("horizon") == h), F.col("row_no"))).alias(h)
+                    for h in TERM_HORIZONS]))
 
 
 def term_factors(term_quotes: DataFrame, by=("area",)) -> DataFrame:
