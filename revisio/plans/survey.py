@@ -283,3 +283,21 @@ def survey_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFram
     out = j.select("response_id", "area", "respondent_id", "year", "quarter", "variable",
                    F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
     return out.filter(F.size("reasons") > 0)
+
+
+def revision_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disagreement in revisions per area, variable, quarter and horizon.
+
+    Over every non-null revision (moves of any size): n, the population standard deviation, and
+    the interquartile range from exact quartiles interpolated at ``p*(n-1)``. Spread is null with
+    fewer than two revisions. Complements the share who revise: many small moves and a few large
+    ones can share a median but not a spread.
+    """
+    r = survey_panel_revisions(spark, base_dir)
+    g = r.groupBy("area", "variable", "year", "quarter", "horizon").agg(
+        F.count("revision").alias("n"), F.stddev_pop("revision").alias("_sd"),
+        F.percentile("revision", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+    two = F.col("n") >= 2
+    return g.select("area", "variable", "year", "quarter", "horizon", "n",
+                    F.when(two, F.col("_sd")).alias("sd"),
+                    F.when(two, F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
