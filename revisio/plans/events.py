@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revisio.functions.clean import finite, finite_round, is_finite
 from revisio.functions.dates import month_index, month_label, parse_event_date, quarter_label, try_date
@@ -25,7 +26,7 @@ from revisio.operators.factors import (
     standardized_pc1,
 )
 from revisio.operators.rollup import first_valid_by_period, sum_by_period
-from revisio.sources.tables import load
+from revisio.sources.tables import conform, load
 
 FLAGS = ["main", "unscheduled", "scheduled", "possible", "nzlb"]
 SHOCKS = ["mp1", "mp2", "ff1", "ff2", "ff3", "ff4", "ff5", "ff6",
@@ -45,6 +46,14 @@ PC_COLUMNS = ["ed1", "ed2", "ed3", "ed4"]
 # Term-structure horizons, exactly as labelled in the quotes, in output order.
 TERM_HORIZONS = ["FF2", "ED2", "ED3", "ED4", "ED5", "ED6", "ED7", "ED8"]
 
+# Raw announcement columns; only the identifying ones are required, measures may be absent.
+RAW_EVENT_SCHEMA = T.StructType(
+    [T.StructField("event_id", T.LongType()), T.StructField("area", T.StringType()),
+     T.StructField("date_text", T.StringType())]
+    + [T.StructField(c, T.IntegerType()) for c in FLAGS]
+    + [T.StructField(c, T.DoubleType()) for c in MEASURES])
+RAW_EVENT_REQUIRED = ["event_id", "area", "date_text"]
+
 EVENT_TABLE_COLUMNS = (["area", "date", "month", "event_id"] + FLAGS + SHOCKS + RESPONSES
                        + [b for b, _, _ in BREAKEVENS] + CONTROLS + EXTERNAL + PROVIDED
                        + ["gss", "gss_pc1", "gss_pc2"])
@@ -156,6 +165,7 @@ def event_rows(policy_events: DataFrame) -> DataFrame:
     separate dedupe is needed); measures are made finite, breakevens derived and flags filled.
     One shuffle, on ``(area, date)``.
     """
+    policy_events = conform(policy_events, RAW_EVENT_SCHEMA, required=RAW_EVENT_REQUIRED)
     dated = with_event_date(policy_events).filter(F.col("date").isNotNull())
     raw = [c for c in ["event_id"] + FLAGS + MEASURES]
     last = keep_row(dated.select("area", "date", *raw), ["area", "date"], ["event_id"], keep="last")
@@ -167,6 +177,7 @@ def area_factor_fit(policy_events: DataFrame) -> DataFrame:
     """Per area: the policy-factor fit on distinct dated events, and whether ``mps`` and ``bs`` are
     missing on every such event (one aggregate, one small NumPy step)."""
     cols = ["area", "date_text"] + PC_COLUMNS + ["mps", "bs"]
+    policy_events = conform(policy_events, RAW_EVENT_SCHEMA, required=RAW_EVENT_REQUIRED)
     ev = with_event_date(distinct_events(policy_events, cols)).filter(F.col("date").isNotNull())
     ev = clean_measures(ev, cols=PC_COLUMNS + ["mps", "bs"])
     mom = moments(ev, ["area"], PC_COLUMNS, where=_complete(PC_COLUMNS),
