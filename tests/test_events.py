@@ -159,3 +159,29 @@ def test_monthly_shock_modes(spark, scratch_dir):
     assert run("month-first") == {"2005-05": (1.0, 3), "2005-06": (4.0, 1)}
     assert run("month-last") == {"2005-05": (2.0, 3), "2005-06": (4.0, 1)}
     assert run("month-sum") == {"2005-05": (3.0, 3), "2005-06": (4.0, 1)}
+
+
+def test_main_only_factor_scores_every_complete_event(spark, scratch_dir):
+    from revisio.plans import consensus
+
+    rng = np.random.default_rng(21)
+    common = rng.normal(size=25)
+    x = np.column_stack([common * s + rng.normal(scale=0.4, size=25) for s in (1.0, 0.7, 0.9, 1.1)])
+    main = (np.arange(25) % 3 != 0).astype(int)
+    rows = [dict(event_id=i + 1, area="A", date_text=f"2003-02-{i + 1:02d}", main=int(m), unscheduled=int(i % 2),
+                 ed1=float(a), ed2=float(b), ed3=float(c), ed4=float(d))
+            for i, ((a, b, c, d), m) in enumerate(zip(x, main))]
+    rows.append(dict(event_id=99, area="A", date_text="2003-03-01", main=1, ed1=1.0, ed2=None, ed3=1.0, ed4=1.0))
+    base = write_tables(spark, scratch_dir, {"policy_events": _events(spark, rows)})
+    got = {r.event_id: r for r in consensus.scored_event_records(spark, base).collect()}
+    fit = x[main == 1]
+    sd = fit.std(0)
+    sd[sd == 0] = 1.0
+    z = (fit - fit.mean(0)) / sd
+    _, _, vt = np.linalg.svd(z, full_matrices=False)
+    b = np.polyfit(z @ vt[0], fit[:, 3], 1)[0]
+    for i in range(25):
+        want = round(0.01 * float(((x[i] - fit.mean(0)) / sd) @ vt[0]) / b, 5)
+        assert got[i + 1].mps == pytest.approx(want, abs=1e-5)
+        assert got[i + 1].scheduled == (1 if i % 2 == 0 else 0)
+    assert got[99].mps is None
