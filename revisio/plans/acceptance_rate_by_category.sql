@@ -3,7 +3,9 @@ WITH s AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, id ORDER BY suggestion_key DESC) AS rn
                    FROM edit_suggestions) WHERE rn = 1),
 items AS (SELECT run_id, decided_at, unnest(decisions) AS item FROM edit_decisions),
-best AS (SELECT run_id, item.id AS id, max({'t': decided_at, 's': item.status, 'r': item.replacement_text}) AS best
+best AS (SELECT run_id, item.id AS id, arg_max({'s': item.status, 'r': item.replacement_text},
+                   {'t': decided_at, 'sn': item.status IS NOT NULL, 's': coalesce(item.status, ''),
+                    'rn': item.replacement_text IS NOT NULL, 'r': coalesce(item.replacement_text, '')}) AS best
          FROM items GROUP BY run_id, item.id),
 o AS (
     SELECT s.run_id, s.category,
