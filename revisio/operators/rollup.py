@@ -21,12 +21,6 @@ def first_finite(c: str, order: Column | str) -> Column:
     return F.min_by(finite(c), F.when(is_finite(c), o))
 
 
-def last_finite(c: str, order: Column | str) -> Column:
-    """Value of the latest row (by ``order``) whose value is finite."""
-    o = F.col(order) if isinstance(order, str) else order
-    return F.max_by(finite(c), F.when(is_finite(c), o))
-
-
 def sum_by_period(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Per key, the sum of finite values of each column (null if none)."""
     return df.groupBy(*keys).agg(*[sum_finite(c).alias(c) for c in cols])
@@ -37,11 +31,6 @@ def first_valid_by_period(df: DataFrame, keys: Sequence[str], cols: Sequence[str
     return df.groupBy(*keys).agg(*[first_finite(c, order).alias(c) for c in cols])
 
 
-def mean_by_period(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Per key, the mean of the finite values of each column (null if none)."""
-    return df.groupBy(*keys).agg(*[F.avg(finite(c)).alias(c) for c in cols])
-
-
 def month_spine(df: DataFrame, by: Sequence[str], month_idx: str) -> DataFrame:
     """Every month from each key's first to its last month, as ``(by..., month_idx)``.
 

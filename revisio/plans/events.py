@@ -92,12 +92,6 @@ def default_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def dated_clean_events(policy_events: DataFrame) -> DataFrame:
-    """Distinct, dated events with finite measures (the input of factors and the event table)."""
-    ev = with_event_date(distinct_events(policy_events)).filter(F.col("date").isNotNull())
-    return clean_measures(ev)
-
-
 def _complete(cols) -> Column:
     cond = is_finite(cols[0])
     for c in cols[1:]:

@@ -22,7 +22,6 @@ BASE_COLUMNS = ["zlb", "unrate", "cpiaucsl", "pcepi", "indpro", "ffr", "ebp", "t
 MARKET_CONTROLS = ["nfp_surp", "nfp_12m", "sp500_3m", "slope_3m", "bcom_3m", "tr_skew"]
 DOUBLE_BASE = [c for c in BASE_COLUMNS if c != "zlb"] + MARKET_CONTROLS
 # Staff forecast variables and the level columns each contributes.
-STAFF_VARIABLES = ["gRGDP", "gPGDP", "UNEMP"]
 STAFF_LEVELS = [("gRGDP", ["b1", "f0", "f1", "f2", "f3"]), ("gPGDP", ["b1", "f0", "f1", "f2", "f3"]), ("UNEMP", ["f0"])]
 STAFF_REVISIONS = [("gRGDP", ["b1", "f0", "f1", "f2"]), ("gPGDP", ["b1", "f0", "f1", "f2"])]
 # Outcomes of the monthly projections: (name, source column, transform).

@@ -20,8 +20,6 @@ from revisio.sources.tables import load
 # quarters ahead, annual 1-3 calendar years ahead, 5-year and 10-year averages).
 LEVELS = ["q_m1", "q0", "q1", "q2", "q3", "q4", "yr_b", "yr_c", "yr_d", "y5", "y10"]
 LEVEL_LABELS = ["-1", "0", "1", "2", "3", "4", "B", "C", "D", "5Y", "10Y"]
-# Revision horizons, in output order.
-REVISION_LABELS = ["-1", "0", "1", "2", "3", "B", "C", "D", "5Y", "10Y"]
 # Horizons reported per variable, and the move that counts as a revision (strictly above).
 CPI_HORIZONS = ["-1", "0", "1", "2", "3", "B", "C", "5Y", "10Y"]
 GDP_HORIZONS = ["-1", "0", "1", "2", "3", "B", "C", "D", "10Y"]

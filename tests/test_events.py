@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import write_tables
 from revisio.functions.dates import parse_event_date
