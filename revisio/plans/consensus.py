@@ -20,6 +20,7 @@ from revisio.functions.vectors import pack_vector, pack_vector_map
 from revisio.operators.dedupe import keep_row
 from revisio.operators.factors import moments, score_standardized, standardized_pc1
 from revisio.session import state_dir
+from revisio.sources.sinks import new_run_dir, publish, write_json
 from revisio.sources.tables import load
 
 SERIES = ["bcff", "bcei", "combined"]
@@ -180,21 +181,16 @@ def panel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                  F.countDistinct("idn").alias("n_forecasters"))
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """JSON records with every field present (null written as null), replacing ``path``."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)
-
-
 def forecast_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.datetime | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Write month records, panel records and scored events as JSON, and return per-area counts.
 
-    The snapshot lives under ``out_dir`` (default: ``forecast_snapshot`` in the session's
-    checkpoint folder); each table is replaced whole on a rerun. Counts are read back from the
-    written files, so the pipelines run once.
+    Each run is published as a new folder under ``out_dir`` (default: ``forecast_snapshot`` in
+    the session's checkpoint folder); the latest published run is the snapshot, so a rerun
+    replaces it whole. Counts are read back from the written files, so the pipelines run once.
     """
     built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    out = out_dir or os.path.join(state_dir(spark), "forecast_snapshot")
+    out = new_run_dir(out_dir or os.path.join(state_dir(spark), "forecast_snapshot"))
     tables = {"monthly": consensus_month_records(spark, base_dir),
               "panel": forecaster_panel_records(spark, base_dir),
               "events": scored_event_records(spark, base_dir)}
@@ -215,4 +211,5 @@ def forecast_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.dat
         F.lit(SNAPSHOT_DEFAULTS["min_year"]).alias("min_year"),
         F.lit(SNAPSHOT_DEFAULTS["exclude_zlb"]).alias("exclude_zlb"))
     write_json(summary, os.path.join(out, "manifest"))
+    publish(spark, out)
     return spark.read.schema(summary.schema).json(os.path.join(out, "manifest"))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from revisio.operators.dedupe import keep_row
 from revisio.operators.textdiff import diff_count_batches, diff_ops_batches
 from revisio.session import ship_package, state_dir
+from revisio.sources.sinks import new_run_dir, publish as publish_run, write_json
 from revisio.sources.tables import load
 
 STATUSES = ["pending", "accepted", "rejected"]
@@ -149,14 +150,17 @@ def decision_payload_export(spark: SparkSession, base_dir: str, decided_at: dt.d
                             publish: bool = False, out_dir: str | None = None) -> DataFrame:
     """Build each run's decision payload and write one JSON payload per run.
 
-    Payloads land under ``out_dir`` (default: ``decision_payloads`` in the session's checkpoint
-    folder), replacing the previous export.
+    Each export is published as a new run folder under ``out_dir`` (default:
+    ``decision_payloads`` in the session's checkpoint folder); the latest published run is the
+    current export.
     """
     if decided_at is None:
         decided_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     payloads = decision_payloads(_review_overlay(spark, base_dir), decided_at, publish)
-    target = out_dir or os.path.join(state_dir(spark), "decision_payloads")
-    payloads.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+    run = new_run_dir(out_dir or os.path.join(state_dir(spark), "decision_payloads"))
+    target = os.path.join(run, "payloads")
+    write_json(payloads, target)
+    publish_run(spark, run)
     return spark.read.schema(payloads.schema).json(target)
 
 

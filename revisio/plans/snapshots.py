@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revisio.plans.consensus import write_json
+from revisio.sources.sinks import new_run_dir, publish, write_json
 from revisio.session import state_dir
 
 # Estimation defaults recorded with the shock snapshot (all as text).
@@ -26,16 +26,17 @@ def shock_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.dateti
                          out_dir: str | None = None) -> DataFrame:
     """Build and write the three tables and the manifest; return the manifest rows.
 
-    Tables land under ``out_dir`` (default: ``shock_snapshot`` in the session's checkpoint folder),
-    each replaced whole on a rerun; NaN and infinities are already null in the built tables, and
-    dates are written as yyyy-MM-dd. Counts are read back from the written files.
+    Each run is published as a new folder under ``out_dir`` (default: ``shock_snapshot`` in the
+    session's checkpoint folder) and the latest published run is the snapshot, so a rerun
+    replaces it whole. NaN and infinities are already null in the built tables, and dates are
+    written as yyyy-MM-dd. Counts are read back from the written files.
     """
     from revisio.plans.daily import daily_rate_sources, daily_rate_table_build
     from revisio.plans.events import event_table_build
     from revisio.plans.macro import macro_table_build
 
     built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    out = out_dir or os.path.join(state_dir(spark), "shock_snapshot")
+    out = new_run_dir(out_dir or os.path.join(state_dir(spark), "shock_snapshot"))
     tables = {"events": event_table_build(spark, base_dir), "macro": macro_table_build(spark, base_dir),
               "daily_rates": daily_rate_table_build(spark, base_dir)}
     counts = []
@@ -49,4 +50,5 @@ def shock_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.dateti
     manifest = counts[0].unionByName(counts[1]).unionByName(counts[2]).select(
         "area", "table_name", "n_rows", F.lit(built_at).cast("timestamp").alias("built_at"), defaults.alias("defaults"))
     write_json(manifest, os.path.join(out, "manifest"))
+    publish(spark, out)
     return spark.read.schema(manifest.schema).json(os.path.join(out, "manifest"))

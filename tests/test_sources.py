@@ -21,3 +21,23 @@ def test_missing_required_column_gives_empty_table(spark):
     df = spark.createDataFrame([(1,)], "scheduled int")
     out = conform(df, SCHEMA, required=["date"])
     assert out.schema == SCHEMA and out.count() == 0
+
+
+def test_snapshot_runs_are_published_not_overwritten(spark, scratch_dir):
+    import os
+
+    from revisio.sources.sinks import latest_run_dir, new_run_dir, publish, write_json
+
+    root = os.path.join(scratch_dir, "snap")
+    first = new_run_dir(root)
+    write_json(spark.createDataFrame([(1, None)], "a int, b string"), os.path.join(first, "t"))
+    publish(spark, first)
+    second = new_run_dir(root)
+    write_json(spark.createDataFrame([(2, "x")], "a int, b string"), os.path.join(second, "t"))
+    assert latest_run_dir(spark, root) == first          # the second run is not published yet
+    publish(spark, second)
+    assert latest_run_dir(spark, root) == second
+    assert os.path.isdir(os.path.join(first, "t"))        # the earlier run is kept
+    text = open([os.path.join(first, "t", f) for f in os.listdir(os.path.join(first, "t"))
+                 if f.endswith(".json")][0]).read()
+    assert '"b":null' in text                               # nulls are written explicitly
