@@ -1,7 +1,7 @@
 """Text-review jobs over whole tables of suggested edits and saved decision payloads.
 
-A review run holds suggested edits; reviewers save decision payloads (arrays of id, status and
-replacement text). These jobs overlay the latest saved decision on every suggestion, report
+A review run holds suggested edits; the people reviewing them save decision payloads (arrays of
+id, status and replacement text). These jobs overlay the latest saved decision on every suggestion, report
 progress, build the review queue, diff texts token by token, and build or publish payloads.
 Everything keys on ``(run_id, id)``; only the per-run payload gathers a run's rows together.
 """
