@@ -16,6 +16,7 @@ from revisio.functions.dates import month_index, month_index_label
 from revisio.operators.dedupe import keep_row
 from revisio.operators.rollup import month_spine
 from revisio.sources.feeds import file_headers, parse_csv_lines, parse_json_lines, parse_preamble_lines
+from revisio.sources.sinks import publish_table
 from revisio.sources.tables import load
 
 RATE_SERIES = ["rate_ffr", "rate_3m", "rate_1y", "rate_2y"]
@@ -101,14 +102,19 @@ def feed_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_json_lines(load(spark, base_dir, "feed_lines"))
 
 
-def daily_rate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which feed supplies each area's rate series, and how many dates it gives."""
-    obs = rate_observations(load(spark, base_dir, "feed_lines"))
+def source_report(lines: DataFrame) -> DataFrame:
+    """Per area and series: the chosen source and the number of dates it contributes."""
+    obs = rate_observations(lines)
     picked = obs.join(chosen_sources(obs), ["area", "series", "priority"], "left_semi")
     return (picked.groupBy("area", "series")
                   .agg(F.first("source").alias("source"), F.countDistinct("date").alias("n_rows")))
 
 
+def daily_rate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which feed supplies each area's rate series, and how many dates it gives."""
+    return source_report(load(spark, base_dir, "feed_lines"))
+
+
 def splice_rate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funds-rate history spliced with the recent feed; the recent feed wins each shared date."""
     obs = rate_observations(load(spark, base_dir, "feed_lines")).filter(F.col("feed").isin("ffr_hist", "effr_json"))
@@ -123,9 +129,14 @@ def align_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_table(load(spark, base_dir, "feed_lines"), with_count=True)
 
 
-def daily_rate_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each area's daily rate table from landed feed files."""
-    return daily_table(load(spark, base_dir, "feed_lines"))
+def daily_rate_table_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write each area's daily rate table from landed feed files, and record the source
+    chosen for every series beside it."""
+    import os
+
+    lines = load(spark, base_dir, "feed_lines")
+    publish_table(source_report(lines), "daily_rate_sources", os.path.join(out_dir, "sources") if out_dir else None)
+    return publish_table(daily_table(lines), "daily_rate_table", os.path.join(out_dir, "table") if out_dir else None)
 
 
 def monthly_yield_means(lines: DataFrame) -> DataFrame:
@@ -177,4 +188,4 @@ def event_window_rate_change(spark: SparkSession, base_dir: str, pre: int = 1, p
     from revisio.plans.events import event_rows
 
     events = event_rows(load(spark, base_dir, "policy_events"))
-    return window_rate_change(events, daily_rate_table_build(spark, base_dir), pre, post)
+    return window_rate_change(events, daily_table(load(spark, base_dir, "feed_lines")), pre, post)

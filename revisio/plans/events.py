@@ -26,6 +26,7 @@ from revisio.operators.factors import (
     standardized_pc1,
 )
 from revisio.operators.rollup import first_valid_by_period, sum_by_period
+from revisio.sources.sinks import publish_table
 from revisio.sources.tables import conform, load
 
 FLAGS = ["main", "unscheduled", "scheduled", "possible", "nzlb"]
@@ -338,12 +339,18 @@ def term_structure_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     return term_factors(load(spark, base_dir, "term_quotes"))
 
 
-def event_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned event table (one row per area and announcement date)."""
+def build_event_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned event table of the tables under ``base_dir`` (not written)."""
     return event_table(load(spark, base_dir, "policy_events"), load(spark, base_dir, "term_quotes"))
 
 
-def event_validation_quarantine(spark: SparkSession, base_dir: str, late_days: int = 30) -> DataFrame:
+def event_table_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the cleaned event table (one row per area and announcement date)."""
+    return publish_table(build_event_table(spark, base_dir), "event_table", out_dir)
+
+
+def event_validation_quarantine(spark: SparkSession, base_dir: str, late_days: int = 30,
+                                out_dir: str | None = None) -> DataFrame:
     """Raw announcements set aside with every reason that applies, in a fixed order.
 
     Only ``bad_date`` rows are excluded from the event table; the other reasons are warnings.
@@ -361,7 +368,7 @@ def event_validation_quarantine(spark: SparkSession, base_dir: str, late_days: i
         F.when(F.col("loaded_at") > F.date_add("date", late_days).cast(ts_type), F.lit("late")))
     out = ev.select("event_id", "area", "date_text",
                     F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
-    return out.filter(F.size("reasons") > 0)
+    return publish_table(out.filter(F.size("reasons") > 0), "event_quarantine", out_dir)
 
 
 def events_with_month_macro(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -396,5 +403,5 @@ FACTOR_COLUMNS = {"mps", "bs", "gss", "gss_pc1", "gss_pc2"}
 def event_frame_for(spark: SparkSession, base_dir: str, columns) -> DataFrame:
     """Event-table rows, with the fitted factors only when one of ``columns`` needs them."""
     if FACTOR_COLUMNS & set(columns):
-        return event_table_build(spark, base_dir)
+        return build_event_table(spark, base_dir)
     return event_rows(load(spark, base_dir, "policy_events"))

@@ -15,6 +15,7 @@ from revisio.functions.clean import finite, is_finite
 from revisio.functions.dates import month_index, month_label, try_date
 from revisio.operators.dedupe import keep_row
 from revisio.operators.rollup import first_finite, sum_finite
+from revisio.sources.sinks import publish_table
 from revisio.sources.tables import load
 
 BASE_COLUMNS = ["zlb", "unrate", "cpiaucsl", "pcepi", "indpro", "ffr", "ebp", "tffr", "gs1",
@@ -237,8 +238,13 @@ def staff_controls_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return staff_controls(load(spark, base_dir, "staff_forecasts"))
 
 
-def macro_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The monthly macro table per area."""
+def macro_table_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the monthly macro table per area."""
+    return publish_table(build_macro_table(spark, base_dir), "macro_table", out_dir)
+
+
+def build_macro_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly macro table of the tables under ``base_dir`` (not written)."""
     from revisio.plans.daily import monthly_yield_means
     from revisio.plans.events import event_rows
 

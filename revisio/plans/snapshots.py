@@ -31,14 +31,15 @@ def shock_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.dateti
     replaces it whole. NaN and infinities are already null in the built tables, and dates are
     written as yyyy-MM-dd. Counts are read back from the written files.
     """
-    from revisio.plans.daily import daily_rate_sources, daily_rate_table_build
-    from revisio.plans.events import event_table_build
-    from revisio.plans.macro import macro_table_build
+    from revisio.plans.daily import daily_rate_sources, daily_table
+    from revisio.plans.events import build_event_table
+    from revisio.plans.macro import build_macro_table
+    from revisio.sources.tables import load
 
     built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
     out = new_run_dir(out_dir or os.path.join(state_dir(spark), "shock_snapshot"))
-    tables = {"events": event_table_build(spark, base_dir), "macro": macro_table_build(spark, base_dir),
-              "daily_rates": daily_rate_table_build(spark, base_dir)}
+    tables = {"events": build_event_table(spark, base_dir), "macro": build_macro_table(spark, base_dir),
+              "daily_rates": daily_table(load(spark, base_dir, "feed_lines"))}
     counts = []
     for name, df in tables.items():
         write_json(df, os.path.join(out, name))

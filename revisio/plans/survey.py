@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revisio.functions.clean import finite, is_finite
 from revisio.functions.dates import quarter_index, quarter_label
 from revisio.operators.dedupe import keep_row
+from revisio.sources.sinks import publish_table
 from revisio.sources.tables import load
 
 # Forecast level columns, their horizon labels and positions (last quarter, this quarter, 1-4
@@ -251,7 +252,7 @@ def approx_respondent_counts(spark: SparkSession, base_dir: str, lg_k: int = 14)
     return g
 
 
-def survey_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+def survey_validation_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Survey answers set aside with every reason that applies, in a fixed order.
 
     One hash partitioning on the answer key serves the removal of exact repeats and the check
@@ -280,7 +281,7 @@ def survey_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFram
         F.when(F.col("submitted_at") >= deadline.cast(ts_type), F.lit("late")))
     out = j.select("response_id", "area", "respondent_id", "year", "quarter", "variable",
                    F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
-    return out.filter(F.size("reasons") > 0)
+    return publish_table(out.filter(F.size("reasons") > 0), "survey_quarantine", out_dir)
 
 
 def revision_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:

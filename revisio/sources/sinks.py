@@ -49,3 +49,19 @@ def latest_run_dir(spark: SparkSession, root: str) -> str | None:
                   if st.getPath().getName().startswith(RUN_PREFIX)
                   and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(root, st.getPath().getName(), DONE_MARKER))))
     return os.path.join(root, runs[-1]) if runs else None
+
+
+def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write a job's output table as a new published Parquet run and return it read back.
+
+    The table lands under ``root`` (default: ``tables/<name>`` in the session's checkpoint folder);
+    the newest published run is the current table, and earlier runs are left in place.
+    """
+    from revisio.session import state_dir
+
+    spark = df.sparkSession
+    run = new_run_dir(root or os.path.join(state_dir(spark), "tables", name))
+    path = os.path.join(run, "data")
+    df.write.mode("errorifexists").parquet(path)
+    publish(spark, run)
+    return spark.read.parquet(path)
