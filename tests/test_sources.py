@@ -38,6 +38,6 @@ def test_snapshot_runs_are_published_not_overwritten(spark, scratch_dir):
     publish(spark, second)
     assert latest_run_dir(spark, root) == second
     assert os.path.isdir(os.path.join(first, "t"))        # the earlier run is kept
-    text = open([os.path.join(first, "t", f) for f in os.listdir(os.path.join(first, "t"))
-                 if f.endswith(".json")][0]).read()
+    text = "".join(open(os.path.join(first, "t", f)).read() for f in os.listdir(os.path.join(first, "t"))
+                   if f.endswith(".json"))
     assert '"b":null' in text                               # nulls are written explicitly
