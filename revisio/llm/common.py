@@ -71,29 +71,29 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``links`` (columns ``a``, ``b``).
 
-    Each round maps every node to the neighbour (or itself) of least random priority and contracts
-    the links by that map, until none is left; then the maps are composed. ``component`` is some
-    node of the component. Everything stays distributed, and each round is checkpointed.
+    Each round maps every node to the first of its neighbours and itself and contracts the links by
+    that map, until none is left; then the maps are composed. Nodes are ordered by number in the
+    first round, which is all that stars around their smallest node need, and at random afterwards,
+    so that long chains shrink too. ``component`` is some node of the component. Everything stays
+    distributed, and each round is checkpointed.
     """
+    links = cut_lineage(links.select("a", "b").distinct())
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = cut_lineage(links.where("a <> b").distinct())
-    maps = []
+    links, maps = links.where("a <> b"), []
     while not links.isEmpty():
-        def priority(c, salt=len(maps)):
-            return F.struct(F.xxhash64(F.col(c), F.lit(salt)).alias("p"), F.col(c).alias("n"))
+        def order(node: str, salt: int = len(maps)) -> Column:
+            return F.struct((F.xxhash64(node, F.lit(salt)) if salt else F.col(node)).alias("p"), F.col(node).alias("n"))
 
         both = links.union(links.select("b", "a"))
-        parents = cut_lineage(both.groupBy("a").agg(F.min(priority("b")).alias("m"))
-                              .select("a", F.least(F.col("m"), priority("a"))["n"].alias("to")))
-        maps.append(parents)
+        first = cut_lineage(both.groupBy("a").agg(F.min(order("b")).alias("m"))
+                            .select("a", F.least(F.col("m"), order("a"))["n"].alias("to")))
+        maps.append(first)
         links = cut_lineage(
-            links.join(parents, "a").select(F.col("to").alias("ta"), "b")
-            .join(parents.select(F.col("a").alias("b"), F.col("to").alias("tb")), "b")
-            .where("ta <> tb")
+            links.join(first, "a").select(F.col("to").alias("ta"), "b")
+            .join(first.select(F.col("a").alias("b"), F.col("to").alias("tb")), "b").where("ta <> tb")
             .select(F.least("ta", "tb").alias("a"), F.greatest("ta", "tb").alias("b")).distinct())
     found = nodes.select("node", F.col("node").alias("component"))
-    for parents in maps:
-        step = parents.select(F.col("a").alias("component"), "to")
-        found = found.join(step, "component", "left").select(
+    for first in maps:
+        found = found.join(first.select(F.col("a").alias("component"), "to"), "component", "left").select(
             "node", F.coalesce("to", "component").alias("component"))
-    return found
+    return cut_lineage(found)

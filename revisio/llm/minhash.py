@@ -8,13 +8,12 @@ Within a list the sketch of the union estimates the similarity; documents that p
 full sets into one group, where the exact similarity decides.
 
 Documents with equal sets are one node from the start. Lists and groups beyond ``BLOCK`` documents
-are dealt out as pairs of blocks, so no task takes a whole large one. Only linking trees are
-emitted, never all pairs.
+are dealt out as pairs of blocks, so no task takes a whole large one. Only one link
+for each document is emitted, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -68,18 +67,18 @@ def estimate(one: np.ndarray, others: np.ndarray, size: int = SKETCH) -> np.ndar
     return (twice & kept).sum(axis=1) / np.maximum(1, np.minimum(size, rank[:, -1]))
 
 
-def _trees(n: int, linked) -> Iterator[tuple[int, int]]:
-    """Edges of a spanning tree for each component; ``linked(i, rest)`` says which of ``rest`` i meets."""
-    rest = np.arange(n)
+def _stars(nodes: np.ndarray, linked) -> list[tuple[int, int]]:
+    """The smallest node of each component with each other one. ``nodes`` are sorted, and
+    ``linked(i, rest)`` says which places of ``rest`` the place ``i`` is linked to."""
+    found, rest = [], np.arange(len(nodes))
     while len(rest):
-        queue, rest = [rest[0]], rest[1:]
+        root, queue, rest = rest[0], [rest[0]], rest[1:]
         while queue and len(rest):
-            i = queue.pop()
-            hit = linked(i, rest)
-            for j in rest[hit]:
-                yield i, j
+            hit = linked(queue.pop(), rest)
             queue.extend(rest[hit])
+            found.extend((nodes[root], nodes[i]) for i in rest[hit])
             rest = rest[~hit]
+    return found
 
 
 def _unpack(packed) -> np.ndarray:
@@ -91,11 +90,10 @@ def _unpack(packed) -> np.ndarray:
 
 
 def _estimated_links(group: pd.DataFrame) -> list[tuple]:
-    """Trees over the documents of one list whose estimated similarity may reach the threshold."""
+    """Components of one list's documents by links whose estimated similarity may reach the threshold."""
     nodes, first = np.unique(group["node"].to_numpy(), return_index=True)
     sketches = _unpack(group["sketch"].to_numpy()[first])
-    edges = _trees(len(nodes), lambda i, rest: estimate(sketches[i], sketches[rest]) >= AGREE / SKETCH)
-    return [(nodes[i], nodes[j]) for i, j in edges]
+    return _stars(nodes, lambda i, rest: estimate(sketches[i], sketches[rest]) >= AGREE / SKETCH)
 
 
 def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -119,13 +117,13 @@ def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def _exact_trees(group: pd.DataFrame, percent: int) -> list[tuple]:
-    """Trees over the documents of one candidate group whose full sets are similar enough."""
+def _exact_links(group: pd.DataFrame, percent: int) -> list[tuple]:
+    """Components of one candidate group's documents by the exact similarity of their full sets."""
     nodes, first = np.unique(group["node"].to_numpy(), return_index=True)
     if len(nodes) < 2:
         return []
     linked = exact_links([np.frombuffer(b, dtype="u8") for b in group["shingles"].to_numpy()[first]], percent)
-    return [(nodes[i], nodes[j]) for i, j in _trees(len(nodes), lambda i, rest: linked[i, rest])]
+    return _stars(nodes, lambda i, rest: linked[i, rest])
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
@@ -174,7 +172,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     if percent < 80:
         raise ValueError("the sketches find pairs of a similarity of 0.8 or more")
     sketches = cut_lineage(sketch_texts(docs))
-    candidates = cut_lineage(connected_components(candidate_links(sketches)))
+    candidates = connected_components(candidate_links(sketches))
 
     members = sketches.join(candidates, "node").groupBy("node", "component").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
@@ -190,7 +188,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = (texts.select("doc_id", full_set(F.coalesce("text", F.lit("")).cast("binary")).alias("shingles"))
             .join(members.join(sizes, "component"), "doc_id"))
     links = map_groups(_in_blocks(sets.select("node", "component", "blocks", "shingles")),
-                       ["component", "low", "high"], partial(_exact_trees, percent=percent), "a long, b long")
+                       ["component", "low", "high"], partial(_exact_links, percent=percent), "a long, b long")
     found = connected_components(links)
 
     grouped = sketches.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -6,20 +6,25 @@ five-word shingles; with fewer words, the whole sequence as one; without words,
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
 
-from revisio.llm.bpe import Remembered
-
 WIDTH = 5
+#: A number for each byte, and an odd factor with its inverse modulo 2 ** 64.
+BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype="u8")
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
-
-def _number(word: bytes) -> int:
-    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+_POWERS = [np.ones(1, dtype="u8"), np.ones(1, dtype="u8")]
 
 
-WORDS = Remembered(_number)
+def _powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` or more powers of the factor and of its inverse."""
+    while len(_POWERS[0]) < n:
+        for k, base in enumerate((FACTOR, INVERSE)):
+            next_power = np.uint64(pow(base, len(_POWERS[k]), 1 << 64))
+            _POWERS[k] = np.concatenate([_POWERS[k], _POWERS[k] * next_power])
+    return _POWERS
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -29,15 +34,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def word_numbers(text: bytes) -> np.ndarray:
+    """A number for each word: the polynomial of its bytes, from running sums over the text."""
+    data = np.frombuffer(text.lower(), dtype="u1")  # of bytes: only ASCII letters change
+    powers, inverses = _powers(len(data) + 1)
+    edges = np.flatnonzero(np.diff(~SPACE[data], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(data) + 1, dtype="u8")
+    np.cumsum(BYTES[data] * powers[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def shingle_set(text: bytes) -> np.ndarray:
     """The sorted, distinct 64-bit numbers of the text's shingles."""
-    words = text.lower().split()  # of bytes: only ASCII letters and white space count
-    if not words:
-        return np.empty(0, dtype="u8")
-    numbers = np.fromiter(map(WORDS.__getitem__, words), dtype="u8", count=len(words))
+    words = word_numbers(text)
+    if not len(words):
+        return words
     width = min(WIDTH, len(words))
     n = len(words) - width + 1
     out = np.full(n, width, dtype="u8")
     for i in range(width):
-        out = mix(out + numbers[i:i + n])
-    return np.unique(out)
+        out = out * np.uint64(FACTOR) + words[i:i + n]
+    out = np.sort(mix(out))
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
