@@ -15,7 +15,9 @@ import regex
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Chunks a worker remembers before it starts afresh, and the longest of them in bytes.
-REMEMBERED, LONGEST = 300_000, 64
+REMEMBERED, LONGEST = 600_000, 64
+#: Stands for the rank of a pair that never merges.
+NEVER = 1 << 60
 
 
 def read_vocabulary(tokenizer_path: str | None = None) -> bytes:
@@ -77,8 +79,30 @@ class Merger:
                 heappush(heap, rule << 40 | h)
         return symbols, merges
 
+    def symbols(self, word: bytes) -> list[int]:
+        """The symbols left after all merges. In a short word the lowest rank is found by looking
+        at all pairs, which takes less time than a heap."""
+        if len(word) > 40:
+            return [s for s in self.merge(word)[0] if s >= 0]
+        symbols, rules = [*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]], self.rules
+        ranks = [rules.get(a << 20 | b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while ranks and (rule := min(ranks)) != NEVER:
+            i = ranks.index(rule)
+            symbols[i] = rule & 0xFFFFF
+            del symbols[i + 1], ranks[i]
+            if i < len(ranks):
+                ranks[i] = rules.get(symbols[i] << 20 | symbols[i + 1], NEVER)
+            if i:
+                ranks[i - 1] = rules.get(symbols[i - 1] << 20 | symbols[i], NEVER)
+        return symbols
+
     def pieces(self, chunk: bytes):
         """Special ids and the byte words of one chunk, in order."""
+        if chunk.isalpha() and chunk.islower():  # of bytes: plain ASCII letters
+            return [chunk]
+        return self._cut(chunk)
+
+    def _cut(self, chunk: bytes):
         text = chunk.decode("utf-8", "replace")
         for part in self.specials.split(text) if "<|" in text else (text,):
             if part in self.special:
@@ -91,16 +115,22 @@ class Merger:
 
 
 class Remembered(dict):
-    """What ``work`` gives for each chunk, kept for short chunks up to a bound."""
+    """What ``work`` gives for each chunk, kept for short chunks up to a bound.
+
+    When half the bound is reached, the younger half becomes the older one, from which chunks that
+    are met again return; so frequent chunks stay."""
 
     def __init__(self, work):
         super().__init__()
-        self.work = work
+        self.work, self.older = work, {}
 
     def __missing__(self, chunk: bytes):
-        value = self.work(chunk)
+        value = self.older.get(chunk)
+        if value is None:
+            value = self.work(chunk)
         if len(chunk) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = value
         return value

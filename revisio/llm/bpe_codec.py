@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.llm.bpe import Merger, Remembered, read_vocabulary
-from revisio.llm.common import text_or_empty
+from revisio.llm.common import prepare_workers, text_or_empty
 from revisio.llm.lexicon import Lexicon, compile_lexicon
-from revisio.session import ship_package, state_dir
+from revisio.session import state_dir
 from revisio.sources.tables import load
 
 _CODECS: dict[str, "Codec"] = {}
@@ -33,18 +33,17 @@ class Codec:
         return self.lexicon and self.lexicon.get(chunk) or self.merge_chunk(chunk)
 
     def merge_chunk(self, chunk: bytes) -> bytes:
-        """The ids of a chunk by merging, as packed 32-bit numbers."""
-        ids = array("i")
-        for p in self.merger.pieces(chunk):
-            ids.extend([p] if isinstance(p, int) else [s for s in self.merger.merge(p)[0] if s >= 0])
-        return ids.tobytes()
+        """The ids of a chunk as packed 32-bit numbers, by merging its words unless they are known."""
+        return b"".join([array("i", [p] if isinstance(p, int) else self.merger.symbols(p)).tobytes()
+                         if p is chunk or isinstance(p, int) or p == chunk else self.chunks[p]
+                         for p in self.merger.pieces(chunk)])
 
     def encode(self, text: bytes) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, text.split())), dtype="i4")
 
     def decode(self, ids) -> str:
         """Token strings with a space between: this kind of vocabulary has no other decoder."""
-        return " ".join([t for i in ids if (t := self.merger.tokens.get(i)) is not None])
+        return " ".join(map(self.merger.tokens.__getitem__, ids))
 
 
 def _codec(key: str, source, lexicon_file: str | None) -> Codec:
@@ -75,13 +74,13 @@ def publish_file(spark: SparkSession, content: bytes) -> str:
 
 
 def codec(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None,
-          lexicon_size: int = 50_000):
+          lexicon_size: int = 20_000):
     """``(encode, decode)``: functions from a string column to its ids and from ids to text.
 
     The ``lexicon_size`` most frequent words of ``docs`` are compiled with their ids into a file
     that workers map into memory; the merge rules encode all other words, with equal results. A
     null text has no ids, and no ids decode to an empty text."""
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = read_vocabulary(tokenizer_path)
     local = Codec(vocabulary)
     entries = {w: np.frombuffer(local.merge_chunk(w), dtype="i4").tolist()

@@ -5,13 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.session import cut_lineage
+from revisio.session import cut_lineage, ship_package
 
 #: Rows of two longs or so that may be broadcast: about 16 MB.
 BROADCAST_ROWS = 500_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, and bound the texts that one batch sends them
+    unless the session sets a bound itself: a batch of long texts would not fit otherwise."""
+    ship_package(spark)
+    if int(spark.conf.get(BATCH_BYTES, "0") or 0) in (0, 2**31 - 1, 2**63 - 1):
+        spark.conf.set(BATCH_BYTES, str(8 << 20))
 
 
 def text_or_empty(col: str = "text") -> Column:

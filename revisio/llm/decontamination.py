@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revisio.llm.common import prepare_workers
 from revisio.llm.tiling import tile
-from revisio.session import cut_lineage, ship_package
+from revisio.session import cut_lineage
 from revisio.sources.tables import load
 
 SEED = 4
@@ -75,7 +76,7 @@ def benchmark_matches(benchmark: DataFrame, coverage: float = 0.5):
     Words are compared without case and punctuation. Null texts, and items or texts of fewer than
     ``SEED`` words, match nothing; repeated items count once."""
     spark = benchmark.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     items = cut_lineage(benchmark.where("text is not null").select("item_id", "text").distinct())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1

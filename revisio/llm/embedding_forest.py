@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.llm.common import connected_components, map_groups
-from revisio.session import cut_lineage, ship_package
+from revisio.llm.common import connected_components, map_groups, prepare_workers
+from revisio.session import cut_lineage
 from revisio.sources.tables import load
 
 #: Trees, vectors in a leaf, and the share of a node's vectors on each side of its median that spill.
@@ -91,7 +91,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, leaf: int =
     ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id reachable
     by links, itself included) and ``kept`` (whether that is the row itself). Rows without a label,
     and vectors that are null, empty, zero or hold a null or non-finite number, are linked with none."""
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     e = F.col("embedding")
     finite = F.forall(e, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists(e, lambda x: x != 0), F.lit(False))

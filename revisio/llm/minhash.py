@@ -21,9 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.llm.common import connected_components, keep_keys, map_groups
+from revisio.llm.common import connected_components, keep_keys, map_groups, prepare_workers
 from revisio.llm.shingles import shingle_set
-from revisio.session import cut_lineage, ship_package
+from revisio.session import cut_lineage
 from revisio.sources.tables import load
 
 SKETCH, AGREE = 32, 16
@@ -43,7 +43,7 @@ def _digest(texts) -> pd.DataFrame:
 def sketch_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (a fingerprint of the whole set; null without words)
     and ``sketch`` (its smallest numbers, packed) of each document."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("n_shingles long, node long, sketch binary")
     def digest(texts: pd.Series) -> pd.DataFrame:

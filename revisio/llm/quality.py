@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.llm.bpe import Remembered
-from revisio.llm.common import in_held_out_fold, labelled_sample, text_or_empty
-from revisio.session import ship_package
+from revisio.llm.common import in_held_out_fold, labelled_sample, prepare_workers, text_or_empty
 from revisio.sources.tables import load
 
 #: Word classes, vector dimensions, entries of an index vector, neighbours to each side.
@@ -67,7 +66,7 @@ def _context_sums(batches):
 
 def context_vectors(documents: DataFrame) -> np.ndarray:
     """Centred context vectors of unit length for all classes, from all texts."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     sums = (documents.select(text_or_empty().cast("binary").alias("text"))
             .mapInPandas(_context_sums, "place long, value double")
             .groupBy("place").agg(F.sum("value").alias("value")).toPandas())

@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.llm.bpe import Merger, Remembered, read_vocabulary
-from revisio.llm.common import text_or_empty
-from revisio.session import ship_package
+from revisio.llm.common import prepare_workers, text_or_empty
 from revisio.sources.tables import load
 
 _COUNTS: dict[str, Remembered] = {}
 
 
-def count_chunk(merger: Merger, chunk: bytes) -> int:
-    """Tokens of one chunk: initial symbols less merges, and one for each special string."""
-    return sum(1 if isinstance(p, int) else len(p) - merger.merge(p)[1] for p in merger.pieces(chunk))
+def chunk_counts(merger: Merger) -> Remembered:
+    """Tokens of a chunk: initial symbols less merges for each word, and one for a special string."""
+    def count(chunk: bytes) -> int:
+        return sum(1 if isinstance(p, int) else len(p) - merger.merge(p)[1] if p == chunk else counts[p]
+                   for p in merger.pieces(chunk))
+
+    counts = Remembered(count)
+    return counts
 
 
 def token_counter(spark: SparkSession, tokenizer_path: str | None = None):
@@ -26,15 +30,14 @@ def token_counter(spark: SparkSession, tokenizer_path: str | None = None):
 
     A null text has no tokens. Counts equal the length of the library's encoding without added
     special tokens, truncation or padding."""
-    ship_package(spark)
+    prepare_workers(spark)
     source, key = spark.sparkContext.broadcast(read_vocabulary(tokenizer_path)), uuid.uuid4().hex
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         if key not in _COUNTS:
             _COUNTS.clear()
-            merger = Merger(source.value)
-            _COUNTS[key] = Remembered(lambda chunk: count_chunk(merger, chunk))
+            _COUNTS[key] = chunk_counts(Merger(source.value))
         known = _COUNTS[key].__getitem__
         return pd.Series([sum(map(known, t.split())) for t in texts], dtype="int64")
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.llm.bpe import Remembered
-from revisio.llm.common import in_held_out_fold, labelled_sample
-from revisio.session import cut_lineage, ship_package
+from revisio.llm.common import in_held_out_fold, labelled_sample, prepare_workers
+from revisio.session import cut_lineage
 from revisio.sources.tables import load
 
 #: Labelled documents to learn from, hashed features, and features kept.
@@ -97,26 +97,27 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = LABELLED) -> tupl
     """Feature weights and the bias of a sentence, from at most ``rows`` labelled documents.
 
     Without documents of both labels nothing is toxic."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     sample = cut_lineage(labelled_sample(documents, labels, "toxic", rows)
                          .select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), "label"))
     chosen = choose_features(sample)
     if not chosen:
         return {}, -10.0
 
-    @F.pandas_udf("array<array<int>>")
-    def entries(texts: pd.Series) -> pd.Series:
-        known = Remembered(lambda w: [chosen[f] for f in word_features(w) if f in chosen])
-        return pd.Series([[[f for w in words for f in known[w]] for _, words in sentences(t)] for t in texts],
-                         dtype=object)
-
-    rows = sample.select("label", entries("text").alias("sentences")).toPandas()
-    bags = [s for doc in rows["sentences"] for s in doc]
-    docs = np.repeat(np.arange(len(rows)), [len(d) for d in rows["sentences"]])
-    lengths = [len(s) for s in bags]
-    features = np.concatenate([*bags, []]).astype("i8")
-    weights, bias = fit_noisy_or(docs, features, np.repeat(np.arange(len(bags)), lengths),
-                                 rows["label"].to_numpy(), len(chosen))
+    @F.pandas_udf("features binary, lengths binary")
+    def entries(texts: pd.Series) -> pd.DataFrame:
+        known, packed = Remembered(lambda w: [chosen[f] for f in word_features(w) if f in chosen]), []
+        for text in texts:
+            bags = [[f for w in words for f in known[w]] for _, words in sentences(text)]
+            packed.append((np.array([f for bag in bags for f in bag], dtype="i2").tobytes(),
+                           np.array([len(bag) for bag in bags], dtype="i4").tobytes()))
+        return pd.DataFrame(packed, columns=["features", "lengths"])
+
+    rows = sample.select("label", entries("text").alias("e")).select("label", "e.*").toPandas()
+    lengths = [np.frombuffer(b, dtype="i4") for b in rows["lengths"]]
+    docs, lengths = np.repeat(np.arange(len(rows)), [len(x) for x in lengths]), np.concatenate(lengths)
+    weights, bias = fit_noisy_or(docs, np.frombuffer(b"".join(rows["features"]), dtype="i2"),
+                                 np.repeat(np.arange(len(lengths)), lengths), rows["label"].to_numpy(), len(chosen))
     return {f: float(weights[i]) for f, i in chosen.items()}, bias
 
 
