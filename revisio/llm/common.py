@@ -12,14 +12,14 @@ from revisio.session import cut_lineage, ship_package
 
 #: Rows of two longs or so that may be broadcast: about 16 MB.
 BROADCAST_ROWS = 500_000
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES, DEFAULT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, and bound the texts that one batch sends them
-    unless the session sets a bound itself: a batch of long texts would not fit otherwise."""
+    """Make this package importable in Python workers, and send them smaller batches of texts
+    unless the session sets another size than the default: results are several times as large."""
     ship_package(spark)
-    if int(spark.conf.get(BATCH_BYTES, "0") or 0) in (0, 2**31 - 1, 2**63 - 1):
+    if spark.conf.get(BATCH_BYTES) == DEFAULT_BYTES:
         spark.conf.set(BATCH_BYTES, str(8 << 20))
 
 
