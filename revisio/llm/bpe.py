@@ -15,7 +15,7 @@ import regex
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Chunks a worker remembers before it starts afresh, and the longest of them in bytes.
-REMEMBERED, LONGEST = 600_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 #: Stands for the rank of a pair that never merges.
 NEVER = 1 << 60
 
@@ -120,16 +120,16 @@ class Remembered(dict):
     When half the bound is reached, the younger half becomes the older one, from which chunks that
     are met again return; so frequent chunks stay."""
 
-    def __init__(self, work):
+    def __init__(self, work, bound: int = REMEMBERED):
         super().__init__()
-        self.work, self.older = work, {}
+        self.work, self.older, self.half = work, {}, bound // 2
 
     def __missing__(self, chunk: bytes):
         value = self.older.get(chunk)
         if value is None:
             value = self.work(chunk)
         if len(chunk) <= LONGEST:
-            if len(self) >= REMEMBERED // 2:
+            if len(self) >= self.half:
                 self.older = dict(self)
                 self.clear()
             self[chunk] = value

@@ -27,7 +27,7 @@ class Codec:
     def __init__(self, source: bytes, lexicon_file: str | None = None):
         self.merger = Merger(source)
         self.lexicon = Lexicon(SparkFiles.get(lexicon_file)) if lexicon_file else None
-        self.chunks = Remembered(self._encode_chunk)
+        self.chunks = Remembered(self._encode_chunk, 400_000)
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         return self.lexicon and self.lexicon.get(chunk) or self.merge_chunk(chunk)

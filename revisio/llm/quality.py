@@ -10,6 +10,7 @@ not learn from makes its scores probabilities.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -152,11 +153,13 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, rows: int = LABELLED
     network = Network(np.stack(sample["x"]), (sample["label"] > 0).to_numpy().astype(int)) if len(sample) else None
 
     @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = Remembered(word_class)
-        if network is None or texts.empty:
-            return pd.Series(0.5, index=texts.index)
-        return pd.Series(network.score(np.stack([pool(t, known, vectors) for t in texts])))
+        for texts in batches:
+            if network is None or texts.empty:
+                yield pd.Series(0.5, index=texts.index)
+            else:
+                yield pd.Series(network.score(np.stack([pool(t, known, vectors) for t in texts])))
 
     return lambda column: scored(F.coalesce(column, F.lit("")).cast("binary"))
 

@@ -21,7 +21,7 @@ def chunk_counts(merger: Merger) -> Remembered:
         return sum(1 if isinstance(p, int) else len(p) - merger.merge(p)[1] if p == chunk else counts[p]
                    for p in merger.pieces(chunk))
 
-    counts = Remembered(count)
+    counts = Remembered(count, 400_000)
     return counts
 
 

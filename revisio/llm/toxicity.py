@@ -8,7 +8,9 @@ documents are kept, and their weights are fitted on a bounded sample.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -52,7 +54,7 @@ def sentences(text: bytes) -> list[tuple[bytes, set[bytes]]]:
 
 def _feature_counts(batches):
     """Per feature, how many toxic and how many other documents of this task have it."""
-    counts, known = np.zeros((2, HASHED), dtype="i8"), Remembered(word_features)
+    counts, known = np.zeros((2, HASHED), dtype="i8"), Remembered(word_features, 50_000)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
             counts[int(label > 0), list({f for w in set(text.split()) for f in known[w]})] += 1
@@ -126,10 +128,10 @@ def judge(text: bytes, known: Remembered, bias: float) -> tuple[float, list[str]
     none, offending = 0.0, []
     for sentence, words in sentences(text):
         z = bias + sum(map(known.__getitem__, words))
-        none += np.logaddexp(0, z) if z > -30 else 0.0
+        none += math.log1p(math.exp(z)) if z < 30 else z
         if z >= 0:
             offending.append(sentence.decode("utf-8", "replace"))
-    return -np.expm1(-none), offending
+    return -math.expm1(-none), offending
 
 
 def toxicity_scorer(documents: DataFrame, labels: DataFrame):
@@ -142,9 +144,10 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame):
         return sum(weights.get(f, 0.0) for f in word_features(word))
 
     @F.pandas_udf("score double, offending array<string>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = Remembered(word_weight)
-        return pd.DataFrame([judge(t, known, bias) for t in texts], columns=["score", "offending"])
+        for texts in batches:
+            yield pd.DataFrame([judge(t, known, bias) for t in texts], columns=["score", "offending"])
 
     return lambda text: scored(F.coalesce(text, F.lit("")).cast("binary"))
 
