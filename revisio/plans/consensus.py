@@ -20,7 +20,7 @@ from revisio.functions.vectors import pack_vector, pack_vector_map
 from revisio.operators.dedupe import keep_row
 from revisio.operators.factors import moments, score_standardized, standardized_pc1
 from revisio.session import state_dir
-from revisio.sources.sinks import new_run_dir, publish, write_json
+from revisio.sources.sinks import new_run_dir, publish, utc_time, write_json
 from revisio.sources.tables import load
 
 SERIES = ["bcff", "bcei", "combined"]
@@ -189,7 +189,7 @@ def forecast_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.dat
     the session's checkpoint folder); the latest published run is the snapshot, so a rerun
     replaces it whole. Counts are read back from the written files, so the pipelines run once.
     """
-    built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    built_at = utc_time(built_at)
     out = new_run_dir(out_dir or os.path.join(state_dir(spark), "forecast_snapshot"))
     tables = {"monthly": consensus_month_records(spark, base_dir),
               "panel": forecaster_panel_records(spark, base_dir),

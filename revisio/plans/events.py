@@ -153,6 +153,15 @@ BASE_ROW_COLUMNS = (["area", "date", "month", "event_id"] + FLAGS + SHOCKS + RES
                     + [b for b, _, _ in BREAKEVENS] + CONTROLS + EXTERNAL + PROVIDED)
 
 
+def conform_announcements(policy_events: DataFrame) -> DataFrame:
+    """Announcements in their known shape. Everything is built from them, so a table without their
+    key columns is an error and not an empty result."""
+    missing = [c for c in RAW_EVENT_REQUIRED if c not in policy_events.columns]
+    if missing:
+        raise ValueError(f"the announcements lack {', '.join(missing)}")
+    return conform(policy_events, RAW_EVENT_SCHEMA)
+
+
 def event_rows(policy_events: DataFrame) -> DataFrame:
     """One clean row per area and announcement date, without the fitted factors.
 
@@ -160,7 +169,7 @@ def event_rows(policy_events: DataFrame) -> DataFrame:
     separate dedupe is needed); measures are made finite, breakevens derived and flags filled.
     One shuffle, on ``(area, date)``.
     """
-    policy_events = conform(policy_events, RAW_EVENT_SCHEMA, required=RAW_EVENT_REQUIRED)
+    policy_events = conform_announcements(policy_events)
     dated = with_event_date(policy_events).filter(F.col("date").isNotNull())
     raw = [c for c in ["event_id"] + FLAGS + MEASURES]
     last = keep_row(dated.select("area", "date", *raw), ["area", "date"], ["event_id"], keep="last")
@@ -172,7 +181,7 @@ def area_factor_fit(policy_events: DataFrame) -> DataFrame:
     """Per area: the policy-factor fit on distinct dated events, and whether ``mps`` and ``bs`` are
     missing on every such event (one aggregate, one small NumPy step)."""
     cols = ["area", "date_text"] + PC_COLUMNS + ["mps", "bs"]
-    policy_events = conform(policy_events, RAW_EVENT_SCHEMA, required=RAW_EVENT_REQUIRED)
+    policy_events = conform_announcements(policy_events)
     ev = with_event_date(distinct_events(policy_events, cols)).filter(F.col("date").isNotNull())
     ev = clean_measures(ev, cols=PC_COLUMNS + ["mps", "bs"])
     mom = moments(ev, ["area"], PC_COLUMNS, where=_complete(PC_COLUMNS),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from revisio.operators.dedupe import keep_row
 from revisio.operators.textdiff import diff_count_batches, diff_ops_batches
 from revisio.session import ship_package, state_dir
-from revisio.sources.sinks import new_run_dir, publish as publish_run, write_json
+from revisio.sources.sinks import new_run_dir, publish as publish_run, utc_time, write_json
 from revisio.sources.tables import load
 
 STATUSES = ["pending", "accepted", "rejected"]
@@ -154,9 +154,7 @@ def decision_payload_export(spark: SparkSession, base_dir: str, decided_at: dt.d
     ``decision_payloads`` in the session's checkpoint folder); the latest published run is the
     current export.
     """
-    if decided_at is None:
-        decided_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    payloads = decision_payloads(_review_overlay(spark, base_dir), decided_at, publish)
+    payloads = decision_payloads(_review_overlay(spark, base_dir), utc_time(decided_at), publish)
     run = new_run_dir(out_dir or os.path.join(state_dir(spark), "decision_payloads"))
     target = os.path.join(run, "payloads")
     write_json(payloads, target)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revisio.sources.sinks import new_run_dir, publish, write_json
+from revisio.sources.sinks import new_run_dir, publish, utc_time, write_json
 from revisio.session import state_dir
 
 # Estimation defaults recorded with the shock snapshot (all as text).
@@ -36,7 +36,7 @@ def shock_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.dateti
     from revisio.plans.macro import build_macro_table
     from revisio.sources.tables import load
 
-    built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    built_at = utc_time(built_at)
     out = new_run_dir(out_dir or os.path.join(state_dir(spark), "shock_snapshot"))
     tables = {"events": build_event_table(spark, base_dir), "macro": build_macro_table(spark, base_dir),
               "daily_rates": daily_table(load(spark, base_dir, "feed_lines"))}

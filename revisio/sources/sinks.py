@@ -23,6 +23,13 @@ def new_run_dir(root: str) -> str:
     return os.path.join(root, f"{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def utc_time(given: dt.datetime | None) -> dt.datetime:
+    """The caller's time, or the current second. A time without a zone is taken as UTC; the result
+    always has one, so the driver's own time zone plays no part."""
+    given = given or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return given if given.tzinfo else given.replace(tzinfo=dt.timezone.utc)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """JSON records with every field present (null written as null) and yyyy-MM-dd dates."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from revisio.functions.clean import finite
 from revisio.functions.dates import month_label, parse_event_date, quarter_index
 from revisio.operators.dedupe import keep_row
-from revisio.streaming.store import latest_per_key, next_batch_id, read_versions, write_batch
+from revisio.streaming.store import (batch_ids, batch_path, latest_per_key, next_batch_id, read_versions,
+                                     write_batch)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -163,6 +164,7 @@ def ingest_feed_files(source: DataFrame, state_root: str) -> DataFrame:
     spark = source.sparkSession
     obs_root = os.path.join(state_root, "observations")
     table_root = os.path.join(state_root, "daily")
+    areas_root = os.path.join(state_root, "areas")
 
     def step(batch: DataFrame, bid: int) -> None:
         obs = rate_observations(batch)
@@ -175,10 +177,13 @@ def ingest_feed_files(source: DataFrame, state_root: str) -> DataFrame:
         wide = picked.groupBy("area", "date").agg(*[_latest_value(s).alias(s) for s in RATE_SERIES])
         present = sum(F.col(s).isNotNull().cast("int") for s in RATE_SERIES)
         write_batch(wide.filter(present > 0), table_root, bid)
+        # an area may have no rows left, so the batches that rebuilt an area are stored too
+        write_batch(touched, areas_root, bid)
 
     _run(source.writeStream.foreachBatch(step), os.path.join(state_root, "checkpoint"))
     v = spark.read.option("basePath", table_root).parquet(table_root)
-    latest = v.groupBy("area").agg(F.max("batch").alias("batch"))
+    rebuilt = spark.read.option("basePath", areas_root).parquet(areas_root)
+    latest = rebuilt.groupBy("area").agg(F.max("batch").alias("batch"))
     return v.join(latest, ["area", "batch"], "left_semi").select("area", "date", *RATE_SERIES)
 
 
@@ -191,16 +196,12 @@ def merge_batches(spark: SparkSession, batches: Sequence[DataFrame], target_root
     version of the target, so re-applying a batch yields the same content."""
     schema = batches[0].schema
     for b in batches:
-        bid = next_batch_id(spark, target_root)
+        bid, finished = next_batch_id(spark, target_root), batch_ids(spark, target_root)
         current = read_versions(spark, target_root, schema)
-        if bid:
-            current = current.filter(F.col("batch") == bid - 1).drop("batch")
-        else:
-            current = current.drop("batch")
+        current = current.filter(F.col("batch") == (finished[-1] if finished else -1)).drop("batch")
         merged = keep_row(current.unionByName(b.select(*schema.names)), keys, order, keep="last")
         write_batch(merged.select(*schema.names), target_root, bid)
-    last = next_batch_id(spark, target_root) - 1
-    return spark.read.schema(schema).parquet(os.path.join(target_root, f"batch={last:012d}"))
+    return spark.read.schema(schema).parquet(batch_path(target_root, batch_ids(spark, target_root)[-1]))
 
 
 def cut_batches(df: DataFrame, col: str, cuts: Sequence) -> list[DataFrame]:

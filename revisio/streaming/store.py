@@ -33,20 +33,26 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     w.parquet(batch_path(root, batch_id))
 
 
-def has_versions(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` holds any written batch."""
+def batch_ids(spark: SparkSession, root: str, finished: bool = True) -> list[int]:
+    """Sorted numbers of the batches under ``root``; by default only of those whose write finished,
+    because a write that was killed leaves a folder with part of its rows."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and any(st.getPath().getName().startswith(f"{BATCH_COL}=") for st in fs.listStatus(path))
+    if not fs.exists(path):
+        return []
+    folders = [st.getPath() for st in fs.listStatus(path) if st.getPath().getName().startswith(f"{BATCH_COL}=")]
+    return sorted(int(f.getName().split("=", 1)[1]) for f in folders
+                  if not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
 
 def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batches of a versioned table, with the ``batch`` number as a column."""
+    """All finished batches of a versioned table, with the ``batch`` number as a column."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    if not has_versions(spark, root):
+    paths = [batch_path(root, n) for n in batch_ids(spark, root)]
+    if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    return spark.read.schema(full).option("basePath", root).parquet(*paths)
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,12 +64,5 @@ def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def next_batch_id(spark: SparkSession, root: str) -> int:
-    """One more than the largest batch written so far (0 for a new table)."""
-    if not has_versions(spark, root):
-        return 0
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-           if st.getPath().getName().startswith(f"{BATCH_COL}=")]
-    return max(ids) + 1
+    """One more than the largest batch begun so far (0 for a new table)."""
+    return max(batch_ids(spark, root, finished=False), default=-1) + 1

@@ -47,10 +47,3 @@ def spark():
 def scratch_dir() -> str:
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="revisio-test-")
-
-
-def write_tables(spark, folder: str, tables: dict) -> str:
-    """Write DataFrames as ``<folder>/<name>.parquet`` and return the folder."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
-    return folder

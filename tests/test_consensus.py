@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import write_tables
+from made_tables import write_tables
 from revisio.plans import consensus
 
 PREFIXES = ["dp", "dg", "df", "du", "cpi", "rgdp", "ff", "un"]

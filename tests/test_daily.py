@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import write_tables
+from made_tables import write_tables
 from revisio.plans import daily
 
 BOM = "﻿"

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from conftest import write_tables
+from made_tables import write_tables
 from revisio.functions.dates import parse_event_date
 from revisio.plans import events as E
 

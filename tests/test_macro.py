@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from conftest import write_tables
+from made_tables import write_tables
 from revisio.plans import macro
 
 MACRO_SCHEMA = ("row_no long, area string, daten date, zlb int, unrate double, cpiaucsl double, pcepi double, "

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import write_tables
+from made_tables import write_tables
 from revisio.plans import review
 
 SUG_SCHEMA = ("suggestion_key long, run_id string, source_path string, generated_at timestamp, seq int, id string, "

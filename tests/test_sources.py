@@ -41,3 +41,30 @@ def test_snapshot_runs_are_published_not_overwritten(spark, scratch_dir):
     text = "".join(open(os.path.join(first, "t", f)).read() for f in os.listdir(os.path.join(first, "t"))
                    if f.endswith(".json"))
     assert '"b":null' in text                               # nulls are written explicitly
+
+
+def test_times_are_utc_whatever_the_local_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from pyspark.sql import functions as F
+
+    from revisio.sources.sinks import utc_time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        given = spark.range(1).select(F.lit(utc_time(dt.datetime(2024, 1, 1, 12))).cast("timestamp").cast("string"))
+        assert given.first()[0] == "2024-01-01 12:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_announcements_without_dates_are_an_error(spark):
+    import pytest
+
+    from revisio.plans.events import event_rows
+
+    with pytest.raises(ValueError, match="date_text"):
+        event_rows(spark.createDataFrame([(1, "A")], "event_id long, area string"))

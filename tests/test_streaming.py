@@ -31,3 +31,30 @@ def test_latest_decisions_stream_any_arrival_order(spark, scratch_dir):
     src = spark.readStream.schema(spark.createDataFrame([], schema).schema).option("recursiveFileLookup", "true").parquet(landing)
     got = {r.id: (r.status, r.replacement_text) for r in jobs.latest_decisions(src, state).collect()}
     assert got == {"a": ("accepted", "x"), "b": ("pending", None)}
+
+
+def test_merge_after_a_killed_write_keeps_all_rows(spark, scratch_dir):
+    target, schema = os.path.join(scratch_dir, "target"), "area string, row_no long"
+    jobs.merge_batches(spark, [spark.createDataFrame([("A", 1), ("B", 2)], schema)], target, ["area"], ["row_no"])
+    # what a killed write leaves: some rows and no mark of success
+    left = os.path.join(target, "batch=000000000001")
+    spark.createDataFrame([("A", 1)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+    assert not os.path.exists(os.path.join(left, "_SUCCESS"))
+    out = jobs.merge_batches(spark, [spark.createDataFrame([("C", 3)], schema)], target, ["area"], ["row_no"])
+    assert sorted(r.area for r in out.collect()) == ["A", "B", "C"]
+
+
+def test_preferred_file_without_values_takes_over_its_area(spark, scratch_dir):
+    from revisio.plans.daily import daily_table
+
+    schema = "file_id long, area string, feed string, line_no int, line string"
+    first = [(1, "A", "ffr_hist", 1, "date,FFR"), (1, "A", "ffr_hist", 2, "2010-01-04,0.5")]
+    later = [(2, "A", "dff", 1, "observation_date,DFF"), (2, "A", "dff", 2, "2010-01-04,.")]
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    for n, rows in enumerate((first, later)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"p{n}"))
+        source = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        got = jobs.ingest_feed_files(source, state)
+    want = daily_table(spark.createDataFrame(first + later, schema))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))

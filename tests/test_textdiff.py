@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import write_tables
+from made_tables import write_tables
 from revisio.operators.textdiff import diff_tokens, tokenize
 from revisio.plans import review
 
