@@ -2,11 +2,18 @@
 
 Spark partitions the pairs; each Python worker diffs the pairs of its Arrow batch with a small
 helper. Texts are compared whole: there is no token cap. A common prefix is emitted as equal
-tokens before the quadratic table is built, which keeps typical edits cheap.
+tokens first, which keeps typical edits cheap; the rest is compared with whole rows of a table at
+a time, held as the bits of integers, so two texts of many thousand tokens fit a worker.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
 import regex
 
 # Tokens, first match wins, each as long as possible: a run of white space (Unicode), a
@@ -14,6 +21,8 @@ import regex
 TOKEN_PATTERN = regex.compile(r"\p{White_Space}+|\\[A-Za-z@]+|[A-Za-z0-9_'\-]+|.", regex.DOTALL)
 
 EQUAL, REMOVE, ADD = "equal", "remove", "add"
+#: Rows of a table that a worker returns at once.
+ROWS_AT_ONCE = 50_000
 
 
 def tokenize(text: str | None) -> list[str]:
@@ -21,79 +30,102 @@ def tokenize(text: str | None) -> list[str]:
     return TOKEN_PATTERN.findall(text or "")
 
 
-def diff_tokens(a: list[str], b: list[str]) -> list[tuple[str, str]]:
-    """``(op, token)`` list turning ``a`` into ``b``.
-
-    Equal tokens advance both sides; otherwise ``remove`` when the suffix LCS without ``a[i]`` is at
-    least as long as without ``b[j]``, else ``add``. Leftovers are removed, then added.
+class SuffixOverlap:
+    """Lengths of the longest common subsequences of the ends of two token lists.
+
+    For each token of ``a`` one integer holds, as bits, where the length grows along ``b`` read from
+    its end. Only every ``step``-th integer is kept; those between are worked out again, block by
+    block, when they are asked for in rising order of ``i``."""
+
+    def __init__(self, a: list[str], b: list[str]):
+        self.a, self.m, self.step = a, len(b), max(1, math.isqrt(len(a)))
+        self.places: dict[str, int] = {}
+        for place, token in enumerate(reversed(b)):
+            self.places[token] = self.places.get(token, 0) | 1 << place
+        self.every, self.block = (1 << self.m) - 1, (-1, [])
+        flat = self.every  # a bit is 0 where the length grows
+        self.kept = {len(a): flat}
+        for i in range(len(a) - 1, -1, -1):
+            flat = self._before(i, flat)
+            if i % self.step == 0:
+                self.kept[i] = flat
+
+    def _before(self, i: int, flat: int) -> int:
+        """The integer for ``a[i:]`` from that for ``a[i + 1:]``."""
+        match = flat & self.places.get(self.a[i], 0)
+        return (flat + match | flat - match) & self.every
+
+    def _flat(self, i: int) -> int:
+        start = i - i % self.step
+        if i in self.kept:
+            return self.kept[i]
+        if self.block[0] != start:
+            at = min(start + self.step, len(self.a))
+            rows = [self.kept[at]]
+            for k in range(at - 1, start, -1):
+                rows.append(self._before(k, rows[-1]))
+            self.block = (start, rows[::-1])  # for start + 1 and on
+        return self.block[1][i - start - 1]
+
+    def length(self, i: int, j: int) -> int:
+        """Length for ``a[i:]`` and ``b[j:]``."""
+        return self.m - j - (self._flat(i) & (1 << self.m - j) - 1).bit_count()
+
+
+def common_start(a: list[str], b: list[str]) -> int:
+    """How many tokens the two lists share at their start."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def diff_steps(a: list[str], b: list[str]) -> Iterator[tuple[str, str]]:
+    """``(op, token)`` steps turning ``a`` into ``b``.
+
+    Equal tokens advance both sides; otherwise ``remove`` when what follows without ``a[i]`` has at
+    least as much in common as what follows without ``b[j]``, else ``add``. Leftovers are removed,
+    then added.
     """
-    ops: list[tuple[str, str]] = []
-    p = 0
-    while p < len(a) and p < len(b) and a[p] == b[p]:
-        ops.append((EQUAL, a[p]))
-        p += 1
-    a, b = a[p:], b[p:]
-    n, m = len(a), len(b)
-    if n and m:
-        # lcs[i][j] = LCS length of a[i:] and b[j:]
-        lcs = [[0] * (m + 1) for _ in range(n + 1)]
-        for i in range(n - 1, -1, -1):
-            ai, row, below = a[i], lcs[i], lcs[i + 1]
-            for j in range(m - 1, -1, -1):
-                if ai == b[j]:
-                    row[j] = below[j + 1] + 1
-                else:
-                    x, y = below[j], row[j + 1]
-                    row[j] = x if x >= y else y
-    else:
-        lcs = None
-    i = j = 0
-    while i < n and j < m:
+    same = common_start(a, b)
+    yield from ((EQUAL, t) for t in a[:same])
+    a, b, i, j = a[same:], b[same:], 0, 0
+    overlap = SuffixOverlap(a, b) if a and b else None
+    while i < len(a) and j < len(b):
         if a[i] == b[j]:
-            ops.append((EQUAL, a[i]))
-            i += 1
-            j += 1
-        elif lcs[i + 1][j] >= lcs[i][j + 1]:
-            ops.append((REMOVE, a[i]))
+            yield EQUAL, a[i]
+            i, j = i + 1, j + 1
+        elif overlap.length(i + 1, j) >= overlap.length(i, j + 1):
+            yield REMOVE, a[i]
             i += 1
         else:
-            ops.append((ADD, b[j]))
+            yield ADD, b[j]
             j += 1
-    ops.extend((REMOVE, t) for t in a[i:])
-    ops.extend((ADD, t) for t in b[j:])
-    return ops
+    yield from ((REMOVE, t) for t in a[i:])
+    yield from ((ADD, t) for t in b[j:])
 
 
-def diff_ops_batches(batches, key_cols, before_col, after_col):
-    """``mapInPandas`` body: one output row per op, numbered from 1 per pair."""
-    import pandas as pd
+def diff_tokens(a: list[str], b: list[str]) -> list[tuple[str, str]]:
+    """All of ``diff_steps`` as a list."""
+    return list(diff_steps(a, b))
+
 
+def diff_ops_batches(batches, key_cols, before_col, after_col):
+    """``mapInPandas`` body: one output row per op, numbered from 1 per pair, in bounded tables."""
+    columns = [*key_cols, "pos", "op", "token"]
     for pdf in batches:
-        out = {c: [] for c in key_cols}
-        out.update(pos=[], op=[], token=[])
-        keys = [pdf[c].tolist() for c in key_cols]
-        for r, (x, y) in enumerate(zip(pdf[before_col].tolist(), pdf[after_col].tolist())):
-            ops = diff_tokens(tokenize(x), tokenize(y))
-            for pos, (op, tok) in enumerate(ops, start=1):
-                for c, vals in zip(key_cols, keys):
-                    out[c].append(vals[r])
-                out["pos"].append(pos)
-                out["op"].append(op)
-                out["token"].append(tok)
-        yield pd.DataFrame(out)
+        rows = ((*key, pos, op, token) for *key, x, y in pdf[[*key_cols, before_col, after_col]].itertuples(index=False)
+                for pos, (op, token) in enumerate(diff_steps(tokenize(x), tokenize(y)), start=1))
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pd.DataFrame(some, columns=columns)
 
 
 def diff_count_batches(batches, key_cols, before_col, after_col):
     """``mapInPandas`` body: per pair, the number of equal, removed and added tokens."""
-    import pandas as pd
-
     for pdf in batches:
-        eq, rm, ad = [], [], []
-        for x, y in zip(pdf[before_col].tolist(), pdf[after_col].tolist()):
-            ops = diff_tokens(tokenize(x), tokenize(y))
-            eq.append(sum(1 for o, _ in ops if o == EQUAL))
-            rm.append(sum(1 for o, _ in ops if o == REMOVE))
-            ad.append(sum(1 for o, _ in ops if o == ADD))
+        counts = []
+        for x, y in zip(pdf[before_col], pdf[after_col]):
+            a, b = tokenize(x), tokenize(y)
+            same = common_start(a, b)
+            equal = same + SuffixOverlap(a[same:], b[same:]).length(0, 0)
+            counts.append((equal, len(a) - equal, len(b) - equal))
         out = pdf[list(key_cols)].copy()
-        out["n_equal"], out["n_removed"], out["n_added"] = eq, rm, ad
+        out[["n_equal", "n_removed", "n_added"]] = np.array(counts, dtype="i8").reshape(-1, 3)
         yield out

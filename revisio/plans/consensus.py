@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revisio.functions.clean import finite_round, is_finite
+from revisio.functions.dates import month_label
 from revisio.functions.vectors import pack_vector, pack_vector_map
 from revisio.operators.dedupe import keep_row
 from revisio.operators.factors import moments, score_standardized, standardized_pc1
@@ -213,3 +214,28 @@ def forecast_snapshot_write(spark: SparkSession, base_dir: str, built_at: dt.dat
     write_json(summary, os.path.join(out, "manifest"))
     publish(spark, out)
     return spark.read.schema(summary.schema).json(os.path.join(out, "manifest"))
+
+
+def with_month_values(records: DataFrame, macro: DataFrame, factors: DataFrame) -> DataFrame:
+    """Month records with ``fred``, the month's macro values (no keys if the area lacks the month),
+    and ``shocks``, the term-structure factors of the month's first date."""
+    from revisio.plans.macro import macro_months
+
+    def values(*cols: str) -> Column:
+        return F.create_map(*[x for c in cols for x in (F.lit(c), finite_round(c, DIGITS))])
+
+    fred = macro_months(macro).select("area", "month", values("ffr", "ebp", "gs1").alias("fred"))
+    first = (factors.groupBy("area", month_label("date").alias("month"))
+             .agg(F.min_by(F.struct("gss_pc1", "gss_pc2"), "date").alias("_f")).select("area", "month", "_f.*"))
+    return (records.join(fred, ["area", "month"], "left").join(first, ["area", "month"], "left")
+            .withColumn("fred", F.coalesce("fred", F.create_map().cast("map<string,double>")))
+            .withColumn("shocks", values("gss_pc1", "gss_pc2"))
+            .select("area", "month", "year", "nzlb", "scheduled", "shocks", "rtn", "fred", "gbraw", "series"))
+
+
+def full_month_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consensus month records completed with macro values and term-structure factors."""
+    from revisio.plans.events import term_factors
+
+    return with_month_values(month_records(load(spark, base_dir, "consensus_exports")),
+                             load(spark, base_dir, "macro_monthly"), term_factors(load(spark, base_dir, "term_quotes")))

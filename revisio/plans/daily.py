@@ -2,19 +2,22 @@
 
 Per area and series the first available source wins (for example the daily funds-rate file,
 else history spliced with the recent JSON feed). All feeds are parsed into one long table of
-observations with a priority, the winning source per series is a small aggregate joined back,
-and one ``groupBy(area, date)`` produces the aligned table. A daily table has at most one row
+observations with a priority, one ``groupBy(area, date)`` aligns all sources, and the winning
+source per series is chosen from that small table. A daily table has at most one row
 per area and calendar day, which bounds every per-area window used here.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisio.functions.dates import month_index, month_index_label
 from revisio.operators.dedupe import keep_row
 from revisio.operators.rollup import month_spine
+from revisio.session import cut_lineage
 from revisio.sources.feeds import file_headers, parse_csv_lines, parse_json_lines, parse_preamble_lines
 from revisio.sources.sinks import publish_table
 from revisio.sources.tables import load
@@ -30,6 +33,9 @@ CSV_FEED_ROLES = [
 ]
 JSON_FEED_ROLE = ("effr_json", "rate_ffr", SPLICED_FFR, 2, 1)
 PREAMBLE_ROLES = [("rate_1y", "gsw", 1, 0), ("rate_2y", "gsw", 1, 0)]
+# (series, priority) -> source label, in order of priority
+SOURCE_LABELS = dict(sorted(((series, priority), label) for series, label, priority, _ in
+                            [role[1:] for role in [*CSV_FEED_ROLES, JSON_FEED_ROLE]] + PREAMBLE_ROLES))
 
 
 def _role(feed_col: Column, idx: int) -> Column:
@@ -62,27 +68,38 @@ def rate_observations(lines: DataFrame) -> DataFrame:
     return csv.unionByName(js).unionByName(pre)
 
 
-def chosen_sources(obs: DataFrame) -> DataFrame:
-    """The first available source per area and series (lowest priority with a dated row)."""
-    return obs.groupBy("area", "series").agg(F.min("priority").alias("priority"))
+def rate_candidates(obs: DataFrame) -> DataFrame:
+    """One row per area and date. For every series and source, ``<series>_<priority>`` holds the
+    ``value`` that counts (spliced rank, then larger line_no), and is null if the source lacks the date."""
+    order = F.struct("rank", "line_no", "file_id")
+    return obs.groupBy("area", "date").agg(*[
+        F.max_by(F.struct("value"), F.when((F.col("series") == s) & (F.col("priority") == p), order)).alias(f"{s}_{p}")
+        for s, p in SOURCE_LABELS])
 
 
-def _latest_value(series: str) -> Column:
-    """Per date: value of the winning row of ``series`` (spliced rank, then larger line_no)."""
-    return F.max_by(F.col("value"), F.when(F.col("series") == series,
-                                           F.struct("rank", "line_no", "file_id")))
+def first_available(candidates: DataFrame) -> DataFrame:
+    """Per area and date, each series' candidate from the first source that has any dated row in
+    the area, and that source's ``<series>_source``. An area has one row a day at most."""
+    area, out = Window.partitionBy("area"), []
+    for series in RATE_SERIES:
+        sources = [(F.col(f"{s}_{p}"), p, label) for (s, p), label in SOURCE_LABELS.items() if s == series]
+        first = F.coalesce(*[F.max(F.when(c.isNotNull(), p)).over(area) for c, p, _ in sources])
+        out += [F.coalesce(*[F.when(first == p, c) for c, p, _ in sources]).alias(series),
+                F.coalesce(*[F.when(first == p, F.lit(label)) for _, p, label in sources]).alias(f"{series}_source")]
+    return candidates.select("area", "date", *out)
 
 
-def daily_table(lines: DataFrame, with_count: bool = False) -> DataFrame:
+def rate_table(available: DataFrame, with_count: bool = False) -> DataFrame:
     """One row per area and date with the four chosen rate series; all-null dates dropped."""
-    obs = rate_observations(lines)
-    picked = obs.join(chosen_sources(obs), ["area", "series", "priority"], "left_semi")
-    wide = picked.groupBy("area", "date").agg(*[_latest_value(s).alias(s) for s in RATE_SERIES])
+    wide = available.select("area", "date", *[F.col(s)["value"].alias(s) for s in RATE_SERIES])
     present = sum(F.col(s).isNotNull().cast("int") for s in RATE_SERIES)
     wide = wide.filter(present > 0)
-    if with_count:
-        wide = wide.withColumn("n_present", present)
-    return wide
+    return wide.withColumn("n_present", present) if with_count else wide
+
+
+def daily_table(lines: DataFrame, with_count: bool = False) -> DataFrame:
+    """The daily rate table of landed feed lines."""
+    return rate_table(first_available(rate_candidates(rate_observations(lines))), with_count)
 
 
 # ---------------------------------------------------------------- named jobs
@@ -102,17 +119,18 @@ def feed_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_json_lines(load(spark, base_dir, "feed_lines"))
 
 
-def source_report(lines: DataFrame) -> DataFrame:
+def source_report(available: DataFrame) -> DataFrame:
     """Per area and series: the chosen source and the number of dates it contributes."""
-    obs = rate_observations(lines)
-    picked = obs.join(chosen_sources(obs), ["area", "series", "priority"], "left_semi")
-    return (picked.groupBy("area", "series")
-                  .agg(F.first("source").alias("source"), F.countDistinct("date").alias("n_rows")))
+    rows = available.select("area", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("series"), F.col(f"{s}_source").alias("source"), F.col(s).isNotNull().alias("dated"))
+        for s in RATE_SERIES])))
+    return rows.filter("dated").groupBy("area", "series").agg(
+        F.first("source").alias("source"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def daily_rate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which feed supplies each area's rate series, and how many dates it gives."""
-    return source_report(load(spark, base_dir, "feed_lines"))
+    return source_report(first_available(rate_candidates(rate_observations(load(spark, base_dir, "feed_lines")))))
 
 
 def splice_rate_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,9 +152,9 @@ def daily_rate_table_build(spark: SparkSession, base_dir: str, out_dir: str | No
     chosen for every series beside it."""
     import os
 
-    lines = load(spark, base_dir, "feed_lines")
-    publish_table(source_report(lines), "daily_rate_sources", os.path.join(out_dir, "sources") if out_dir else None)
-    return publish_table(daily_table(lines), "daily_rate_table", os.path.join(out_dir, "table") if out_dir else None)
+    available = cut_lineage(first_available(rate_candidates(rate_observations(load(spark, base_dir, "feed_lines")))))
+    publish_table(source_report(available), "daily_rate_sources", os.path.join(out_dir, "sources") if out_dir else None)
+    return publish_table(rate_table(available), "daily_rate_table", os.path.join(out_dir, "table") if out_dir else None)
 
 
 def monthly_yield_means(lines: DataFrame) -> DataFrame:
@@ -155,8 +173,9 @@ def daily_to_monthly_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_yield_means(load(spark, base_dir, "feed_lines"))
 
 
-def window_rate_change(events: DataFrame, daily: DataFrame, pre: int, post: int) -> DataFrame:
-    """Per event and rate: last value on or before ``date + post`` minus last on or before ``date - pre``.
+def rates_as_of(dates: DataFrame, daily: DataFrame, offsets: Iterable[int]) -> DataFrame:
+    """Per area, date, rate and offset in days: the rate's last ``value`` on or before the shifted
+    date, and the last date with a value at all, ``ends``.
 
     An as-of lookup without a range join: lookup points are unioned with the observations and
     ``last(value, ignorenulls)`` runs over each area's and rate's dates, which are bounded by the
@@ -164,23 +183,28 @@ def window_rate_change(events: DataFrame, daily: DataFrame, pre: int, post: int)
     """
     obs = daily.select("area", F.inline(F.array(*[
         F.struct(F.lit(s).alias("rate"), F.col("date").alias("t"), F.col(s).alias("value")) for s in RATE_SERIES])))
-    obs = obs.filter(F.col("value").isNotNull()).select(
-        "area", "rate", "t", F.lit(0).alias("kind"), "value",
-        F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias("point"))
-    ev = events.select("area", "date").distinct()
-    looks = ev.select("area", "date", F.inline(F.array(*[
-        F.struct(F.lit(s).alias("rate"), F.lit(p).alias("point"), t.alias("t"))
-        for s in RATE_SERIES for p, t in (("before", F.date_sub("date", pre)), ("after", F.date_add("date", post)))])))
-    looks = looks.select("area", "rate", "t", F.lit(1).alias("kind"), F.lit(None).cast("double").alias("value"),
-                         "date", "point")
-    w = Window.partitionBy("area", "rate").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    asof = (obs.unionByName(looks)
-               .withColumn("v", F.last("value", ignorenulls=True).over(w))
-               .filter(F.col("kind") == 1))
-    g = asof.groupBy("area", "date", "rate").agg(
-        F.max(F.when(F.col("point") == "before", F.col("v"))).alias("before"),
-        F.max(F.when(F.col("point") == "after", F.col("v"))).alias("after"))
-    return g.select("area", "date", "rate", "before", "after", (F.col("after") - F.col("before")).alias("change"))
+    obs = obs.filter(F.col("value").isNotNull()).withColumns(
+        {"kind": F.lit(0), "date": F.lit(None).cast("date"), "offset": F.lit(None).cast("int")})
+    looks = dates.select("area", "date").distinct().select(
+        "area", "date", F.explode(F.array(*map(F.lit, RATE_SERIES))).alias("rate"),
+    ).withColumn("offset", F.explode(F.array(*map(F.lit, sorted(set(offsets)))))).withColumns(
+        {"t": F.date_add("date", F.col("offset")), "kind": F.lit(1), "value": F.lit(None).cast("double")})
+    series = Window.partitionBy("area", "rate")
+    past = series.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    return (obs.unionByName(looks)
+               .select("area", "date", "rate", "offset", "kind", F.last("value", ignorenulls=True).over(past).alias("value"),
+                       F.max(F.when(F.col("kind") == 0, F.col("t"))).over(series).alias("ends"))
+               .filter(F.col("kind") == 1).drop("kind"))
+
+
+def window_rate_change(events: DataFrame, daily: DataFrame, pre: int, post: int) -> DataFrame:
+    """Per event and rate: last value on or before ``date + post`` minus last on or before ``date - pre``."""
+    def at(offset: int) -> Column:
+        return F.max(F.when(F.col("offset") == offset, F.col("value")))
+
+    g = rates_as_of(events, daily, (-pre, post)).groupBy("area", "date", "rate").agg(
+        at(-pre).alias("before"), at(post).alias("after"))
+    return g.withColumn("change", F.col("after") - F.col("before"))
 
 
 def event_window_rate_change(spark: SparkSession, base_dir: str, pre: int = 1, post: int = 1) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -414,3 +415,44 @@ def event_frame_for(spark: SparkSession, base_dir: str, columns) -> DataFrame:
     if FACTOR_COLUMNS & set(columns):
         return build_event_table(spark, base_dir)
     return event_rows(load(spark, base_dir, "policy_events"))
+
+
+def factor_windows(events: DataFrame, size: int = 40) -> DataFrame:
+    """The policy factor's loadings on every ``size`` consecutive announcements of an area.
+
+    ``events`` are distinct, dated rows; those with finite ed1..ed4 count. Covariances come from a
+    sliding frame over the area's announcements; workers solve a table of 4-by-4 matrices at once."""
+    area = Window.partitionBy("area").orderBy("date", "event_id")
+    frame = area.rowsBetween(1 - size, 0)
+    pairs = [(a, b) for i, a in enumerate(PC_COLUMNS) for b in PC_COLUMNS[i:]]
+    rows = (events.filter(_complete(PC_COLUMNS))
+            .select("event_id", "area", F.first("date").over(frame).alias("start_date"), F.col("date").alias("end_date"),
+                    F.row_number().over(area).alias("_n"),
+                    F.array(*[F.covar_pop(a, b).over(frame) for a, b in pairs]).alias("_c"))
+            .filter(F.col("_n") >= size).drop("_n"))
+    at = np.triu_indices(len(PC_COLUMNS))
+    loadings = [f"load_{c}" for c in PC_COLUMNS]
+
+    def solve(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cov = np.zeros((len(pdf), len(PC_COLUMNS), len(PC_COLUMNS)))
+            cov[:, at[0], at[1]] = cov[:, at[1], at[0]] = np.stack(pdf.pop("_c"))
+            sd = np.sqrt(np.maximum(np.diagonal(cov, axis1=1, axis2=2), 0))
+            varied = (sd >= 1e-12).all(axis=1)
+            sd[~varied] = 1
+            values, vectors = np.linalg.eigh(cov / (sd[:, :, None] * sd[:, None, :]))
+            first = vectors[:, :, -1] * np.where(vectors[:, -1:, -1] < 0, -1, 1)
+            pdf[[*loadings, "share"]] = np.where(
+                varied[:, None], np.column_stack([first, values[:, -1] / len(PC_COLUMNS)]), np.nan)
+            yield pdf
+
+    return rows.mapInPandas(solve, "event_id long, area string, start_date date, end_date date, "
+                            + ", ".join(f"{c} double" for c in [*loadings, "share"]))
+
+
+def shock_factor_stability(spark: SparkSession, base_dir: str, size: int = 40) -> DataFrame:
+    """How the policy factor's loadings move over time: one fit per ``size`` announcements in a row."""
+    pe = load(spark, base_dir, "policy_events").select("event_id", "area", "date_text", *PC_COLUMNS)
+    return factor_windows(with_event_date(distinct_events(pe)).filter(F.col("date").isNotNull()), size)

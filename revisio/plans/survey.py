@@ -300,3 +300,33 @@ def revision_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.select("area", "variable", "year", "quarter", "horizon", "n",
                     F.when(two, F.col("_sd")).alias("sd"),
                     F.when(two, F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
+
+
+def score_forecasts(latest: DataFrame, releases: DataFrame, horizons: int = 5) -> DataFrame:
+    """Errors of forecasts for this quarter and the next ones, beside a no-change forecast.
+
+    ``releases`` (one row per area, variable and quarter) are first laid out by the quarter of the
+    survey that they serve, so answers are joined once."""
+    q = quarter_index("year", "quarter")
+    serves = F.array(F.struct((q + 1).alias("qi"), F.lit("last").alias("use")),
+                     *[F.struct((q - h).alias("qi"), F.lit(f"a{h}").alias("use")) for h in range(horizons)])
+    known = (releases.select("area", "variable", finite("first_release").alias("value"), F.inline(serves))
+             .groupBy("area", "variable", "qi")
+             .agg(*[F.max(F.when(F.col("use") == u, F.col("value"))).alias(u)
+                    for u in ["last", *[f"a{h}" for h in range(horizons)]]]))
+    rows = latest.withColumn("qi", q).join(known, ["area", "variable", "qi"], "left").select(
+        "area", "variable", "respondent_id", "last", F.inline(F.array(*[
+            F.struct(F.lit(h).alias("h"), finite(f"q{h}").alias("forecast"), F.col(f"a{h}").alias("actual"))
+            for h in range(horizons)])))
+    counts = F.col("forecast").isNotNull() & F.col("actual").isNotNull() & F.col("last").isNotNull()
+    error, naive = F.when(counts, F.col("actual") - F.col("forecast")), F.when(counts, F.col("actual") - F.col("last"))
+    return rows.groupBy("area", "variable", "h").agg(
+        F.count(error).alias("n"), F.countDistinct(F.when(counts, F.col("respondent_id"))).alias("n_respondents"),
+        F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.sqrt(F.avg(naive * naive)).alias("naive_rmse"))
+
+
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bias, absolute and squared error of survey forecasts by horizon, against first releases."""
+    return score_forecasts(latest_answers(load(spark, base_dir, "survey_responses")),
+                           first_releases(load(spark, base_dir, "actual_releases")))

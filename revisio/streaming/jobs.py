@@ -22,32 +22,54 @@ from revisio.streaming.store import (batch_ids, batch_path, latest_per_key, next
                                      write_batch)
 
 
+#: Every so many micro-batches one is stored together with all before it.
+FOLD_AFTER = 50
+
+
 def _run(query_writer, checkpoint: str) -> None:
     """Run a streaming write over everything available now, then stop (restartable)."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
+def _greatest(rows: DataFrame, keys: Sequence[str], state_root: str) -> DataFrame:
+    """The greatest ``s`` per key over everything a stream has brought so far.
+
+    Each micro-batch is reduced on its own and stored, so the stream holds no state between them.
+    Once ``FOLD_AFTER`` batches were stored since the last one that holds all, the next holds all again.
+    """
+    out, spark = os.path.join(state_root, "current"), rows.sparkSession
+
+    def best(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(F.max("s").alias("s"))
+
+    def step(batch: DataFrame, bid: int) -> None:
+        if bid % FOLD_AFTER == FOLD_AFTER - 1:
+            batch = batch.unionByName(since_fold(before=bid))
+        write_batch(best(batch), out, bid)
+
+    def since_fold(before: int | None = None) -> DataFrame:
+        ids = [n for n in batch_ids(spark, out) if before is None or n < before]
+        folds = [n for n in ids if n % FOLD_AFTER == FOLD_AFTER - 1]
+        return read_versions(spark, out, rows.schema, [n for n in ids if not folds or n >= folds[-1]]).drop("batch")
+
+    _run(rows.writeStream.foreachBatch(step), os.path.join(state_root, "checkpoint"))
+    return best(since_fold())
+
+
 # ---------------------------------------------------------------- decisions
 
 def latest_decisions(source: DataFrame, state_root: str) -> DataFrame:
     """Current saved item per ``(run_id, id)`` from a stream of decision payloads.
 
-    The streaming aggregate keeps the greatest ``(decided_at, status, replacement_text)`` per key
-    (latest payload, ties to the greatest text, null lowest); updated keys are appended per
-    micro-batch and folded with the same maximum, so arrival order does not matter.
+    The greatest ``(decided_at, status, replacement_text)`` counts per key (latest payload, ties to
+    the greatest text, null lowest), so arrival order does not matter.
     """
-    items = source.select("run_id", "decided_at", F.explode("decisions").alias("item"))
-    best = items.groupBy("run_id", F.col("item.id").alias("id")).agg(
-        F.max(F.struct("decided_at", F.col("item.status").alias("status"),
-                       F.col("item.replacement_text").alias("replacement_text"))).alias("s"))
-    out = os.path.join(state_root, "current")
-    _run(best.writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: write_batch(df, out, bid)), os.path.join(state_root, "checkpoint"))
-    spark = source.sparkSession
-    v = read_versions(spark, out, best.schema)
-    g = v.groupBy("run_id", "id").agg(F.max("s").alias("s"))
-    return g.select("run_id", "id", "s.status", "s.replacement_text", "s.decided_at")
+    items = source.select("run_id", F.explode("decisions").alias("item"), "decided_at")
+    rows = items.select("run_id", F.col("item.id").alias("id"), F.struct(
+        "decided_at", F.col("item.status").alias("status"), F.col("item.replacement_text").alias("replacement_text")).alias("s"))
+    return _greatest(rows, ["run_id", "id"], state_root).select(
+        "run_id", "id", "s.status", "s.replacement_text", "s.decided_at")
 
 
 # ---------------------------------------------------------------- survey answers
@@ -57,15 +79,8 @@ ANSWER_KEY = ["respondent_id", "year", "quarter", "variable"]
 
 def latest_answers_stream(source: DataFrame, state_root: str) -> DataFrame:
     """Latest answer per respondent, quarter and variable from a stream of submissions."""
-    best = source.groupBy(*ANSWER_KEY).agg(
-        F.max(F.struct("submitted_at", "response_id", "area")).alias("s"))
-    out = os.path.join(state_root, "current")
-    _run(best.writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: write_batch(df, out, bid)), os.path.join(state_root, "checkpoint"))
-    v = read_versions(source.sparkSession, out, best.schema)
-    g = v.groupBy(*ANSWER_KEY).agg(F.max("s").alias("s"))
-    return g.select(F.col("s.response_id").alias("response_id"), F.col("s.area").alias("area"), *ANSWER_KEY,
-                    F.col("s.submitted_at").alias("submitted_at"))
+    rows = source.select(*ANSWER_KEY, F.struct("submitted_at", "response_id", "area").alias("s"))
+    return _greatest(rows, ANSWER_KEY, state_root).select("s.response_id", "s.area", *ANSWER_KEY, "s.submitted_at")
 
 
 def revision_distribution_stream(source: DataFrame, state_root: str, revised_only: bool = True) -> DataFrame:
@@ -87,18 +102,18 @@ def revision_distribution_stream(source: DataFrame, state_root: str, revised_onl
         write_batch(b, answers_root, bid, partition_by=["variable", "year"])
         here = os.path.join(answers_root, f"batch={bid:012d}")
         b = spark.read.option("basePath", here).parquet(here)
-        hit = b.select("variable", F.explode(F.array(
+        hit = b.select("area", "variable", F.explode(F.array(
             F.col("qi"), F.col("qi") + 1, F.when(F.col("quarter") == 1, F.col("qi") + 4))).alias("qi")
         ).filter(F.col("qi").isNotNull()).distinct()
         # a quarter's revisions read its own answers, the previous quarter and, for the 10-year
         # item, the first quarter a year earlier
-        need = hit.select("variable", F.explode(F.array(F.col("qi"), F.col("qi") - 1, F.col("qi") - 4)).alias("qi")).distinct()
+        need = hit.select("area", "variable", F.explode(F.array(F.col("qi"), F.col("qi") - 1, F.col("qi") - 4)).alias("qi")).distinct()
         need = need.withColumn("year", F.floor(F.col("qi") / 4).cast("int"))
         all_answers = read_versions(spark, answers_root, stored_schema).drop("batch")
         # the store is laid out by variable and year, so the semi-join prunes to the years needed
-        rel = all_answers.join(need, ["variable", "year", "qi"], "left_semi").drop("qi")
+        rel = all_answers.join(need, ["area", "variable", "year", "qi"], "left_semi").drop("qi")
         revs = panel_revisions(latest_answers(rel))
-        revs = revs.withColumn("qi", quarter_index("year", "quarter")).join(hit, ["variable", "qi"], "left_semi")
+        revs = revs.withColumn("qi", quarter_index("year", "quarter")).join(hit, ["area", "variable", "qi"], "left_semi")
         parts = [revision_distribution(revs, v, revised_only).withColumn("variable", F.lit(v)) for v in ("cpi", "rgdp")]
         dist = parts[0].unionByName(parts[1])
         write_batch(dist, dist_root, bid)
@@ -159,7 +174,7 @@ def ingest_feed_files(source: DataFrame, state_root: str) -> DataFrame:
     source that arrives late takes over its series. A file processed twice adds identical
     observations, which the per-date rule folds away.
     """
-    from revisio.plans.daily import RATE_SERIES, _latest_value, chosen_sources, rate_observations
+    from revisio.plans.daily import RATE_SERIES, first_available, rate_candidates, rate_observations, rate_table
 
     spark = source.sparkSession
     obs_root = os.path.join(state_root, "observations")
@@ -173,10 +188,7 @@ def ingest_feed_files(source: DataFrame, state_root: str) -> DataFrame:
         touched = spark.read.option("basePath", here).parquet(here).select("area").distinct()
         # the store is laid out by area, so the semi-join prunes to the areas this batch touched
         allobs = read_versions(spark, obs_root, obs.schema).drop("batch").join(touched, "area", "left_semi")
-        picked = allobs.join(chosen_sources(allobs), ["area", "series", "priority"], "left_semi")
-        wide = picked.groupBy("area", "date").agg(*[_latest_value(s).alias(s) for s in RATE_SERIES])
-        present = sum(F.col(s).isNotNull().cast("int") for s in RATE_SERIES)
-        write_batch(wide.filter(present > 0), table_root, bid)
+        write_batch(rate_table(first_available(rate_candidates(allobs))), table_root, bid)
         # an area may have no rows left, so the batches that rebuilt an area are stored too
         write_batch(touched, areas_root, bid)
 

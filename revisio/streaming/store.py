@@ -46,10 +46,10 @@ def batch_ids(spark: SparkSession, root: str, finished: bool = True) -> list[int
                   if not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
 
-def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All finished batches of a versioned table, with the ``batch`` number as a column."""
+def read_versions(spark: SparkSession, root: str, schema: T.StructType, ids: Sequence[int] | None = None) -> DataFrame:
+    """All finished batches of a versioned table, or those with ``ids``, with the ``batch`` number as a column."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    paths = [batch_path(root, n) for n in batch_ids(spark, root)]
+    paths = [batch_path(root, n) for n in (batch_ids(spark, root) if ids is None else ids)]
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", root).parquet(*paths)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,3 +57,12 @@ def test_diff_jobs_on_table(spark, scratch_dir):
     assert counts == {"s1": (2, 1, 1, True), "s2": (0, 0, 0, False)}
     ops = [(r.pos, r.op, r.token) for r in review.edit_token_diff(spark, base).orderBy("pos").collect()]
     assert ops == [(1, "equal", "a"), (2, "equal", " "), (3, "remove", "b"), (4, "add", "c")]
+
+
+def test_long_texts_fit_a_worker():
+    a, b = [str(i % 97) for i in range(6000)], [str(i % 89) for i in range(6000)]
+    tracemalloc.start()
+    ops = diff_tokens(a, b)
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+    assert [t for o, t in ops if o != "add"] == a and [t for o, t in ops if o != "remove"] == b
