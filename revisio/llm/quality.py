@@ -49,16 +49,18 @@ def _context_sums(batches):
     """Context vectors from the texts of one task."""
     places, signs = index_vectors()
     known, total = Remembered(word_class), np.zeros(CLASSES * DIMENSIONS)
+    gap = [-1] * REACH  # keeps words of different texts apart
     for batch in batches:
-        for text in batch["text"]:
-            words = text.split()
-            classes = np.fromiter(map(known.__getitem__, words), dtype="i8", count=len(words))
-            for step in range(1, min(REACH, len(words) - 1) + 1):
-                pairs, count = np.unique(classes[:-step] * CLASSES + classes[step:], return_counts=True)
-                left, right = divmod(pairs, CLASSES)
-                for k in range(ENTRIES):
-                    np.add.at(total, left * DIMENSIONS + places[right, k], signs[right, k] * count)
-                    np.add.at(total, right * DIMENSIONS + places[left, k], signs[left, k] * count)
+        classes = np.concatenate([np.array([*map(known.__getitem__, text.split()), *gap]) for text in batch["text"]]
+                                 or [np.array(gap)])
+        for step in range(1, REACH + 1):
+            left, right = classes[:-step], classes[step:]
+            inside = (left >= 0) & (right >= 0)
+            pairs, count = np.unique(left[inside] * CLASSES + right[inside], return_counts=True)
+            left, right = divmod(pairs, CLASSES)
+            for k in range(ENTRIES):
+                np.add.at(total, left * DIMENSIONS + places[right, k], signs[right, k] * count)
+                np.add.at(total, right * DIMENSIONS + places[left, k], signs[left, k] * count)
     vectors = total.reshape(CLASSES, DIMENSIONS)
     some = np.flatnonzero(vectors.any(axis=1))
     yield pd.DataFrame({"place": (some[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel(),
