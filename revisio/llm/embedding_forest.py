@@ -1,10 +1,10 @@
 """Near-duplicate vectors of equal label, found in a forest of random-projection trees.
 
 Each tree splits the vectors of a label at the median of a random projection, again and again, until
-a leaf holds at most ``LEAF``. Vectors near a median go to both sides, so close pairs seldom part, and
-all pairs within a leaf are compared by their cosine in double precision. Equal vectors are one node.
-A leaf counts a pair only if no other leaf of a smaller number has both, so links are counted once
-without listing them; it emits one row for each vector.
+a leaf holds at most ``LEAF``. Vectors near a median go to both sides, so close pairs seldom part.
+Equal vectors are one node. The links within leaves only form components: a large group of near copies
+is split over many leaves, and most of its pairs share none. All pairs of a component are then compared
+by their cosine in double precision, in pairs of blocks, so no task takes a whole large component.
 """
 
 from __future__ import annotations
@@ -23,33 +23,66 @@ from revisio.sources.tables import load
 
 #: Trees, vectors in a leaf, and the share of a node's vectors on each side of its median that spill.
 TREES, LEAF, SPILL = 8, 2048, 0.1
+#: Vectors in a block of a component, the blocks up to which this holds, numbers in a block of any
+#: component, and vectors to each side of one comparison. Each vector is sent once for each block.
+BLOCK, SPREAD, BLOCK_NUMBERS, TILE = 512, 12, 4_000_000, 2048
 
 
-def _compare(group: pd.DataFrame, cosine: float) -> list[tuple]:
-    """``(node, linked vectors that no smaller leaf counts, a node of its component)``."""
-    x = np.stack(group["vector"].to_numpy()).astype("f8")
+def _directions(vectors: pd.Series) -> np.ndarray:
+    x = np.stack(vectors.to_numpy()).astype("f8")
     x /= np.abs(x).max(axis=1, keepdims=True)  # so that no square is lost
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _joined(group: pd.DataFrame, cosine: float) -> list[tuple]:
+    """Each linked node of a leaf with one node of its component there."""
+    x = _directions(group["vector"])
     linked = x @ x.T >= cosine
     np.fill_diagonal(linked, False)
-    if not linked.any():
-        return []
-    nodes, copies, leaf = group["node"].to_numpy(), group["copies"].to_numpy(), group["leaf"].iloc[0]
-    earlier = [np.array([n for n in ns if n < leaf], dtype="i8") for ns in group["leaves"]]
-    counted = linked.copy()
-    numbers, column = np.unique(np.concatenate(earlier), return_inverse=True)
-    has = np.zeros((len(nodes), len(numbers)), dtype="f4")
-    has[np.repeat(np.arange(len(nodes)), [len(e) for e in earlier]), column] = 1
-    counted &= has @ has.T == 0
-    links, root, rest = counted @ copies, np.arange(len(nodes)), linked.any(axis=1)
-    for i in range(len(nodes)):
+    nodes, root, rest = group["node"].to_numpy(), np.arange(len(x)), linked.any(axis=1)
+    some = np.flatnonzero(rest)
+    for i in some:
         queue = [i] if rest[i] else []
         rest[i] = False
         while queue:
             new = np.flatnonzero(linked[queue.pop()] & rest)
             root[new], rest[new] = i, False
             queue.extend(new)
-    return [(int(n), int(c), int(nodes[r])) for n, c, r in zip(nodes, links, root)]
+    return [(int(nodes[i]), int(nodes[root[i]])) for i in some]
+
+
+def _counted(group: pd.DataFrame, cosine: float) -> list[tuple]:
+    """Links of each node to the other block of its group, or within the block if there is but one."""
+    x, copies, nodes = _directions(group["vector"]), group["copies"].to_numpy(), group["node"].to_numpy()
+    links, first = np.zeros(len(x), dtype="i8"), (group["block"] == group["low"]).to_numpy()
+    one = bool((group["low"] == group["high"]).iloc[0])
+    left = np.flatnonzero(first)
+    right = left if one else np.flatnonzero(~first)
+    for i in range(0, len(left), TILE):
+        a = left[i:i + TILE]
+        for j in range(0, len(right), TILE):
+            b = right[j:j + TILE]
+            linked = x[a] @ x[b].T >= cosine
+            if one:
+                linked &= a[:, None] != b
+            links[a] += linked @ copies[b]
+            if not one:
+                links[b] += copies[a] @ linked
+    return [(int(n), int(c)) for n, c in zip(nodes, links) if c]
+
+
+def _count_links(members: DataFrame, cosine: float) -> DataFrame:
+    """``(node, links)`` by comparing all pairs of each component of ``members`` (``node``,
+    ``component``, ``vector``, ``copies``), dealt out as pairs of blocks."""
+    blocks = members.groupBy("component").agg(F.expr(
+        f"greatest(least({SPREAD}, ceil(count(*) / {BLOCK})), ceil(sum(size(vector)) / {BLOCK_NUMBERS}))").alias("blocks"))
+    met = (members.join(blocks, "component")
+           .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+           .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+           .select("node", "component", "vector", "copies", "block",
+                   F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    counted = map_groups(met, ["component", "low", "high"], partial(_counted, cosine=cosine), "node long, links long")
+    return counted.groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def _leaves(nodes: DataFrame, size: int) -> DataFrame:
@@ -99,14 +132,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, leaf: int =
     nodes = cut_lineage(rows.where("node is not null").groupBy("node").agg(
         F.first(F.xxhash64("label", F.size(e))).alias("kind"), F.first(e).alias("vector"),
         F.count("*").alias("copies")))
-    leaves = cut_lineage(_leaves(nodes, leaf).distinct())
-    own = nodes.join(leaves.groupBy("node").agg(F.collect_list("leaf").alias("leaves")), "node")
-    met = map_groups(own.select("node", "vector", "copies", "leaves", F.explode("leaves").alias("leaf")),
-                     ["leaf"], partial(_compare, cosine=cosine), "a long, links long, b long")
-    met = cut_lineage(met)
-    found = (nodes.select("node", "copies")
-             .join(met.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
-             .join(connected_components(met.select("a", "b")), "node", "left")
+    met = map_groups(nodes.select("node", "vector").join(_leaves(nodes, leaf).distinct(), "node"),
+                     ["leaf"], partial(_joined, cosine=cosine), "a long, b long")
+    components = connected_components(met)
+    links = _count_links(nodes.select("node", "vector", "copies").join(components, "node"), cosine)
+    found = (nodes.select("node", "copies").join(links, "node", "left").join(components, "node", "left")
              .select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component")))
     grouped = cut_lineage(rows.select("vec_id", "node").join(found, "node", "left"))

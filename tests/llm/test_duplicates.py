@@ -95,3 +95,14 @@ def test_vectors_reach_nine_tenths_of_all_links(spark):
     exact = {r.vec_id: r.component_id for r in near_duplicate_vectors(table).collect()}
     assert [exact[i] for i in good] == want
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_groups_of_near_copies_beyond_a_leaf_keep_all_links(spark):
+    rng = np.random.default_rng(8)
+    x = (rng.normal(size=32) + rng.normal(scale=0.1, size=(3000, 32))).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    x = x.astype("f8") / np.linalg.norm(x.astype("f8"), axis=1, keepdims=True)
+    want = (x @ x.T >= 0.93).sum(axis=1) - 1
+    got = {r.vec_id: r for r in near_duplicate_vectors(table, leaf=128).collect()}
+    assert want.min() > 2900 and [got[i].n_links for i in range(len(x))] == want.tolist()
+    assert {r.component_id for r in got.values()} == {0}
