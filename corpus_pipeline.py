@@ -29,9 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates. Rows without an id stay, and so do rows that
-    repeat the id and text of one that is kept."""
-    surplus = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+    """One document of each group of near-duplicates, linked from a similarity of 0.8. Rows without an
+    id stay, and so do rows that repeat the id and text of one that is kept."""
+    surplus = near_duplicates(docs, percent=80).where("doc_id is not null").groupBy("doc_id").agg(
         F.max("kept").alias("kept")).where("not kept")
     return keep_keys(docs, surplus, "doc_id", "left_anti")
 

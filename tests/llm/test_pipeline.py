@@ -26,3 +26,11 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     assert kept == {1: texts[1], 4: None, 5: "", 6: "my [SECRET]", 7: texts[7], None: "no id"}
     encoded = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert encoded.keys() == kept.keys() and encoded[4].n_tokens == 0 and len(encoded[7].ids) == encoded[7].n_tokens
+
+
+def test_documents_of_a_similarity_of_four_fifths_are_reduced(spark, scratch_dir):
+    words = [f"word{i}" for i in range(100)]
+    near = words[:30] + ["x"] + words[31:60] + ["y"] + words[61:]  # 86 of 106 shingles in common
+    far = words[:20] + ["p"] + words[21:50] + ["q"] + words[51:80] + ["r"] + words[81:]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, near, far))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()} == {0, 2}
