@@ -1,7 +1,7 @@
 """Verdicts on web pages from path rules, and elsewhere from trust that flows along host links.
 
-Hosts whose pages are all allowed by rules are trusted seeds, hosts whose pages are all blocked are
-distrusted ones. Trust follows links as a personalised PageRank; distrust runs against them, from a
+A host is a trusted seed by the share of its pages that rules allow, and a distrusted one by the share
+that they block. Trust follows links as a personalised PageRank; distrust runs against them, from a
 blocked host to those that link to it. A host where distrust outweighs trust is blocked.
 """
 
@@ -44,8 +44,8 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(host, rank)`` of a walk along ``links`` (``a``, ``b``, ``share`` of a's links) that starts
-    and restarts at ``seeds`` (``host``). Each seed restarts with 1 - DAMPING."""
-    start = cut_lineage(seeds.select("host", F.lit(1 - DAMPING).alias("rank")))
+    and restarts at ``seeds`` (``host``, ``weight``). A seed restarts with 1 - DAMPING times its weight."""
+    start = cut_lineage(seeds.select("host", ((1 - DAMPING) * F.col("weight")).alias("rank")))
     ranks = start
     for _ in range(0 if links.isEmpty() or start.isEmpty() else STEPS):
         passed = ranks.join(links, ranks["host"] == links["a"]).select(
@@ -68,7 +68,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
     judged = judged.withColumn("by_rule", by_rule)
 
     known = cut_lineage(judged.groupBy("host").agg(
-        F.min(F.coalesce("by_rule", F.lit(""))).alias("least"), F.max(F.coalesce("by_rule", F.lit(""))).alias("most")))
+        *[(F.count_if(F.col("by_rule") == verdict) / F.count("*")).alias(verdict) for verdict in ("allow", "block")]))
     links = cut_lineage(
         judged.select(F.col("host").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("b"))
         .select("a", lower_ascii(F.col("b")).alias("b")).where("a <> b and a <> ''").groupBy("a", "b").count())
@@ -79,7 +79,7 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
                            .select("a", "b", (F.col("count") / F.col("total")).alias("share")))
 
     def seeds(verdict: str) -> DataFrame:
-        return known.where((F.col("least") == verdict) & (F.col("most") == verdict)).select("host")
+        return known.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("weight"))
 
     trust = spread(shares("a", "b"), seeds("allow")).withColumnRenamed("rank", "trust")
     distrust = spread(shares("b", "a"), seeds("block")).withColumnRenamed("rank", "distrust")
