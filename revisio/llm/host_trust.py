@@ -2,7 +2,8 @@
 
 A host is a trusted seed by the share of its pages that rules allow, and a distrusted one by the share
 that they block. Trust follows links as a personalised PageRank; distrust runs against them, from a
-blocked host to those that link to it. A host where distrust outweighs trust is blocked.
+blocked host to those that link to it, by the share of their own links that go there: it does not
+matter how many others link to it. A host where distrust outweighs trust is blocked.
 """
 
 from __future__ import annotations
@@ -43,8 +44,8 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(host, rank)`` of a walk along ``links`` (``a``, ``b``, ``share`` of a's links) that starts
-    and restarts at ``seeds`` (``host``, ``weight``). A seed restarts with 1 - DAMPING times its weight."""
+    """``(host, rank)`` passed along ``links`` (``a``, ``b``, ``share`` of a's rank) that starts and
+    restarts at ``seeds`` (``host``, ``weight``). A seed restarts with 1 - DAMPING times its weight."""
     start = cut_lineage(seeds.select("host", ((1 - DAMPING) * F.col("weight")).alias("rank")))
     ranks = start
     for _ in range(0 if links.isEmpty() or start.isEmpty() else STEPS):
@@ -73,16 +74,15 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFr
         judged.select(F.col("host").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("b"))
         .select("a", lower_ascii(F.col("b")).alias("b")).where("a <> b and a <> ''").groupBy("a", "b").count())
 
-    def shares(source: str, target: str) -> DataFrame:
-        total = links.groupBy(F.col(source).alias("a")).agg(F.sum("count").alias("total"))
-        return cut_lineage(links.select(F.col(source).alias("a"), F.col(target).alias("b"), "count").join(total, "a")
-                           .select("a", "b", (F.col("count") / F.col("total")).alias("share")))
+    total = links.groupBy("a").agg(F.sum("count").alias("total"))
+    links = cut_lineage(links.join(total, "a").select("a", "b", (F.col("count") / F.col("total")).alias("share")))
+    against = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "share")
 
     def seeds(verdict: str) -> DataFrame:
         return known.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("weight"))
 
-    trust = spread(shares("a", "b"), seeds("allow")).withColumnRenamed("rank", "trust")
-    distrust = spread(shares("b", "a"), seeds("block")).withColumnRenamed("rank", "distrust")
+    trust = spread(links, seeds("allow")).withColumnRenamed("rank", "trust")
+    distrust = spread(against, seeds("block")).withColumnRenamed("rank", "distrust")
     blocked = (distrust.where(F.col("distrust") >= LEAST_DISTRUST).join(trust, "host", "left")
                .where(F.col("distrust") > F.coalesce("trust", F.lit(0.0))).select("host", F.lit("block").alias("by_host")))
     return judged.drop("html").join(cut_lineage(blocked), "host", "left").select(
