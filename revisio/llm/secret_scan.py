@@ -26,11 +26,14 @@ ASSIGNED = r"""[DTNYdtny]["']?\x20*[:=]"""
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits that a window must reach, by character class; the first class that fits the token counts.
-CLASSES = (("^[0-9]+$", 3.2), ("^[0-9a-fA-F-]+$", 3.3), ("", 3.8))
+#: Of random tokens of ``WINDOW`` characters, 2% or less have fewer bits in the first three classes.
+CLASSES = (("^[0-9]+$", 2.56), ("^[0-9a-fA-F-]+$", 2.94), ("^(?:[0-9a-z]+|[0-9A-Z]+)$", 3.44), ("", 3.8))
 #: Tokens that are public or placeholders: words without digits, UUIDs, dates and numbers with
-#: separators, marked examples, addresses of lower-case words.
+#: separators, marked examples.
 ALLOWED = (r"^[^0-9]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^[0-9/_=+-]+$", r"(?i)example|sample|placeholder|changeme|dummy", r"^(?:[a-z]+[-_/])+[a-z0-9]+$")
+           r"^(?![0-9/_=+-]*[0-9]{20})[0-9/_=+-]+$", r"(?i)example|sample|placeholder|changeme|dummy")
+#: An address of lower-case words, or a key after its prefix: only the last part is measured.
+ADDRESS = r"^(?:[a-z]+[-_/])+([a-z0-9]+)$"
 
 SPANS = "array<struct<start: int, end: int, text: string>>"
 
@@ -82,13 +85,17 @@ def peak_entropy(token: Column) -> Column:
 
 
 def _random_looking(token: Column) -> Column:
-    needed = F.lit(CLASSES[-1][1])
-    for pattern, bits in reversed(CLASSES[:-1]):
-        needed = F.when(token.rlike(pattern), bits).otherwise(needed)
+    def reaches(part: Column) -> Column:
+        needed = F.lit(CLASSES[-1][1])
+        for pattern, bits in reversed(CLASSES[:-1]):
+            needed = F.when(part.rlike(pattern), bits).otherwise(needed)
+        return peak_entropy(part) >= needed
+
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | token.rlike(pattern)
-    return F.when(allowed, False).otherwise(peak_entropy(token) >= needed)
+    measured = F.when(token.rlike(ADDRESS), F.regexp_extract(token, ADDRESS, 1)).otherwise(token)
+    return F.when(allowed, False).otherwise(F.exists(F.array(measured), reaches))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
