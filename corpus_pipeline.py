@@ -18,7 +18,7 @@ from revisio.llm.decontamination import benchmark_matches
 from revisio.llm.minhash import near_duplicates
 from revisio.llm.secret_scan import redact
 from revisio.llm.toxicity import toxicity_scorer
-from revisio.session import state_dir
+from revisio.session import cut_lineage, state_dir
 from revisio.sources.tables import load
 
 
@@ -29,11 +29,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, linked from a similarity of 0.8. Rows without an
-    id stay, and so do rows that repeat the id and text of one that is kept."""
-    surplus = near_duplicates(docs, percent=80).where("doc_id is not null").groupBy("doc_id").agg(
-        F.max("kept").alias("kept")).where("not kept")
-    return keep_keys(docs, surplus, "doc_id", "left_anti")
+    """One document of each group of near-duplicates, linked from a similarity of 0.8, and one of the
+    rows that repeat an id and text. Rows without an id are told apart by their text, and one stays
+    only if its group has no row with an id."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text", F.col("text").isNull()).alias("text"))
+    keyed = docs.withColumn("_key", key)
+    found = cut_lineage(near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), percent=80)
+                        .groupBy(F.col("doc_id").alias("_key")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+                        .where("not kept or n > 1"))
+    single = keep_keys(keyed, found, "_key", "left_anti")
+    repeated = keep_keys(keyed, found.where("kept"), "_key").dropDuplicates(["_key"])
+    return single.unionByName(repeated).drop("_key")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -34,3 +34,11 @@ def test_documents_of_a_similarity_of_four_fifths_are_reduced(spark, scratch_dir
     far = words[:20] + ["p"] + words[21:50] + ["q"] + words[51:80] + ["r"] + words[81:]
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, near, far))], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()} == {0, 2}
+
+
+def test_repeated_rows_are_reduced_to_one(spark, scratch_dir):
+    rows = [(1, "one text"), (1, "one text"), (2, None), (2, None), (3, ""), (4, ""), (None, "one text"),
+            (None, "no id"), (None, "no id"), (None, "another")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "one text"), (2, None), (3, ""), (4, ""), (None, "no id"), (None, "another")], key=str)
