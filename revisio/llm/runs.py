@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisio.session import cut_lineage
@@ -50,3 +50,16 @@ def joined_digests(rows: DataFrame, keys: list[str], item: str, separator: str,
             yield pd.DataFrame([(*key, digest.hexdigest())], columns=[*keys, name])
 
     return rows.select(*keys, item).mapInPandas(run, ", ".join([*(f"{k} long" for k in keys), f"{name} string"]))
+
+
+def running(blocks: DataFrame, key: str, order: list[str], value: Column, total, joined, name: str) -> DataFrame:
+    """Rows of ``sorted_blocks`` with the running ``total`` (``F.sum`` or the like) of ``value`` within each
+    ``key``, by ``order``. Each block is totalled by itself; ``joined`` adds what earlier blocks of the key
+    bring, of which there are few. So no task takes a whole long group."""
+    blocks = blocks.withColumn(name, value)
+    parts = blocks.groupBy(key, "part").agg(total(name).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(key, "part", F.coalesce(total("_total").over(earlier), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy(key, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (blocks.join(carried, [key, "part"]).withColumn(name, joined(total(name).over(within), F.col("_carried")))
+            .drop("_carried"))
