@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import uuid
-from array import array
+from collections import Counter
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -12,13 +13,16 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.llm.bpe import Merger, Remembered, read_vocabulary
-from revisio.llm.common import prepare_workers, text_or_empty
+from revisio.llm.batch_merge import BatchMerger
+from revisio.llm.bpe import LONGEST, Merger, read_vocabulary
+from revisio.llm.common import held, prepare_workers, text_or_empty
 from revisio.llm.lexicon import Lexicon, compile_lexicon
 from revisio.session import state_dir
 from revisio.sources.tables import load
 
-_CODECS: dict[str, "Codec"] = {}
+#: Chunks between ASCII white space whose ids a worker keeps before it forgets the older half, and the
+#: bytes of text whose unknown chunks are worked out together.
+KNOWN, TOGETHER = 150_000, 1 << 20
 
 
 class Codec:
@@ -26,39 +30,62 @@ class Codec:
 
     def __init__(self, source: bytes, lexicon_file: str | None = None):
         self.merger = Merger(source)
+        self.merge = BatchMerger(self.merger)
         self.lexicon = Lexicon(SparkFiles.get(lexicon_file)) if lexicon_file else None
-        self.chunks = Remembered(self._encode_chunk, 400_000)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        return self.lexicon and self.lexicon.get(chunk) or self.merge_chunk(chunk)
-
-    def merge_chunk(self, chunk: bytes) -> bytes:
-        """The ids of a chunk as packed 32-bit numbers, by merging its words unless they are known."""
-        return b"".join([array("i", [p] if isinstance(p, int) else self.merger.symbols(p)).tobytes()
-                         if p is chunk or isinstance(p, int) or p == chunk else self.chunks[p]
-                         for p in self.merger.pieces(chunk)])
-
-    def encode(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.chunks.__getitem__, text.split())), dtype="i4")
-
-    def decode(self, ids) -> str:
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.names = [self.merger.tokens.get(i, "") for i in range(max(self.merger.tokens) + 1)]
+
+    def encode_chunks(self, chunks) -> dict[bytes, bytes]:
+        """The ids of each chunk as packed 32-bit numbers: from the lexicon, or by merging its words."""
+        found = self.lexicon.find([c for c in chunks if len(c) <= LONGEST]) if self.lexicon else {}
+        return found | self.merge.chunks([c for c in chunks if c not in found])
+
+    def encode(self, texts) -> Iterator[np.ndarray]:
+        """The ids of each text, in order."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text.split())
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[list[bytes]]) -> Iterator[np.ndarray]:
+        unknown = set().union(*texts).difference(self.known)
+        if len(self.known) + len(unknown) > KNOWN // 2:
+            self.older, self.known = self.known, {}
+            unknown = set().union(*texts)
+        again = {c: self.older[c] for c in unknown & self.older.keys()}
+        self.known |= again | self.encode_chunks(unknown.difference(again))
+        for words in texts:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<i4")
+
+    def decode(self, ids: np.ndarray) -> str:
         """Token strings with a space between: this kind of vocabulary has no other decoder."""
-        return " ".join(map(self.merger.tokens.__getitem__, ids))
-
-
-def _codec(key: str, source, lexicon_file: str | None) -> Codec:
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = Codec(source.value, lexicon_file)
-    return _CODECS[key]
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
 def frequent_words(docs: DataFrame, size: int) -> list[bytes]:
-    """The ``size`` most frequent chunks between ASCII white space, counted over all texts."""
-    chunks = docs.select(F.explode(F.split(text_or_empty(), r"[ \t\n\x0B\f\r]+")).alias("word"))
-    top = (chunks.where("octet_length(word) between 1 and 64").groupBy("word").count()
-           .orderBy(F.desc("count"), "word").limit(size))
-    return [r.word.encode("utf-8") for r in top.collect()]
+    """Every chunk between ASCII white space that makes up a ``size``-th or more of all chunks, and at
+    most ``2 * size`` in all. Tasks count blocks of texts and pass on only what may be frequent: a word
+    loses less than half the share that it needs."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = Counter()
+            for text in batch["text"]:
+                words.update(text.split())
+            total = words.total()
+            kept = [(w, n) for w, n in words.items() if 2 * size * n >= total and 0 < len(w) <= LONGEST]
+            yield pd.DataFrame([*kept, (None, total)], columns=["word", "n"])
+
+    counts = (docs.select(text_or_empty().cast("binary").alias("text")).mapInPandas(count, "word binary, n long")
+              .groupBy("word").agg(F.sum("n").alias("n")).persist())
+    total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
+    words = [bytes(r.word) for r in counts.where(F.col("word").isNotNull() & (2 * size * F.col("n") >= total)).collect()]
+    counts.unpersist()
+    return sorted(words)
 
 
 def publish_file(spark: SparkSession, content: bytes) -> str:
@@ -73,49 +100,43 @@ def publish_file(spark: SparkSession, content: bytes) -> str:
     return name
 
 
-def codec(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None,
-          lexicon_size: int = 20_000):
-    """``(encode, decode)``: functions from a string column to its ids and from ids to text.
+def coder(spark: SparkSession, docs: DataFrame, result: Callable[[np.ndarray, str], tuple], kind: str,
+          tokenizer_path: str | None = None, lexicon_size: int = 20_000) -> Callable[[Column], Column]:
+    """A function from a string column to ``result`` of each text's ids and of the text they decode to,
+    a struct of type ``kind``. Both are made in one pass, so neither has to leave the worker.
 
-    The ``lexicon_size`` most frequent words of ``docs`` are compiled with their ids into a file
-    that workers map into memory; the merge rules encode all other words, with equal results. A
-    null text has no ids, and no ids decode to an empty text."""
+    The frequent words of ``docs`` are compiled with their ids into a file that workers map into memory;
+    the merge rules encode all other words, with equal results. A null text has no ids, and no ids decode
+    to an empty text."""
     prepare_workers(spark)
     vocabulary = read_vocabulary(tokenizer_path)
-    local = Codec(vocabulary)
-    entries = {w: np.frombuffer(local.merge_chunk(w), dtype="i4").tolist()
-               for w in frequent_words(docs, lexicon_size)}
-    file = publish_file(spark, compile_lexicon(entries)) if entries else None
-    source, key = spark.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        worker = _codec(key, source, file)
-        return pd.Series([worker.encode(t) for t in texts], dtype=object)
-
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        worker = _codec(key, source, file)
-        return pd.Series([worker.decode(i.tolist()) for i in ids], dtype=object)
+    entries = Codec(vocabulary).encode_chunks(frequent_words(docs, lexicon_size))
+    file = publish_file(spark, compile_lexicon({w: np.frombuffer(i, "<i4").tolist() for w, i in entries.items()})) if entries else None
+    source, job, names = spark.sparkContext.broadcast(vocabulary), uuid.uuid4().hex, [f.split()[0] for f in kind.split(", ")]
 
-    def encoded(text: Column) -> Column:
-        return encode(F.coalesce(text, F.lit("")).cast("binary"))
+    @F.pandas_udf(kind)
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        worker = held(job, "codec", lambda: Codec(source.value, file))
+        return pd.DataFrame([result(ids, worker.decode(ids)) for ids in worker.encode(texts)], columns=names)
 
-    return encoded, decode
+    return lambda text: coded(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``docs`` with ``ids`` and ``decoded``; columns of these names are replaced."""
-    encode, decode = codec(spark, docs, tokenizer_path)
-    return docs.withColumn("ids", encode(F.col("text"))).withColumn("decoded", decode(F.col("ids")))
+    code = coder(spark, docs, lambda ids, text: (ids, text), "ids array<int>, decoded string", tokenizer_path)
+    others = [c for c in docs.columns if c not in ("ids", "decoded")]
+    return docs.select(*others, code(F.col("text")).alias("ids")).select(*others, "ids.*")
+
+
+def _digests(ids: np.ndarray, text: str) -> tuple[int, str, str]:
+    return len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
 
 def document_encoding_digests(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number of tokens of each document, and digests of its ids and of the text they decode to.
 
     One row per input row; a null or empty text has no tokens and the digests of an empty text."""
-    coded = encode_and_decode(spark, load(spark, base_dir, "documents").select("doc_id", "text"), tokenizer_path)
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = load(spark, base_dir, "documents").select("doc_id", "text")
+    code = coder(spark, docs, _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", tokenizer_path)
+    return docs.select("doc_id", code(F.col("text")).alias("c")).select("doc_id", "c.*")

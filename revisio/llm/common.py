@@ -23,6 +23,20 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, str(8 << 20))
 
 
+_HELD: dict[str, dict] = {}
+
+
+def held(job: str, name, build: Callable):
+    """What ``build`` makes, kept by this Python worker under ``name`` while it works for ``job``. The first
+    call for another job frees what earlier ones kept, so stages that share workers don't pile up."""
+    if job not in _HELD:
+        _HELD.clear()
+        _HELD[job] = {}
+    if name not in _HELD[job]:
+        _HELD[job][name] = build()
+    return _HELD[job][name]
+
+
 def text_or_empty(col: str = "text") -> Column:
     """A null text counts as an empty one."""
     return F.coalesce(F.col(col), F.lit(""))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.llm.common import prepare_workers
+from revisio.llm.common import held, prepare_workers
 from revisio.llm.tiling import tile
 from revisio.session import cut_lineage
 from revisio.sources.tables import load
@@ -27,8 +27,6 @@ SEED = 4
 PART_BYTES = 8_000_000
 WORD = re.compile(r"\w+")
 
-_INDEXES: dict[str, "BenchmarkIndex"] = {}
-
 
 class BenchmarkIndex:
     """Items as word numbers, and the items that hold each run of ``SEED`` words."""
@@ -80,19 +78,18 @@ def benchmark_matches(benchmark: DataFrame, coverage: float = 0.5):
     items = cut_lineage(benchmark.where("text is not null").select("item_id", "text").distinct())
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
+    job = uuid.uuid4().hex
     kind = "array<struct<item_id: long, coverage: double, n_tiles: int>>"
 
     def part(n: int):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == n).collect()
-        sent, key = spark.sparkContext.broadcast([tuple(r) for r in rows]), uuid.uuid4().hex
+        sent = spark.sparkContext.broadcast([tuple(r) for r in rows])
 
         @F.pandas_udf(kind)
         def matches(texts: pd.Series) -> pd.Series:
-            if key not in _INDEXES:
-                _INDEXES.clear()
-                _INDEXES[key] = BenchmarkIndex(sent.value)
+            index = held(job, n, lambda: BenchmarkIndex(sent.value))
             names = ("item_id", "coverage", "n_tiles")
-            return pd.Series([[dict(zip(names, m)) for m in _INDEXES[key].matches(t, coverage)] for t in texts],
+            return pd.Series([[dict(zip(names, m)) for m in index.matches(t, coverage)] for t in texts],
                              dtype=object)
 
         return matches

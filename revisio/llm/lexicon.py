@@ -13,10 +13,9 @@ import struct
 
 import numpy as np
 
-#: name, type: state's first arc; whether a word ends there; arcs' bytes, targets and words before;
-#: word's first id; ids
-PARTS = (("first", "<i4"), ("target", "<i4"), ("before", "<i4"), ("start", "<i4"), ("ids", "<i4"),
-         ("final", "u1"), ("label", "u1"))
+#: name, type: arcs as source state and byte in one number, in order, with their targets and words before;
+#: word's first id; ids; whether a word ends in a state
+PARTS = (("arc", "<i8"), ("target", "<i4"), ("before", "<i4"), ("start", "<i4"), ("ids", "<i4"), ("final", "u1"))
 
 
 def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
@@ -49,18 +48,17 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
     states.append((path[0][0], tuple(path[0][1])))  # the root is the last state
 
     below: list[int] = []
-    first, target, before, label = [0], [], [], []
-    for final, arcs in states:
+    arc, target, before = [], [], []
+    for state, (final, arcs) in enumerate(states):
         count = int(final)
         for byte, to in arcs:
-            label.append(byte)
+            arc.append(state << 8 | byte)
             target.append(to)
             before.append(count)
             count += below[to]
         below.append(count)
-        first.append(len(label))
     lengths = np.cumsum([0, *(len(entries[w]) for w in words)])
-    parts = {"first": first, "target": target, "before": before, "label": label, "start": lengths,
+    parts = {"arc": arc, "target": target, "before": before, "start": lengths,
              "final": [s[0] for s in states], "ids": [i for w in words for i in entries[w]]}
     return (struct.pack(f"<{len(PARTS)}q", *(len(parts[n]) for n, _ in PARTS))
             + b"".join(np.asarray(parts[n], dtype=t).tobytes() for n, t in PARTS))
@@ -76,21 +74,34 @@ class Lexicon:
         at = 8 * len(PARTS)
         for (name, kind), n in zip(PARTS, lengths):
             setattr(self, name, np.frombuffer(self._map, dtype=kind, count=n, offset=at))
-            self._labels_at = at  # the labels are the last part
+            if name == "ids":
+                self._ids_at = at
             at += n * np.dtype(kind).itemsize
-        self._arcs = [memoryview(x) for x in (self.first, self.target, self.before)]
+
+    def find(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of those ``words`` that are in the lexicon, as little-endian 32-bit numbers. All
+        words take each step through the automaton together."""
+        if not len(self.arc):
+            return {}
+        lengths = np.fromiter(map(len, words), "i8", len(words))
+        data, places = np.frombuffer(b"".join(words), dtype="u1"), np.cumsum(lengths) - lengths
+        rows, state, index = np.flatnonzero(lengths), np.full(len(words), len(self.final) - 1), np.zeros(len(words), "i8")
+        ended = []
+        for step in range(int(lengths.max(initial=0))):
+            keys = state[rows] << 8 | data[places[rows] + step]
+            arcs = np.minimum(np.searchsorted(self.arc, keys), len(self.arc) - 1)
+            hit = self.arc[arcs] == keys
+            rows, arcs = rows[hit], arcs[hit]
+            index[rows] += self.before[arcs]
+            state[rows] = self.target[arcs]
+            over = lengths[rows] == step + 1
+            ended.append(rows[over])
+            rows = rows[~over]
+        found = np.concatenate([*ended, np.empty(0, "i8")]).astype("i8")
+        found = found[self.final[state[found]] > 0]
+        low, high = (self._ids_at + 4 * self.start[index[found] + k].astype("i8") for k in (0, 1))
+        return {words[i]: self._map[a:b] for i, a, b in zip(found.tolist(), low.tolist(), high.tolist())}
 
     def get(self, word: bytes) -> bytes | None:
-        """The word's ids as little-endian 32-bit numbers, or None if it isn't in the lexicon."""
-        first, target, before = self._arcs
-        find, base = self._map.find, self._labels_at
-        state, index = len(first) - 2, 0
-        for i in range(len(word)):
-            arc = find(word[i:i + 1], base + first[state], base + first[state + 1]) - base
-            if arc < 0:
-                return None
-            index += before[arc]
-            state = target[arc]
-        if not self.final[state] or not word:
-            return None
-        return self.ids[self.start[index]:self.start[index + 1]].tobytes()
+        """The word's ids, or None if it isn't in the lexicon."""
+        return self.find([word]).get(word)

@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.llm.bpe import Merger, Remembered, read_vocabulary
-from revisio.llm.common import prepare_workers, text_or_empty
+from revisio.llm.common import held, prepare_workers, text_or_empty
 from revisio.sources.tables import load
 
-_COUNTS: dict[str, Remembered] = {}
-
 
 def chunk_counts(merger: Merger) -> Remembered:
     """Tokens of a chunk: initial symbols less merges for each word, and one for a special string."""
@@ -31,14 +29,11 @@ def token_counter(spark: SparkSession, tokenizer_path: str | None = None):
     A null text has no tokens. Counts equal the length of the library's encoding without added
     special tokens, truncation or padding."""
     prepare_workers(spark)
-    source, key = spark.sparkContext.broadcast(read_vocabulary(tokenizer_path)), uuid.uuid4().hex
+    source, job = spark.sparkContext.broadcast(read_vocabulary(tokenizer_path)), uuid.uuid4().hex
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        if key not in _COUNTS:
-            _COUNTS.clear()
-            _COUNTS[key] = chunk_counts(Merger(source.value))
-        known = _COUNTS[key].__getitem__
+        known = held(job, "counts", lambda: chunk_counts(Merger(source.value))).__getitem__
         return pd.Series([sum(map(known, t.split())) for t in texts], dtype="int64")
 
     def counted(text: Column) -> Column:

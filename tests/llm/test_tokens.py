@@ -7,7 +7,8 @@ import random
 import pytest
 
 from revisio.llm.bpe import Merger, read_vocabulary
-from revisio.llm.bpe_codec import document_encoding_digests
+from revisio.llm.batch_merge import BatchMerger
+from revisio.llm.bpe_codec import document_encoding_digests, frequent_words
 from revisio.llm.lexicon import Lexicon, compile_lexicon
 from revisio.llm.token_counts import chunk_counts, document_token_counts
 
@@ -58,6 +59,22 @@ def test_heap_and_scan_leave_the_same_symbols(library):
     assert chunk_counts(merger)[b"the"] == 1
 
 
+def test_words_merged_together_equal_each_alone(library):
+    merger, rng = Merger(read_vocabulary()), random.Random(4)
+    words = {"".join(rng.choices("aeinrstthéß漢", k=rng.randint(1, 45))).encode() for _ in range(3000)}
+    merged = BatchMerger(merger)(words)
+    assert {w: memoryview(i).cast("i").tolist() for w, i in merged.items()} == {w: merger.symbols(w) for w in words}
+    assert BatchMerger(merger)([]) == BatchMerger(merger).chunks([]) == {}
+
+
+def test_frequent_words_have_their_share(spark):
+    texts = ["the cat " * 30 + "x" * 70, None, "the dog", " ".join(f"word{i}" for i in range(500))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = frequent_words(docs, 20)
+    assert {b"the", b"cat"} <= set(found) and len(found) <= 40 and b"word7" not in found
+    assert frequent_words(docs.limit(0), 20) == []
+
+
 def test_lexicon_holds_exactly_its_words(tmp_path):
     rng = random.Random(3)
     entries = {bytes(rng.choices(b"abc\xc3", k=rng.randint(1, 9))): rng.choices(range(50000), k=rng.randint(1, 4))
