@@ -81,18 +81,17 @@ def _audit_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.Dat
 
 
 def _join_blocks(group: pd.DataFrame) -> list[tuple]:
-    blocks, illegal, last = [], 0, None
-    for _, rows in group.sort_values(["part", "block"]).groupby(["part", "block"]):
-        audits: dict[int, list] = {}
-        for entry, *result in zip(rows["entry"], rows["state"], rows["cost"], rows["edits"]):
-            audits.setdefault(entry, []).append(result)
-        blocks.append(audits)
-        illegal += int(rows["illegal"].iloc[0])
-        if last is not None and last + rows["first"].iloc[0] not in ("su", "ua", "au"):
-            illegal += 1
-        last = rows["last"].iloc[0]
-    cost, edits = join_audits(blocks)
-    return [(int(group["conv_id"].iloc[0]), illegal, int(cost), edits)]
+    """The whole repair of one conversation from the results of its blocks."""
+    blocks, illegal, last, at = [], 0, None, None
+    columns = ("part", "block", "entry", "state", "cost", "edits", "first", "last", "illegal")
+    for part, block, entry, state, cost, edits, first, end, count in sorted(zip(*(group[c].tolist() for c in columns))):
+        if at != (part, block):
+            at = (part, block)
+            blocks.append({})
+            illegal += count + (last is not None and last + first not in ("su", "ua", "au"))
+            last = end
+        blocks[-1].setdefault(entry, []).append((state, cost, edits))
+    return [(group["conv_id"].iat[0], illegal, *join_audits(blocks))]
 
 
 def audit_conversations(turns: DataFrame) -> DataFrame:
