@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.llm.bpe_codec import encode_and_decode
+from revisio.llm.bpe_codec import coder
 from revisio.llm.common import keep_keys
 from revisio.llm.decontamination import benchmark_matches
 from revisio.llm.minhash import near_duplicates
@@ -23,7 +23,7 @@ from revisio.sources.tables import load
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose toxicity is below a half."""
+    """Documents whose toxicity is below a half. Null and empty texts are not toxic."""
     score = toxicity_scorer(docs, load(spark, base_dir, "labels"))
     return docs.where(score(F.col("text"))["score"] < 0.5)
 
@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold less than half of every benchmark item."""
+    """Documents that hold less than half of every benchmark item. Null and empty texts hold nothing."""
     matches = benchmark_matches(load(spark, base_dir, "benchmark"))
     return docs.where(F.size(matches(F.col("text"))) == 0)
 
@@ -56,9 +56,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``doc_id``, token ``ids``, ``n_tokens`` and the length of the text that the ids decode to."""
-    return encode_and_decode(spark, docs.select("doc_id", "text")).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.length("decoded").alias("n_decoded_chars"))
+    """``doc_id``, token ``ids``, ``n_tokens`` and the length of the text that the ids decode to. A null
+    or empty text has no ids."""
+    code = coder(spark, docs, lambda ids, text: (ids, len(ids), len(text)), "ids array<int>, n_tokens long, n_decoded_chars int")
+    return docs.select("doc_id", code(F.col("text")).alias("c")).select("doc_id", "c.*")
 
 
 STAGES = [
