@@ -18,7 +18,7 @@ from revisio.functions.dates import month_index, month_index_label
 from revisio.operators.dedupe import keep_row
 from revisio.operators.rollup import month_spine
 from revisio.session import cut_lineage
-from revisio.sources.feeds import file_headers, parse_csv_lines, parse_json_lines, parse_preamble_lines
+from revisio.sources.feeds import file_headers, parse_csv_lines, parse_json_lines, parse_preamble_lines, read_feed_folder
 from revisio.sources.sinks import publish_table
 from revisio.sources.tables import load
 
@@ -157,6 +157,12 @@ def daily_rate_table_build(spark: SparkSession, base_dir: str, out_dir: str | No
     return publish_table(rate_table(available), "daily_rate_table", os.path.join(out_dir, "table") if out_dir else None)
 
 
+def folder_rate_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's daily rate table straight from a folder of landed rate files, by the same rules as
+    ``daily_rate_table_build``. See ``read_feed_folder`` for the folder's layout."""
+    return daily_table(read_feed_folder(spark, folder))
+
+
 def monthly_yield_means(lines: DataFrame) -> DataFrame:
     """Monthly means of the preamble-file yields per area, every month of the span present."""
     rows = parse_preamble_lines(lines)

@@ -30,7 +30,7 @@ OUTCOMES = [("unrate", "unrate", "level"), ("ffr", "ffr", "level"), ("ebp", "ebp
             ("cpiaucsl", "cpiaucsl", "log100"), ("pcepi", "pcepi", "log100"), ("indpro", "indpro", "log100")]
 # Defaults of the estimation sample: years, and the pandemic window dropped unless included.
 SAMPLE_YEARS = (1993, 2025)
-PANDEMIC_MONTHS = ("2020-03", "2021-06")
+PANDEMIC_MONTHS = ("2020-03", "2021-03")
 
 
 def _staff_col(variable: str, field: str) -> str:

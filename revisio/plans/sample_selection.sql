@@ -6,4 +6,4 @@ WITH m AS (
 SELECT area, month FROM m
 WHERE CAST(substr(month, 1, 4) AS INTEGER) BETWEEN 1993 AND 2025
   AND NOT coalesce(zlb = 1, false)
-  AND NOT (month BETWEEN '2020-03' AND '2021-06')
+  AND NOT (month BETWEEN '2020-03' AND '2021-03')

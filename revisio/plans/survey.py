@@ -302,19 +302,21 @@ def revision_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.when(two, F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
 
 
+def releases_by_survey(releases: DataFrame, ahead: dict[str, int]) -> DataFrame:
+    """First releases laid out by the survey quarter ``qi`` that they serve: per area and variable, each
+    column of ``ahead`` has the outcome of so many quarters later. Answers then need one join."""
+    q = quarter_index("year", "quarter")
+    serves = F.array(*[F.struct((q - n).alias("qi"), F.lit(name).alias("use")) for name, n in ahead.items()])
+    return (releases.select("area", "variable", finite("first_release").alias("value"), F.inline(serves))
+            .groupBy("area", "variable", "qi").agg(*[F.max(F.when(F.col("use") == u, F.col("value"))).alias(u) for u in ahead]))
+
+
 def score_forecasts(latest: DataFrame, releases: DataFrame, horizons: int = 5) -> DataFrame:
     """Errors of forecasts for this quarter and the next ones, beside a no-change forecast.
 
-    ``releases`` (one row per area, variable and quarter) are first laid out by the quarter of the
-    survey that they serve, so answers are joined once."""
-    q = quarter_index("year", "quarter")
-    serves = F.array(F.struct((q + 1).alias("qi"), F.lit("last").alias("use")),
-                     *[F.struct((q - h).alias("qi"), F.lit(f"a{h}").alias("use")) for h in range(horizons)])
-    known = (releases.select("area", "variable", finite("first_release").alias("value"), F.inline(serves))
-             .groupBy("area", "variable", "qi")
-             .agg(*[F.max(F.when(F.col("use") == u, F.col("value"))).alias(u)
-                    for u in ["last", *[f"a{h}" for h in range(horizons)]]]))
-    rows = latest.withColumn("qi", q).join(known, ["area", "variable", "qi"], "left").select(
+    ``releases`` have one row per area, variable and quarter."""
+    known = releases_by_survey(releases, {"last": -1, **{f"a{h}": h for h in range(horizons)}})
+    rows = latest.withColumn("qi", quarter_index("year", "quarter")).join(known, ["area", "variable", "qi"], "left").select(
         "area", "variable", "respondent_id", "last", F.inline(F.array(*[
             F.struct(F.lit(h).alias("h"), finite(f"q{h}").alias("forecast"), F.col(f"a{h}").alias("actual"))
             for h in range(horizons)])))

@@ -9,12 +9,13 @@ string functions: '.', 'NA', blanks and junk such as '1.5x' become null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revisio.functions.clean import finite, parse_number, strip_ws
 from revisio.functions.dates import try_date
+from revisio.session import cut_lineage
 
 # Feeds written as plain header CSV, as CSV after a free-text preamble, and as JSON documents.
 CSV_FEEDS = ["dff", "ffr_hist", "dgs3mo", "dtb3"]
@@ -123,3 +124,32 @@ def parse_json_lines(lines: DataFrame, rate_type: str = "EFFR") -> DataFrame:
                           parse_number(F.col("_r")).alias("_v"))
     return parsed.filter(F.col("date").isNotNull()).select("file_id", "area", "line_no", "date",
                                                              finite("_v").alias("rate"))
+
+
+def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every rate file below ``folder``: ``file_id`` (the path), ``area``, ``feed``, ``line_no``, ``line``.
+
+    Folders named ``area=<area>`` and ``feed=<feed>`` on a file's path say what it holds; special characters
+    may be escaped as Spark does when it writes such folders. Lines end in LF or
+    CRLF. Spark splits large files over tasks, which know only their own lines, so a line's number is its
+    place in its split after the lines of the file's earlier splits. The lines are read once and kept in
+    the shared folder, so all numbers come from one reading.
+    """
+    split = ["file_id", "_split"]
+    path = F.col("_metadata.file_path")
+
+    def level(name: str) -> Column:
+        value = F.regexp_extract(path, f"/{name}=([^/]*)/", 1)
+        for _ in range(2):  # the path escapes a folder's name, which may hold escapes of its own
+            value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+        return value.alias(name)
+
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    lines = cut_lineage(text.select(
+        path.alias("file_id"), level("area"), level("feed"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"), F.regexp_replace("value", r"\r$", "").alias("line")))
+    splits = lines.groupBy(*split).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_id").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(*split, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return (lines.join(splits, split).withColumn("line_no", F.col("_at") + F.col("_shift"))
+            .select("file_id", "area", "feed", "line_no", "line"))

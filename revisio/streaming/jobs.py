@@ -84,45 +84,52 @@ def latest_answers_stream(source: DataFrame, state_root: str) -> DataFrame:
 
 
 def revision_distribution_stream(source: DataFrame, state_root: str, revised_only: bool = True) -> DataFrame:
-    """Revision distributions kept current while answers stream in.
+    """Revision distributions kept current while answers stream in, late ones and resubmissions too.
 
-    Each micro-batch stores its answers, then recomputes the distribution of every quarter the
-    batch can change: the answer's own quarter, the next quarter (whose revisions compare with
-    it) and, for first quarters, the first quarter a year later (the 10-year item).
+    An answer changes its respondent's revisions in its own quarter, in the next one and, for first
+    quarters, in the whole next year (the 10-year item). Each micro-batch stores its answers and finds every
+    area in which the respondent ever answered in those quarters, so that one who moves also leaves the old
+    area's figures. The distributions of these areas and quarters are then recomputed from all their
+    respondents, whose earlier answers count wherever they were given.
     """
     from revisio.plans.survey import ANSWER_COLUMNS, latest_answers, panel_revisions, revision_distribution
 
-    spark = source.sparkSession
-    answers_root = os.path.join(state_root, "answers")
-    dist_root = os.path.join(state_root, "distribution")
-    stored_schema = source.select(*ANSWER_COLUMNS).withColumn("qi", quarter_index("year", "quarter")).schema
+    spark, group, person = source.sparkSession, ["variable", "area", "qi"], ["variable", "year", "respondent_id", "qi"]
+    answers_root, dist_root, groups_root = (os.path.join(state_root, d) for d in ("answers", "distribution", "groups"))
+    qi = F.col("qi")
+
+    def stored_answers(rows: DataFrame) -> DataFrame:
+        return rows.select(*ANSWER_COLUMNS).withColumn("qi", quarter_index("year", "quarter"))
+
+    schema = stored_answers(source).schema
+
+    def of_people(rows: DataFrame, quarters) -> DataFrame:
+        """The respondents of ``rows`` with each of ``quarters``, and the year by which answers are laid out."""
+        return (rows.select("variable", "respondent_id", F.explode(F.array(*quarters)).alias("qi")).filter("qi is not null")
+                .distinct().withColumn("year", F.floor(qi / 4).cast("int")))
 
     def step(batch: DataFrame, bid: int) -> None:
-        b = batch.select(*ANSWER_COLUMNS).withColumn("qi", quarter_index("year", "quarter"))
-        write_batch(b, answers_root, bid, partition_by=["variable", "year"])
-        here = os.path.join(answers_root, f"batch={bid:012d}")
-        b = spark.read.option("basePath", here).parquet(here)
-        hit = b.select("area", "variable", F.explode(F.array(
-            F.col("qi"), F.col("qi") + 1, F.when(F.col("quarter") == 1, F.col("qi") + 4))).alias("qi")
-        ).filter(F.col("qi").isNotNull()).distinct()
-        # a quarter's revisions read its own answers, the previous quarter and, for the 10-year
-        # item, the first quarter a year earlier
-        need = hit.select("area", "variable", F.explode(F.array(F.col("qi"), F.col("qi") - 1, F.col("qi") - 4)).alias("qi")).distinct()
-        need = need.withColumn("year", F.floor(F.col("qi") / 4).cast("int"))
-        all_answers = read_versions(spark, answers_root, stored_schema).drop("batch")
-        # the store is laid out by variable and year, so the semi-join prunes to the years needed
-        rel = all_answers.join(need, ["area", "variable", "year", "qi"], "left_semi").drop("qi")
-        revs = panel_revisions(latest_answers(rel))
-        revs = revs.withColumn("qi", quarter_index("year", "quarter")).join(hit, ["area", "variable", "qi"], "left_semi")
-        parts = [revision_distribution(revs, v, revised_only).withColumn("variable", F.lit(v)) for v in ("cpi", "rgdp")]
-        dist = parts[0].unionByName(parts[1])
-        write_batch(dist, dist_root, bid)
+        write_batch(stored_answers(batch), answers_root, bid, partition_by=["variable", "year"])
+        answers = read_versions(spark, answers_root, schema).drop("batch")
+        new = read_versions(spark, answers_root, schema, [bid])
+        next_year = [F.when(F.col("quarter") == 1, qi + n) for n in range(4, 8)]
+        changed = answers.join(of_people(new, [qi, qi + 1, *next_year]), person, "left_semi")
+        write_batch(changed.select(*group).distinct(), groups_root, bid)
+        hit = read_versions(spark, groups_root, changed.select(*group).schema, [bid]).drop("batch")
+        members = answers.join(hit.withColumn("year", F.floor(qi / 4).cast("int")), [*group, "year"], "left_semi")
+        first_of_last_year = (F.floor(qi / 4) * 4 - 4).cast("int")
+        need = answers.join(of_people(members, [qi, qi - 1, first_of_last_year]), person, "left_semi").drop("qi")
+        revisions = panel_revisions(latest_answers(need)).withColumn("qi", quarter_index("year", "quarter")).join(hit, group, "left_semi")
+        parts = [revision_distribution(revisions, v, revised_only).withColumn("variable", F.lit(v)) for v in ("cpi", "rgdp")]
+        write_batch(parts[0].unionByName(parts[1]), dist_root, bid)
 
     _run(source.writeStream.foreachBatch(step), os.path.join(state_root, "checkpoint"))
     cols = ["variable", "area", "year", "quarter", "horizon", "total", "n_revised", "share_pct", "n",
             "p5", "median", "p95"]
-    v = spark.read.option("basePath", dist_root).parquet(dist_root)
-    return latest_per_key(v, ["variable", "area", "year", "quarter", "horizon"]).select(*cols)
+    found = spark.read.option("basePath", dist_root).parquet(dist_root).withColumn("qi", quarter_index("year", "quarter"))
+    # a group may have lost all its respondents, so the latest batch that recomputed it counts, with or without rows
+    latest = spark.read.option("basePath", groups_root).parquet(groups_root).groupBy(*group).agg(F.max("batch").alias("batch"))
+    return found.join(latest, [*group, "batch"], "left_semi").select(*cols)
 
 
 # ---------------------------------------------------------------- events

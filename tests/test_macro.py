@@ -75,3 +75,19 @@ def test_contiguous_blocks(spark, scratch_dir):
     assert got["1993-03"] == (1, 3, True, True)
     assert got["1993-07"] == (2, 3, False, True)
     assert got["1994-02"] == (3, 2, False, False)
+
+
+def test_sample_drops_the_pandemic_year_and_lower_bound_months(spark, scratch_dir):
+    months = [(2020, 2, 0), (2020, 3, 0), (2021, 3, None), (2021, 4, 1), (2021, 5, 0), (2021, 6, None), (1992, 12, 0), (1993, 1, 0)]
+    rows = [dict(row_no=i, area="A", daten=dt.date(y, m, 1), zlb=z) for i, (y, m, z) in enumerate(months)]
+    base = write_tables(spark, scratch_dir, {"macro_monthly": _macro_rows(spark, rows)})
+
+    def kept(**choices):
+        return sorted(r.month for r in macro.sample_selection(spark, base, **choices).collect())
+
+    assert kept() == ["1993-01", "2020-02", "2021-05", "2021-06"]
+    assert kept(include_zlb=True) == ["1993-01", "2020-02", "2021-04", "2021-05", "2021-06"]
+    assert kept(include_covid=True, years=(2020, 2021)) == ["2020-02", "2020-03", "2021-03", "2021-05", "2021-06"]
+    blocks = {r.month: tuple(r)[2:] for r in macro.contiguous_blocks(spark, base, p=1).collect()}
+    assert blocks == {"1993-01": (1, 1, False, False), "2020-02": (2, 1, False, False), "2021-05": (3, 2, True, False),
+                      "2021-06": (3, 2, True, True)}

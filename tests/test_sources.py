@@ -68,3 +68,34 @@ def test_announcements_without_dates_are_an_error(spark):
 
     with pytest.raises(ValueError, match="date_text"):
         event_rows(spark.createDataFrame([(1, "A")], "event_id long, area string"))
+
+
+def test_folder_of_files_equals_the_table_of_their_lines(spark, scratch_dir):
+    import os
+
+    from revisio.plans.daily import daily_table, folder_rate_table
+    from revisio.sources.feeds import read_feed_folder
+
+    days = [f"2010-{m:02d}-{d:02d}" for m in range(1, 13) for d in range(1, 29)]
+    files = {("A", "dff"): ["﻿observation_date,DFF", "", *[f"{d},{i}" for i, d in enumerate(days * 40)]],
+             ("A", "gsw"): ["about the file", "2010-01-01,9,9", "", "Date,SVENY02,SVENY01", "2010-01-05,2.5,1.5"],
+             ("B C", "effr_json"): ['{"refRates":[{"type":"EFFR","effectiveDate":"2016-03-01","percentRate":0.3}]}'],
+             ("B C", "dtb3"): ["date,yield_3m", "2010-01-04, 0.1", "2010-01-04,0.2", "2010-01-06,."], ("D", "dff"): []}
+    rows = []
+    for n, ((area, feed), lines) in enumerate(files.items()):
+        rows += [(n, area, feed, i, line) for i, line in enumerate(lines, start=1)]
+        path = os.path.join(scratch_dir, f"area={area.replace(' ', '%20')}", f"feed={feed}")
+        os.makedirs(path)
+        with open(os.path.join(path, "rates.txt"), "w", encoding="utf-8", newline="\r\n" if n % 2 else "\n") as f:
+            f.writelines(line + "\n" for line in lines)
+    table = spark.createDataFrame(rows, "file_id long, area string, feed string, line_no int, line string")
+    want = sorted(map(tuple, daily_table(table).collect()))
+    normal = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (normal, "20000"):  # the first file is larger than 20,000 bytes
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            assert sorted(map(tuple, folder_rate_table(spark, scratch_dir).collect())) == want
+            lines = read_feed_folder(spark, scratch_dir).filter("feed = 'dff'")
+            assert [r.line_no for r in lines.sort("line_no").collect()] == list(range(1, len(days) * 40 + 3))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", normal)

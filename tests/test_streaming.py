@@ -58,3 +58,34 @@ def test_preferred_file_without_values_takes_over_its_area(spark, scratch_dir):
         got = jobs.ingest_feed_files(source, state)
     want = daily_table(spark.createDataFrame(first + later, schema))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
+
+
+def test_revision_stream_follows_respondents_who_change_area(spark, scratch_dir):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from revisio.plans.survey import LEVELS, revision_distribution, revisions_from_responses
+
+    rng, t0 = random.Random(3), dt.datetime(2000, 1, 1)
+    rows = [(n, rng.choice("AAB"), person, 2000 + q // 4, q % 4 + 1, rng.choice(["cpi", "cpi", "rgdp"]),
+             *[round(rng.uniform(0, 3), 1) for _ in LEVELS], t0 + dt.timedelta(days=rng.randint(0, 900)))
+            for n, (person, q) in enumerate((p, q) for p in range(7) for q in range(12) for _ in range(rng.randint(1, 2)))]
+    # both respondents of area C move to D by a later submission, which leaves C without any
+    rows += [(900 + 10 * k + p, area, 50 + p, 2001, 2, "cpi", *[float(k + p)] * len(LEVELS), t0 + dt.timedelta(days=k))
+             for k, area in enumerate("CD") for p in range(2)]
+    schema = ("response_id long, area string, respondent_id long, year int, quarter int, variable string, "
+              + ", ".join(f"{c} double" for c in LEVELS) + ", submitted_at timestamp")
+    revisions = revisions_from_responses(spark.createDataFrame(rows, schema))
+    want = [revision_distribution(revisions, v).withColumn("variable", F.lit(v)) for v in ("cpi", "rgdp")]
+    want = want[0].unionByName(want[1])
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    rng.shuffle(rows)
+    late = [r for r in rows if r[1] == "D"]
+    rows = [r for r in rows if r[1] != "D"]
+    for n, part in enumerate((rows[:70], rows[70:], late)):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(landing, f"p{n}"))
+        source = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        got = jobs.revision_distribution_stream(source, state)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(got.columns).collect()), key=repr)
+    assert got.filter("area = 'C'").count() == 0 < got.filter("area = 'D'").count()
