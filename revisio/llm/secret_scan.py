@@ -11,6 +11,8 @@ Four kinds of spans are reported, in code points with an exclusive end:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,18 @@ HEX = r"[0-9a-f]{24,}"
 ASSIGNED = r"""[DTNYdtny]["']?\x20*[:=]"""
 #: Tokens to measure: characters of keys and encoded data.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-WINDOW = 20
-#: Bits that a window must reach, by character class; the first class that fits the token counts.
-#: Of random tokens of ``WINDOW`` characters, 2% or less have fewer bits in the first three classes.
-CLASSES = (("^[0-9]+$", 2.56), ("^[0-9a-fA-F-]+$", 2.94), ("^(?:[0-9a-z]+|[0-9A-Z]+)$", 3.44), ("", 3.8))
+#: Characters in a window, and the least that are measured: shorter parts are one window.
+WINDOW, SHORTEST = 20, 12
+#: Bits that a full window must reach, by character class; the first class that fits the token counts.
+#: A shorter window needs them in proportion to the most that it can have. Of random tokens as long as
+#: their window, about 2% have fewer.
+CLASSES = (("^[0-9]+$", 2.56), ("^[0-9a-fA-F-]+$", 2.94), ("^(?:[0-9a-z]+|[0-9A-Z]+)$", 3.44), ("", 3.68))
 #: Tokens that are public or placeholders: words without digits, UUIDs, dates and numbers with
 #: separators, marked examples.
 ALLOWED = (r"^[^0-9]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"^(?![0-9/_=+-]*[0-9]{20})[0-9/_=+-]+$", r"(?i)example|sample|placeholder|changeme|dummy")
-#: An address of lower-case words, or a key after its prefix: only the last part is measured.
+#: An address of lower-case words, or a key after its prefix: only the last part is measured. Of other
+#: tokens the whole and each long part with a digit are.
 ADDRESS = r"^(?:[a-z]+[-_/])+([a-z0-9]+)$"
 
 SPANS = "array<struct<start: int, end: int, text: string>>"
@@ -56,10 +61,12 @@ def _located(pattern: str, matches: Column, text: Column) -> Column:
 
 
 def peak_entropy(token: Column) -> Column:
-    """Highest Shannon entropy, in bits, of any ``WINDOW`` neighbouring ASCII characters.
+    """Highest Shannon entropy, in bits, of any ``WINDOW`` neighbouring ASCII characters, or of the whole
+    token if it is shorter.
 
     The counts of the characters and the sum of ``n * log2(n)`` are updated for the one that enters
-    the window and the one that leaves it. Shorter tokens have 0."""
+    the window and the one that leaves it. Tokens of fewer than ``SHORTEST`` have 0."""
+    size = F.least(F.lit(WINDOW), F.length(token))
     codes = F.transform(F.split(token, ""), F.ascii)
 
     def weight(n: Column) -> Column:
@@ -75,13 +82,14 @@ def peak_entropy(token: Column) -> Column:
         total = state["total"] + change
         counts = F.transform(state["counts"], lambda n, k: (
             n + (k == enters).cast("int") - (k == leaves).cast("int")))
-        bits = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
+        bits = F.when(i >= size - 1, F.log2(size) - total / size).otherwise(0.0)
         return F.struct(counts.alias("counts"), total.alias("total"),
                         F.greatest(state["best"], bits).alias("best"))
 
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(token) - 1), start, slide, lambda state: state["best"])
+    best = F.aggregate(F.sequence(F.lit(0), F.length(token) - 1), start, slide, lambda state: state["best"])
+    return F.when(F.length(token) >= SHORTEST, best).otherwise(0.0)
 
 
 def _random_looking(token: Column) -> Column:
@@ -89,13 +97,16 @@ def _random_looking(token: Column) -> Column:
         needed = F.lit(CLASSES[-1][1])
         for pattern, bits in reversed(CLASSES[:-1]):
             needed = F.when(part.rlike(pattern), bits).otherwise(needed)
-        return peak_entropy(part) >= needed
+        size = F.greatest(F.lit(SHORTEST), F.least(F.lit(WINDOW), F.length(part)))
+        return peak_entropy(part) >= needed * F.log2(size) / math.log2(WINDOW)
 
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | token.rlike(pattern)
-    measured = F.when(token.rlike(ADDRESS), F.regexp_extract(token, ADDRESS, 1)).otherwise(token)
-    return F.when(allowed, False).otherwise(F.exists(F.array(measured), reaches))
+    parts = F.filter(F.split(token, "[-_/]"), lambda part: (F.length(part) >= SHORTEST) & part.rlike("[0-9]"))
+    measured = F.when(token.rlike(ADDRESS), F.array(F.regexp_extract(token, ADDRESS, 1))).otherwise(
+        F.array_distinct(F.concat(F.array(token), parts)))
+    return F.when(allowed, False).otherwise(F.exists(measured, reaches))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -103,8 +114,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``assign_spans``, ``access_spans``, ``hex_spans`` and ``entropy_spans``, each entry with
     ``start``, ``end`` and ``text``.
 
-    Spans of one kind don't overlap; an ``entropy`` span overlaps none of the other kinds. A null
-    text has no spans."""
+    Spans of one kind don't overlap. An ``entropy`` span may hold others, if more of a key surrounds
+    them. A null text has no spans."""
     text = text_or_empty()
 
     def matches(pattern: str) -> Column:
@@ -120,8 +131,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = found.withColumn("assign_spans", F.filter(
         "assign_spans", lambda s: F.length(F.regexp_extract(s["text"], f"^{ASSIGN}$", 1)) >= 6))
     known = F.concat("assign_spans", "access_spans", "hex_spans")
-    return found.withColumn("entropy_spans", F.filter("entropy_spans", lambda s: ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])) & _random_looking(s["text"])))
+
+    def more_than_known(span: Column) -> Column:
+        """Whether capitals or digits are left of a token without the spans that it meets."""
+        met = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+        covered = F.exists(met, lambda k: (k["start"] <= span["start"]) & (span["end"] <= k["end"]))
+        rest = F.aggregate(met, span["text"], lambda text, k: F.replace(text, k["text"], F.lit("")))
+        return ~covered & rest.rlike("[0-9A-Z]")
+
+    return found.withColumn("entropy_spans", F.filter("entropy_spans", lambda s: more_than_known(s) & _random_looking(s["text"])))
 
 
 def listed(*kinds: str) -> Column:
@@ -150,7 +168,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     rest = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, lambda done: F.concat(
         done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return find_secrets(docs).withColumn("text", F.when(F.size(spans) > 0, rest).otherwise(text)).select(docs.columns)
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    redacted = F.when(F.size(spans) > 0, rest).otherwise(text).alias("text")
+    return found.select(*[redacted if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
