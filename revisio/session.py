@@ -81,3 +81,15 @@ def cut_lineage(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(state_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def written(df):
+    """Write ``df`` as a table in the shared checkpoint folder and read it from there.
+
+    Cuts lineage like ``cut_lineage``, and also gives the planner the table's true size. A checkpoint
+    hands on the estimate of its plan, which grows with each join of a loop until planning never ends."""
+    import uuid
+
+    path = f"{state_dir(df.sparkSession)}/written/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
