@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.session import cut_lineage, ship_package
+from revisio.session import cut_lineage, ship_package, written
 
 #: Rows of two longs or so that may be broadcast: about 16 MB.
 BROADCAST_ROWS = 500_000
@@ -56,6 +56,19 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -
     return df.join(keys, on, how)
 
 
+#: A group with more than this share of all rows is hot. There are at most 10,000 such groups.
+HOT_SHARE = 1 / 10_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+    """``rows`` with the columns of their group, or nulls. ``groups`` has one row for each value of ``on``
+    and the number of its rows in ``group_size``. Hot groups are few, so they are broadcast and their rows
+    stay where they are; all others are joined by shuffle. Pass checkpointed tables: both are read twice."""
+    is_hot = F.col("group_size") > rows.count() * HOT_SHARE
+    hot = F.broadcast(groups.where(is_hot))
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(groups.where(~is_hot), on, "left"))
+
+
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], list[tuple]],
                schema: str) -> DataFrame:
     """``work`` on each group of ``rows`` with equal ``keys``, for many small groups: a task takes
@@ -98,9 +111,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     that map, until none is left; then the maps are composed. Nodes are ordered by number in the
     first round, which is all that stars around their smallest node need, and at random afterwards,
     so that long chains shrink too. ``component`` is some node of the component. Everything stays
-    distributed, and each round is checkpointed.
+    distributed, and each round is written to the shared folder.
     """
-    links = cut_lineage(links.select("a", "b").distinct())
+    links = written(links.select("a", "b").distinct())
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links, maps = links.where("a <> b"), []
     while not links.isEmpty():
@@ -108,10 +121,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return F.struct((F.xxhash64(node, F.lit(salt)) if salt else F.col(node)).alias("p"), F.col(node).alias("n"))
 
         both = links.union(links.select("b", "a"))
-        first = cut_lineage(both.groupBy("a").agg(F.min(order("b")).alias("m"))
+        first = written(both.groupBy("a").agg(F.min(order("b")).alias("m"))
                             .select("a", F.least(F.col("m"), order("a"))["n"].alias("to")))
         maps.append(first)
-        links = cut_lineage(
+        links = written(
             links.join(first, "a").select(F.col("to").alias("ta"), "b")
             .join(first.select(F.col("a").alias("b"), F.col("to").alias("tb")), "b").where("ta <> tb")
             .select(F.least("ta", "tb").alias("a"), F.greatest("ta", "tb").alias("b")).distinct())
@@ -119,4 +132,4 @@ def connected_components(links: DataFrame) -> DataFrame:
     for first in maps:
         found = found.join(first.select(F.col("a").alias("component"), "to"), "component", "left").select(
             "node", F.coalesce("to", "component").alias("component"))
-    return cut_lineage(found)
+    return written(found)

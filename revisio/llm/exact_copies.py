@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.llm.common import text_or_empty
+from revisio.llm.common import join_groups, text_or_empty
 from revisio.session import cut_lineage
 from revisio.sources.tables import load
 
@@ -22,9 +22,6 @@ from revisio.sources.tables import load
 CHUNK = r"(?s).{511,4094}?[dgkmpy]\s|.{1,4096}"
 #: Functions that name a chunk in hexadecimal digits of fixed number, the cheapest first.
 IDENTIFIERS = (F.md5, lambda chunk: F.sha2(chunk, 256), lambda chunk: F.sha2(chunk, 512))
-#: A group with more than this share of all rows is hot. There are at most 10,000 such groups, and
-#: their recipes together are at most 10,000 times as long as the mean recipe.
-HOT_SHARE = 1 / 10_000
 
 REFERENCE_SQL = f"""
 WITH texts AS (
@@ -71,10 +68,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         F.unhex(F.array_join(F.transform(chunks(F.col("text")), identifier), "")).alias("recipe")))
     groups = cut_lineage(rows.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                          .where("group_size > 1"))
-    is_hot = F.col("group_size") > rows.count() * HOT_SHARE
-    hot = F.broadcast(groups.where(is_hot))
-    found = rows.join(hot, "recipe").unionByName(
-        rows.join(hot, "recipe", "left_anti").join(groups.where(~is_hot), "recipe", "left"), allowMissingColumns=True)
+    found = join_groups(rows, groups, "recipe")  # hot recipes are together at most 10,000 times as long as a mean one
     return found.select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "text_sha256").select(

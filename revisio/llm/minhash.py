@@ -1,15 +1,17 @@
 """Near-duplicate documents by bottom-k sketches of word shingles.
 
 One hash function orders all shingles, and a document keeps its ``SKETCH`` smallest. Documents at
-the threshold share at least ``AGREE`` of these but for about one pair in two million, so they share
+the threshold share at least ``AGREE`` of these but for about one pair in two million at a similarity of
+0.85, and one in 30,000 at 0.8, so they share
 one of the ``SKETCH - AGREE + 1`` values that fewest documents keep. Inverted lists of only these
 rare values therefore meet every such pair, while passages that many documents quote open no list.
 Within a list the sketch of the union estimates the similarity; documents that pass go with their
 full sets into one group, where the exact similarity decides.
 
 Documents with equal sets are one node from the start. Lists and groups beyond ``BLOCK`` documents
-are dealt out as pairs of blocks, so no task takes a whole large one. Only one link
-for each document is emitted, never all pairs.
+are cut into blocks that each meet a few of all the group's documents first. That joins a large group of
+near copies, of which each is then sent once; only what stays apart is compared with all the rest, in
+pairs of blocks. Only one link for each document is emitted, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,39 +20,45 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisio.llm.common import connected_components, keep_keys, map_groups, prepare_workers
+from revisio.llm.common import connected_components, join_groups, keep_keys, map_groups, prepare_workers
 from revisio.llm.shingles import shingle_set
-from revisio.session import cut_lineage
+from revisio.session import cut_lineage, written
 from revisio.sources.tables import load
 
 SKETCH, AGREE = 32, 16
 #: Documents, and shingles of their full sets, in one block of a list or group.
 BLOCK, BLOCK_SHINGLES = 512, 4_000_000
+#: Documents, on average, that every block of a large list or group meets first.
+FIRST = 24
+
+
+def _fingerprint(s: np.ndarray) -> int:
+    """A number for a whole shingle set."""
+    return (int((s * np.uint64(0x9E3779B97F4A7C15) ^ (s >> np.uint64(29))).sum(dtype="u8")) ^ len(s)) - (1 << 63)
 
 
 def _digest(texts) -> pd.DataFrame:
     rows = []
     for text in texts:
         s = shingle_set(text)
-        node = int((s * np.uint64(0x9E3779B97F4A7C15) ^ (s >> np.uint64(29))).sum(dtype="u8")) ^ len(s)
-        rows.append((len(s), node - (1 << 63), s[:SKETCH].tobytes()))
+        rows.append((len(s), _fingerprint(s), s[:SKETCH].tobytes()))
     return pd.DataFrame(rows, columns=["n_shingles", "node", "sketch"])
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a fingerprint of the whole set; null without words)
-    and ``sketch`` (its smallest numbers, packed) of each document."""
+    """``doc_id``, ``row`` (a fingerprint of id and text), ``n_shingles``, ``node`` (a fingerprint of the whole
+    set; null without words) and ``sketch`` (its smallest numbers, packed) of each document."""
     prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("n_shingles long, node long, sketch binary")
     def digest(texts: pd.Series) -> pd.DataFrame:
         return _digest(texts)
 
-    return (docs.select("doc_id", digest(F.coalesce("text", F.lit("")).cast("binary")).alias("d"))
-            .select("doc_id", "d.n_shingles", F.when(F.col("d.n_shingles") > 0, F.col("d.node")).alias("node"),
+    return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), digest(F.coalesce("text", F.lit("")).cast("binary")).alias("d"))
+            .select("doc_id", "row", "d.n_shingles", F.when(F.col("d.n_shingles") > 0, F.col("d.node")).alias("node"),
                     "d.sketch"))
 
 
@@ -126,14 +134,44 @@ def _exact_links(group: pd.DataFrame, percent: int) -> list[tuple]:
     return _stars(nodes, lambda i, rest: linked[i, rest])
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Copies of ``rows`` with ``low`` and ``high``, so that each two rows of a key that is dealt
-    out in ``blocks`` meet in one group of both columns: one group for each pair of blocks."""
-    return (rows.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-            .where("blocks = 1 or block <> other")
-            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-            .drop("blocks", "block", "other"))
+def links_within(rows: DataFrame, key: str, compare) -> DataFrame:
+    """Links ``(a, b)`` that join what ``compare`` links among the rows of each ``key``.
+
+    ``rows`` have ``node``, what ``compare`` needs, and ``blocks``, in how many parts their key is to be cut.
+    ``compare`` gives the links within a table of rows. Nodes that are already joined are not compared again."""
+    rows = written(rows)
+    large, ends = rows.where("blocks > 1"), "a long, b long"
+    first = rows.where("blocks = 1").withColumn("block", F.lit(0).cast("long"))
+    if large.isEmpty():
+        return map_groups(first, [key, "block"], compare, ends)
+
+    def own(blocks: str) -> Column:
+        return F.expr(f"pmod(xxhash64(node), {blocks})")
+
+    def each(blocks: str) -> Column:
+        return F.expr(f"sequence(0L, {blocks} - 1)")
+
+    meets_all = F.expr(f"pmod(xxhash64(node, 1), blocks * {BLOCK}) < {FIRST}")
+    dealt = large.withColumn("block", F.explode(F.when(meets_all, each("blocks")).otherwise(F.array(own("blocks")))))
+    links = written(map_groups(first.unionByName(dealt), [key, "block"], compare, ends))
+
+    # what is joined by now is a part; the largest part of a key meets the others, and these each other
+    large = (large.join(connected_components(links).withColumnRenamed("component", "part"), "node", "left")
+             .withColumn("part", F.coalesce("part", "node")))
+    parts = large.groupBy(key, "part").agg(F.count("*").alias("n"), F.max("blocks").alias("blocks"))
+    apart = written(parts.groupBy(key).agg(
+        F.max_by("part", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.max("blocks").alias("blocks"))
+        .where("n > n_main").select(key, "main", F.expr("ceil(blocks * n_main / n)").alias("mains"),
+                                    F.expr("ceil(blocks * (n - n_main) / n)").alias("others")))
+    large = large.join(apart, key)
+    main, other = large.where("part = main"), large.where("part <> main")
+    pairs = (main.withColumn("low", own("mains")).withColumn("high", F.explode(each("others")))
+             .unionByName(other.withColumn("high", own("others")).withColumn("low", F.explode(each("mains"))))
+             .withColumn("side", F.lit(0)))
+    among = (other.withColumn("mine", own("others")).withColumn("yours", F.explode(each("others")))
+             .where("others = 1 or mine <> yours").withColumn("low", F.least("mine", "yours"))
+             .withColumn("high", F.greatest("mine", "yours")).drop("mine", "yours").withColumn("side", F.lit(1)))
+    return links.unionByName(map_groups(pairs.unionByName(among), [key, "side", "low", "high"], compare, ends))
 
 
 def candidate_links(sketches: DataFrame) -> DataFrame:
@@ -157,7 +195,7 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
                 .select("node", "sketch", F.explode(F.expr(
                     "array_distinct(transform(taken, x -> struct(x.documents, x.list)))")).alias("l"))
                 .select("node", "sketch", "l.list", F.expr(f"ceil(l.documents / {BLOCK})").alias("blocks")))
-    return map_groups(_in_blocks(postings), ["list", "low", "high"], _estimated_links, "a long, b long").distinct()
+    return links_within(postings, "list", _estimated_links).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -167,7 +205,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     or more) of the union. Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reachable by links, itself included) and ``kept`` (whether that is the document itself), one
     row per input row. Texts that are null or have no words are linked with nothing. A document
-    without an id is never kept for others; rows that repeat an id and text share their result.
+    without an id is never kept for others; rows that repeat an id and text share their result, and an
+    id that occurs with different texts has a result for each.
     """
     if percent < 80:
         raise ValueError("the sketches find pairs of a similarity of 0.8 or more")
@@ -175,25 +214,28 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     candidates = connected_components(candidate_links(sketches))
 
     members = sketches.join(candidates, "node").groupBy("node", "component").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+        F.min("row").alias("row"), F.max("n_shingles").alias("n"))
     members = cut_lineage(members)
     sizes = members.groupBy("component").agg(F.expr(
         f"greatest(ceil(count(*) / {BLOCK}), ceil(sum(n) / {BLOCK_SHINGLES}))").alias("blocks"))
 
-    @F.pandas_udf("binary")
-    def full_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingle_set(t).tobytes())
+    @F.pandas_udf("node long, shingles binary")
+    def full_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(t) for t in texts]
+        return pd.DataFrame({"node": [_fingerprint(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    texts = keep_keys(docs.select("doc_id", "text"), members, "doc_id")
-    sets = (texts.select("doc_id", full_set(F.coalesce("text", F.lit("")).cast("binary")).alias("shingles"))
-            .join(members.join(sizes, "component"), "doc_id"))
-    links = map_groups(_in_blocks(sets.select("node", "component", "blocks", "shingles")),
-                       ["component", "low", "high"], partial(_exact_links, percent=percent), "a long, b long")
+    texts = keep_keys(docs.select(F.xxhash64("doc_id", "text").alias("row"), "text"), members, "row")
+    # joined by the set's own fingerprint, so it doesn't matter whether ids are missing or repeated
+    sets = (texts.select(full_set(F.coalesce("text", F.lit("")).cast("binary")).alias("s")).select("s.*")
+            .join(members.join(sizes, "component").select("node", "component", "blocks"), "node"))
+    links = links_within(sets, "component", partial(_exact_links, percent=percent))
     found = connected_components(links)
 
-    grouped = sketches.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return (grouped.join(smallest, "component", "left")
+    grouped = cut_lineage(sketches.select("doc_id", "n_shingles", "node").join(found, "node", "left")
+                          .withColumn("component", F.coalesce("component", "node")).drop("node"))
+    smallest = cut_lineage(grouped.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("smallest"), F.count("*").alias("group_size")).where("group_size > 1"))
+    return (join_groups(grouped, smallest, "component")
             .withColumn("component_id", F.coalesce("smallest", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from revisio.llm.common import connected_components
 from revisio.llm.embedding_forest import near_duplicate_vectors
@@ -57,6 +58,34 @@ def test_groups_beyond_a_block_stay_whole(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
 
 
+@pytest.mark.parametrize("block", [4, 16])
+def test_large_groups_equal_all_pairs(spark, monkeypatch, block):
+    from revisio.llm import minhash
+
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    monkeypatch.setattr(minhash, "FIRST", 1)
+    rng, texts = random.Random(9), []
+    for base in ([f"{kind}{i}" for i in range(120)] for kind in "xyz"):
+        words = list(base)
+        for _ in range(40):  # a walk away from the first text, so its ends are not alike
+            words[rng.randrange(120)] = f"new{rng.random()}"
+            texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = components(len(texts), lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_ids_that_repeat_or_are_missing_keep_their_links(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = words[:50] + ["x"] + words[51:]
+    rows = [(7, "another text of its own"), (7, " ".join(words)), (9, " ".join(near)), (None, " ".join(words[:-1])), (11, "y " * 300_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect())
+    assert got == [(0, 95, 7, False), (7, 1, 7, True), (7, 96, 7, True), (9, 96, 7, False), (11, 1, 11, True)]
+
+
 def test_no_documents_and_rows_without_id(spark):
     kind = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], kind)).count() == 0
