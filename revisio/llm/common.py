@@ -96,11 +96,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents outside
     the held-out fold, chosen by a hash of the id. Null ids and labels are left out; if an id has
     several labels the highest counts."""
-    chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()
-                           & ~in_held_out_fold(F.col("doc_id")))
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-              .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    place = F.xxhash64("doc_id")
+    known = cut_lineage(labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~in_held_out_fold(F.col("doc_id")))
+                        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+                        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # a cut by hash leaves little more than is wanted, so that no task sorts much of a large table
+    last = min(2**63 - 1, (12 * rows << 64) // (10 * max(1, known.count())) - 2**63)
+    chosen = known.where(place <= last).orderBy(place, "doc_id").limit(rows)
     return documents.select("doc_id", "text").join(F.broadcast(cut_lineage(chosen)), "doc_id")
 
 

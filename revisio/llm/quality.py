@@ -1,15 +1,16 @@
 """Quality of documents from random-indexing word vectors and a small neural network.
 
-A word's class is the word itself if short, else its shape, so that unseen words have vectors too.
-Each class has a sparse random index vector, and its context vector is the sum of the index vectors
-of its neighbours over the whole corpus. A document pools the context vectors of its words. A
-two-layer network learns labels from a bounded sample, and a temperature fitted on rows that it did
-not learn from makes its scores probabilities.
+Every word that makes up a fair share of the corpus has a sparse random index vector of its own, and its
+context vector is the sum of the index vectors of its neighbours over the whole corpus. Rare and unseen
+words share the vectors of their shape. A document pools the context vectors of its words. A two-layer
+network learns labels from a bounded sample, and a temperature fitted on rows that it did not learn from
+makes its scores probabilities.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -19,67 +20,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisio.llm.bpe import Remembered
-from revisio.llm.common import in_held_out_fold, labelled_sample, prepare_workers, text_or_empty
+from revisio.llm.bpe_codec import frequent_words
+from revisio.llm.common import held, in_held_out_fold, labelled_sample, prepare_workers, text_or_empty
+from revisio.llm.shingles import mix
 from revisio.sources.tables import load
 
-#: Word classes, vector dimensions, entries of an index vector, neighbours to each side.
-CLASSES, DIMENSIONS, ENTRIES, REACH = 4096, 64, 4, 2
+#: Words with this part of all words or more have vectors of their own; there are at most twice as many.
+WORDS = 20_000
+#: Shapes of other words, vector dimensions, entries of an index vector, neighbours to each side.
+SHAPES, DIMENSIONS, ENTRIES, REACH = 4096, 64, 4, 2
+#: Words whose neighbours are summed together.
+TOGETHER = 1 << 17
 #: Labelled documents to learn from, and hidden units.
 LABELLED, HIDDEN = 20_000, 32
-SHAPES = ((re.compile(r"[^\W\d_]"), lambda m: "A" if m[0].isupper() else "a"), (re.compile(r"\d"), "0"),
-          (re.compile(r"(.)\1+"), r"\1+"))
-
-
-def word_class(word: bytes) -> int:
-    """Hashed class of a word: itself up to four bytes, else its shape."""
-    text = word.decode("utf-8", "replace")
-    if len(word) > 4:
-        for pattern, to in SHAPES:
-            text = pattern.sub(to, text)
-    return crc32(text.encode()) % CLASSES
-
-
-def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Positions and signs of the entries of each class's index vector."""
-    rng = np.random.default_rng(7)
-    return rng.integers(0, DIMENSIONS, (CLASSES, ENTRIES)), rng.choice([-1.0, 1.0], (CLASSES, ENTRIES))
+#: A character's kind: letters of either case, digits, parts of other characters; punctuation is kept.
+KINDS = bytes(97 if 97 <= b < 123 else 65 if 65 <= b < 91 else 48 if 48 <= b < 58 else 117 if b >= 128 else b for b in range(256))
+RUNS = re.compile(rb"(.)\1+", re.DOTALL)
+
+
+class Vocabulary:
+    """Numbers of words: frequent ones have their own, after those of the shapes."""
+
+    def __init__(self, words: list[bytes]):
+        self.own = {w: SHAPES + i for i, w in enumerate(words)}
+        names = [b"\0%d" % i for i in range(SHAPES)] + words
+        seeds = mix(np.array([crc32(w) << 32 | crc32(w[::-1]) for w in names], dtype="u8"))
+        #: The index vector of each number: a few entries of 1 or -1, drawn from the word itself.
+        self.index = np.zeros((len(names), DIMENSIONS), dtype="i1")
+        for k in range(ENTRIES):
+            drawn = (seeds >> np.uint64(8 * k)).astype("i8")
+            self.index[np.arange(len(names)), drawn % DIMENSIONS] += (1 - 2 * (drawn // DIMENSIONS % 2)).astype("i1")
+
+    def number(self, word: bytes) -> int:
+        own = self.own.get(word)
+        return crc32(RUNS.sub(rb"\1+", word.translate(KINDS))) % SHAPES if own is None else own
+
+    def context_sums(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different ``numbers`` of a sequence of words, and for each the sum of its neighbours' index
+        vectors. A negative number is a gap between texts."""
+        near = np.where(numbers[:, None] >= 0, self.index[numbers], 0)
+        around = np.zeros_like(near)
+        for step in range(1, REACH + 1):
+            around[step:] += near[:-step]
+            around[:-step] += near[step:]
+        order = np.argsort(numbers, kind="stable")
+        order = order[numbers[order] >= 0]
+        found, starts = np.unique(numbers[order], return_index=True)
+        return found, np.add.reduceat(around[order], starts, axis=0, dtype="i8") if len(found) else around[:0].astype("i8")
 
 
-def _context_sums(batches):
-    """Context vectors from the texts of one task."""
-    places, signs = index_vectors()
-    known, total = Remembered(word_class), np.zeros(CLASSES * DIMENSIONS)
-    gap = [-1] * REACH  # keeps words of different texts apart
-    for batch in batches:
-        classes = np.concatenate([np.array([*map(known.__getitem__, text.split()), *gap]) for text in batch["text"]]
-                                 or [np.array(gap)])
-        for step in range(1, REACH + 1):
-            left, right = classes[:-step], classes[step:]
-            inside = (left >= 0) & (right >= 0)
-            pairs, count = np.unique(left[inside] * CLASSES + right[inside], return_counts=True)
-            left, right = divmod(pairs, CLASSES)
-            for k in range(ENTRIES):
-                np.add.at(total, left * DIMENSIONS + places[right, k], signs[right, k] * count)
-                np.add.at(total, right * DIMENSIONS + places[left, k], signs[left, k] * count)
-    vectors = total.reshape(CLASSES, DIMENSIONS)
-    some = np.flatnonzero(vectors.any(axis=1))
-    yield pd.DataFrame({"place": (some[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel(),
-                        "value": vectors[some].ravel()})
-
-
-def context_vectors(documents: DataFrame) -> np.ndarray:
-    """Centred context vectors of unit length for all classes, from all texts."""
+def context_vectors(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Centred context vectors of unit length for all numbers, from all texts."""
     prepare_workers(documents.sparkSession)
-    sums = (documents.select(text_or_empty().cast("binary").alias("text"))
-            .mapInPandas(_context_sums, "place long, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).toPandas())
-    vectors = np.zeros(CLASSES * DIMENSIONS)
-    vectors[sums["place"]] = sums["value"]
-    vectors = vectors.reshape(CLASSES, DIMENSIONS)
+    columns = [f"v{i}" for i in range(DIMENSIONS)]
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, total, waiting, size = Remembered(vocabulary.number), np.zeros(vocabulary.index.shape, dtype="i8"), [], 0
+
+        def add() -> None:
+            numbers = np.concatenate([np.empty(0, "i8"), *waiting])
+            found, near = vocabulary.context_sums(numbers)
+            total[found] += near
+
+        for batch in batches:
+            for text in batch["text"]:
+                waiting.append(np.array([*map(known.__getitem__, text.split()), *[-1] * REACH]))
+                size += len(waiting[-1])
+                if size >= TOGETHER:
+                    add()
+                    waiting, size = [], 0
+        add()
+        some = np.flatnonzero(total.any(axis=1))
+        yield pd.DataFrame(total[some], columns=columns).assign(number=some)
+
+    found = (documents.select(text_or_empty().cast("binary").alias("text"))
+             .mapInPandas(sums, ", ".join(f"{c} long" for c in [*columns, "number"]))
+             .groupBy("number").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
+    vectors = np.zeros(vocabulary.index.shape)
+    vectors[found["number"]] = found[columns]
     some = vectors.any(axis=1)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    vectors[some] -= vectors[some].mean(axis=0)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    if some.any():
+        vectors[some] -= vectors[some].mean(axis=0)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype("f4")
 
 
 def pool(text: bytes, known: Remembered, vectors: np.ndarray) -> np.ndarray:
@@ -87,11 +110,13 @@ def pool(text: bytes, known: Remembered, vectors: np.ndarray) -> np.ndarray:
     words = text.split()
     if not words:
         return np.zeros(2 * DIMENSIONS + 2)
-    counts = np.bincount(np.fromiter(map(known.__getitem__, words), dtype="i8", count=len(words)))
-    some = np.flatnonzero(counts)
-    share, own = counts[some] / len(words), vectors[some]
-    mean = share @ own
-    return np.concatenate([mean, np.sqrt(np.maximum(share @ own**2 - mean**2, 0)),
+    total = np.zeros((2, DIMENSIONS))
+    numbers = np.fromiter(map(known.__getitem__, words), dtype="i8", count=len(words))
+    for i in range(0, len(words), TOGETHER):
+        own = vectors[numbers[i:i + TOGETHER]]
+        total += own.sum(axis=0, dtype="f8"), np.einsum("ij,ij->j", own, own, dtype="f8")
+    mean, square = total / len(words)
+    return np.concatenate([mean, np.sqrt(np.maximum(square - mean**2, 0)),
                            [1 - len(set(words)) / len(words), np.log1p(len(words)) / 10]])
 
 
@@ -143,12 +168,22 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, rows: int = LABELLED
     Word vectors come from all ``documents``, the network from at most ``rows`` labelled ones. A
     null text counts as empty; an empty text scores as the labels of such texts have it. Without
     labels every score is a half."""
-    vectors = context_vectors(documents)
+    spark = documents.sparkSession
+    vocabulary = Vocabulary(frequent_words(documents, WORDS))
+    sent = spark.sparkContext.broadcast((vocabulary.own, context_vectors(documents, vocabulary)))
+    job = uuid.uuid4().hex
+
+    def pooler():
+        """Pools texts in a worker, which remembers the numbers of words."""
+        own, vectors = sent.value
+        reader = Vocabulary([])
+        reader.own = own
+        known = held(job, "numbers", lambda: Remembered(reader.number))
+        return lambda texts: [pool(t, known, vectors) for t in texts]
 
     @F.pandas_udf("array<double>")
     def pooled(texts: pd.Series) -> pd.Series:
-        known = Remembered(word_class)
-        return pd.Series([pool(t, known, vectors) for t in texts], dtype=object)
+        return pd.Series(pooler()(texts), dtype=object)
 
     text = text_or_empty().cast("binary")
     sample = labelled_sample(documents, labels, "quality", rows).select("label", pooled(text).alias("x")).toPandas()
@@ -156,12 +191,12 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, rows: int = LABELLED
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = Remembered(word_class)
+        pool_all = pooler()
         for texts in batches:
             if network is None or texts.empty:
                 yield pd.Series(0.5, index=texts.index)
             else:
-                yield pd.Series(network.score(np.stack([pool(t, known, vectors) for t in texts])))
+                yield pd.Series(network.score(np.stack(pool_all(texts))))
 
     return lambda column: scored(F.coalesce(column, F.lit("")).cast("binary"))
 

@@ -3,9 +3,10 @@
 import random
 from zlib import crc32
 
+import numpy as np
 import pytest
 
-from revisio.llm.quality import document_quality
+from revisio.llm.quality import REACH, Vocabulary, context_vectors, document_quality
 from revisio.llm.toxicity import document_toxicity
 
 
@@ -52,3 +53,24 @@ def test_no_rows_and_no_labels(spark, corpus, scratch_dir):
     assert document_toxicity(spark, scratch_dir).first().predicted == 0
     spark.createDataFrame([], "doc_id long, text string").write.mode("overwrite").parquet(f"{scratch_dir}/documents.parquet")
     assert document_quality(spark, scratch_dir).count() == document_toxicity(spark, scratch_dir).count() == 0
+
+
+def test_context_vectors_sum_the_neighbours_of_each_word(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["one", "two", "three", "Rare1", "rare22", "x"], k=rng.randint(0, 9))) for _ in range(40)]
+    words = Vocabulary([b"one", b"two", b"three"])
+    want = np.zeros(words.index.shape)
+    for text in texts:
+        numbers = [words.number(w.encode()) for w in text.split()]
+        for i, n in enumerate(numbers):
+            for j in range(max(0, i - REACH), min(len(numbers), i + REACH + 1)):
+                if i != j:
+                    want[n] += words.index[numbers[j]]
+    some = want.any(axis=1)
+    want[some] /= np.linalg.norm(want[some], axis=1, keepdims=True)
+    want[some] -= want[some].mean(axis=0)
+    want[some] /= np.linalg.norm(want[some], axis=1, keepdims=True)
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").repartition(3)
+    assert np.allclose(context_vectors(docs, words), want, atol=1e-5)
+    assert words.number(b"Rare7") == words.number(b"Word2") != words.number(b"rare7")
+    assert not context_vectors(docs.limit(0), words).any()
