@@ -20,7 +20,7 @@ def prepare_workers(spark: SparkSession) -> None:
     unless the session sets another size than the default: results are several times as large."""
     ship_package(spark)
     if spark.conf.get(BATCH_BYTES) == DEFAULT_BYTES:
-        spark.conf.set(BATCH_BYTES, str(8 << 20))
+        spark.conf.set(BATCH_BYTES, str(2 << 20))
 
 
 _HELD: dict[str, dict] = {}

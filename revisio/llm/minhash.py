@@ -30,7 +30,7 @@ from revisio.sources.tables import load
 
 SKETCH, AGREE = 32, 16
 #: Documents, and shingles of their full sets, in one block of a list or group.
-BLOCK, BLOCK_SHINGLES = 512, 4_000_000
+BLOCK, BLOCK_SHINGLES = 512, 2_000_000
 #: Documents, on average, that every block of a large list or group meets first.
 FIRST = 24
 
@@ -134,16 +134,21 @@ def _exact_links(group: pd.DataFrame, percent: int) -> list[tuple]:
     return _stars(nodes, lambda i, rest: linked[i, rest])
 
 
-def links_within(rows: DataFrame, key: str, compare) -> DataFrame:
-    """Links ``(a, b)`` that join what ``compare`` links among the rows of each ``key``.
+def links_within(members: DataFrame, contents: DataFrame, key: str, compare) -> DataFrame:
+    """Links ``(a, b)`` that join what ``compare`` links among the nodes of each ``key``.
+
+    ``members`` have ``node``, ``key`` and ``blocks``, in how many parts their key is to be cut; ``contents`` have
+    each ``node`` once with what ``compare`` needs, and are read only for nodes that are to be compared.
+    ``compare`` gives the links within a table of both. Nodes that are already joined are not compared again."""
+    members = written(members)
+    large = members.where("blocks > 1")
+    first = members.where("blocks = 1").withColumn("block", F.lit(0).cast("long"))
+
+    def compared(dealt: DataFrame, *group: str) -> DataFrame:
+        return map_groups(dealt.join(contents, "node"), [key, *group], compare, "a long, b long")
 
-    ``rows`` have ``node``, what ``compare`` needs, and ``blocks``, in how many parts their key is to be cut.
-    ``compare`` gives the links within a table of rows. Nodes that are already joined are not compared again."""
-    rows = written(rows)
-    large, ends = rows.where("blocks > 1"), "a long, b long"
-    first = rows.where("blocks = 1").withColumn("block", F.lit(0).cast("long"))
     if large.isEmpty():
-        return map_groups(first, [key, "block"], compare, ends)
+        return compared(first, "block")
 
     def own(blocks: str) -> Column:
         return F.expr(f"pmod(xxhash64(node), {blocks})")
@@ -153,7 +158,7 @@ def links_within(rows: DataFrame, key: str, compare) -> DataFrame:
 
     meets_all = F.expr(f"pmod(xxhash64(node, 1), blocks * {BLOCK}) < {FIRST}")
     dealt = large.withColumn("block", F.explode(F.when(meets_all, each("blocks")).otherwise(F.array(own("blocks")))))
-    links = written(map_groups(first.unionByName(dealt), [key, "block"], compare, ends))
+    links = written(compared(first.unionByName(dealt), "block"))
 
     # what is joined by now is a part; the largest part of a key meets the others, and these each other
     large = (large.join(connected_components(links).withColumnRenamed("component", "part"), "node", "left")
@@ -163,6 +168,8 @@ def links_within(rows: DataFrame, key: str, compare) -> DataFrame:
         F.max_by("part", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.max("blocks").alias("blocks"))
         .where("n > n_main").select(key, "main", F.expr("ceil(blocks * n_main / n)").alias("mains"),
                                     F.expr("ceil(blocks * (n - n_main) / n)").alias("others")))
+    if apart.isEmpty():
+        return links
     large = large.join(apart, key)
     main, other = large.where("part = main"), large.where("part <> main")
     pairs = (main.withColumn("low", own("mains")).withColumn("high", F.explode(each("others")))
@@ -171,7 +178,7 @@ def links_within(rows: DataFrame, key: str, compare) -> DataFrame:
     among = (other.withColumn("mine", own("others")).withColumn("yours", F.explode(each("others")))
              .where("others = 1 or mine <> yours").withColumn("low", F.least("mine", "yours"))
              .withColumn("high", F.greatest("mine", "yours")).drop("mine", "yours").withColumn("side", F.lit(1)))
-    return links.unionByName(map_groups(pairs.unionByName(among), [key, "side", "low", "high"], compare, ends))
+    return links.unionByName(compared(pairs.unionByName(among), "side", "low", "high"))
 
 
 def candidate_links(sketches: DataFrame) -> DataFrame:
@@ -192,10 +199,10 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
     postings = (rarest.join(nodes, "node")
                 .withColumn("agree", F.expr(f"least({AGREE}, ceil(octet_length(sketch) / 16))"))
                 .withColumn("taken", F.expr("slice(all, 1, cast(greatest(0, n - agree + 1) as int))"))
-                .select("node", "sketch", F.explode(F.expr(
+                .select("node", F.explode(F.expr(
                     "array_distinct(transform(taken, x -> struct(x.documents, x.list)))")).alias("l"))
-                .select("node", "sketch", "l.list", F.expr(f"ceil(l.documents / {BLOCK})").alias("blocks")))
-    return links_within(postings, "list", _estimated_links).distinct()
+                .select("node", "l.list", F.expr(f"ceil(l.documents / {BLOCK})").alias("blocks")))
+    return links_within(postings, nodes, "list", _estimated_links).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -226,9 +233,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     texts = keep_keys(docs.select(F.xxhash64("doc_id", "text").alias("row"), "text"), members, "row")
     # joined by the set's own fingerprint, so it doesn't matter whether ids are missing or repeated
-    sets = (texts.select(full_set(F.coalesce("text", F.lit("")).cast("binary")).alias("s")).select("s.*")
-            .join(members.join(sizes, "component").select("node", "component", "blocks"), "node"))
-    links = links_within(sets, "component", partial(_exact_links, percent=percent))
+    sets = texts.select(full_set(F.coalesce("text", F.lit("")).cast("binary")).alias("s")).select("s.*")
+    links = links_within(members.join(sizes, "component").select("node", "component", "blocks"), sets, "component",
+                         partial(_exact_links, percent=percent))
     found = connected_components(links)
 
     grouped = cut_lineage(sketches.select("doc_id", "n_shingles", "node").join(found, "node", "left")
