@@ -26,6 +26,7 @@ from revisio.operators.factors import (
     score_standardized,
     standardized_pc1,
 )
+from revisio.operators.positions import with_position
 from revisio.operators.rollup import first_valid_by_period, sum_by_period
 from revisio.sources.sinks import publish_table
 from revisio.sources.tables import conform, load
@@ -417,19 +418,25 @@ def event_frame_for(spark: SparkSession, base_dir: str, columns) -> DataFrame:
     return event_rows(load(spark, base_dir, "policy_events"))
 
 
-def factor_windows(events: DataFrame, size: int = 40) -> DataFrame:
+def factor_windows(events: DataFrame, size: int = 40, block: int = 10_000) -> DataFrame:
     """The policy factor's loadings on every ``size`` consecutive announcements of an area.
 
     ``events`` are distinct, dated rows; those with finite ed1..ed4 count. Covariances come from a
-    sliding frame over the area's announcements; workers solve a table of 4-by-4 matrices at once."""
-    area = Window.partitionBy("area").orderBy("date", "event_id")
-    frame = area.rowsBetween(1 - size, 0)
+    sliding frame over ``block`` announcements and the ``size - 1`` before them, so an area with many is
+    shared by many tasks; workers solve a table of 4-by-4 matrices at once."""
     pairs = [(a, b) for i, a in enumerate(PC_COLUMNS) for b in PC_COLUMNS[i:]]
-    rows = (events.filter(_complete(PC_COLUMNS))
+    numbered = with_position(events.filter(_complete(PC_COLUMNS)).select(
+        "event_id", "area", "date", F.year("date").alias("year"), *PC_COLUMNS), ["area"], ["year"], ["date", "event_id"], "_n")
+    own = F.floor((F.col("_n") - 1) / block)
+    # the last rows of a block also open the next, where windows begin that end there
+    blocks = F.sequence(own, F.floor((F.col("_n") + size - 2) / block))
+    in_block = Window.partitionBy("area", "_block").orderBy("_n")
+    frame = in_block.rowsBetween(1 - size, 0)
+    rows = (numbered.withColumn("_block", F.explode(blocks))
             .select("event_id", "area", F.first("date").over(frame).alias("start_date"), F.col("date").alias("end_date"),
-                    F.row_number().over(area).alias("_n"),
+                    "_n", (F.col("_block") == own).alias("_own"),
                     F.array(*[F.covar_pop(a, b).over(frame) for a, b in pairs]).alias("_c"))
-            .filter(F.col("_n") >= size).drop("_n"))
+            .filter((F.col("_n") >= size) & F.col("_own")).drop("_n", "_own"))
     at = np.triu_indices(len(PC_COLUMNS))
     loadings = [f"load_{c}" for c in PC_COLUMNS]
 

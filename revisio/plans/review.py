@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revisio.operators.dedupe import keep_row
+from revisio.operators.positions import with_position
 from revisio.operators.textdiff import diff_count_batches, diff_ops_batches
 from revisio.session import ship_package, state_dir
 from revisio.sources.sinks import new_run_dir, publish as publish_run, utc_time, write_json
@@ -24,6 +25,8 @@ from revisio.sources.tables import load
 STATUSES = ["pending", "accepted", "rejected"]
 CATEGORIES = ["grammar", "style", "content"]
 CONTEXT_CHARS = 140
+#: Suggestions that are ranked together.
+QUEUE_RANGE = 10_000
 
 
 # ---------------------------------------------------------------- building blocks
@@ -110,17 +113,21 @@ def review_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, base_dir: str, category: str = "all") -> DataFrame:
-    """Review queue: pending first, then by original number; trimmed surrounding context."""
+    """Review queue: pending first, then by original number; trimmed surrounding context.
+
+    A run is ranked in ranges of its numbers, so that many tasks share a large one."""
     o = _review_overlay(spark, base_dir, extra_cols=("context_before", "context_after"))
     if category != "all":
         o = o.filter(F.col("category") == category)
-    rank = F.when(F.col("status") == "pending", 0).otherwise(1)
-    w = Window.partitionBy("run_id").orderBy(rank, F.col("seq"), F.col("id"))
-    return o.select(
-        "run_id", "id", F.row_number().over(w).alias("position"), F.col("seq").alias("number"),
-        "category", "status", "replacement_text",
+    o = o.select(
+        "run_id", "id", F.col("seq").alias("number"), "category", "status", "replacement_text",
         F.expr(f"right(coalesce(context_before, ''), {CONTEXT_CHARS})").alias("ctx_before"),
-        F.expr(f"left(coalesce(context_after, ''), {CONTEXT_CHARS})").alias("ctx_after"))
+        F.expr(f"left(coalesce(context_after, ''), {CONTEXT_CHARS})").alias("ctx_after"),
+        F.when(F.col("status") == "pending", 0).otherwise(1).alias("turn"),
+        F.floor(F.col("seq") / QUEUE_RANGE).alias("range"))
+    return with_position(o, ["run_id"], ["turn", "range"], ["number", "id"]).select(
+        "run_id", "id", F.col("position").cast("int").alias("position"), "number", "category", "status",
+        "replacement_text", "ctx_before", "ctx_after")
 
 
 def edit_token_diff(spark: SparkSession, base_dir: str) -> DataFrame:

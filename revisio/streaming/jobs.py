@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from revisio.functions.clean import finite
 from revisio.functions.dates import month_label, parse_event_date, quarter_index
 from revisio.operators.dedupe import keep_row
-from revisio.streaming.store import (batch_ids, batch_path, latest_per_key, next_batch_id, read_versions,
-                                     write_batch)
+from revisio.streaming.store import (PART_COL, batch_ids, current_parts, latest_per_key, next_batch_id, read_parts,
+                                     read_versions, write_batch, write_parts)
 
 
 #: Every so many micro-batches one is stored together with all before it.
@@ -209,18 +209,24 @@ def ingest_feed_files(source: DataFrame, state_root: str) -> DataFrame:
 # ---------------------------------------------------------------- batch merges
 
 def merge_batches(spark: SparkSession, batches: Sequence[DataFrame], target_root: str, keys: Sequence[str],
-                  order: Sequence[str]) -> DataFrame:
+                  order: Sequence[str], part_by: str = "'all'") -> DataFrame:
     """Merge batches, in order, into a keyed target: per key the row with the largest ``order``
-    seen so far replaces the stored row whole; nothing is deleted. Each merge writes a new
-    version of the target, so re-applying a batch yields the same content."""
+    seen so far replaces the stored row whole; nothing is deleted, and re-applying a batch yields the
+    same content.
+
+    ``part_by`` is an SQL expression of the keys, such as a date's year, that cuts the target into parts
+    (a few thousand at most). A batch reads and rewrites only the parts that it has rows for."""
     schema = batches[0].schema
     for b in batches:
-        bid, finished = next_batch_id(spark, target_root), batch_ids(spark, target_root)
-        current = read_versions(spark, target_root, schema)
-        current = current.filter(F.col("batch") == (finished[-1] if finished else -1)).drop("batch")
-        merged = keep_row(current.unionByName(b.select(*schema.names)), keys, order, keep="last")
-        write_batch(merged.select(*schema.names), target_root, bid)
-    return spark.read.schema(schema).parquet(batch_path(target_root, batch_ids(spark, target_root)[-1]))
+        rows = b.select(*schema.names, F.coalesce(F.expr(part_by).cast("string"), F.lit("none")).alias(PART_COL))
+        touched = [r[0] for r in rows.select(PART_COL).distinct().collect()]
+        if not touched:
+            continue
+        bid, parts = next_batch_id(spark, target_root), current_parts(spark, target_root)
+        stored = read_parts(spark, target_root, schema, {p: parts[p] for p in touched if p in parts})
+        merged = keep_row(stored.unionByName(rows), [*keys, PART_COL], order, keep="last")
+        write_parts(merged.select(*schema.names, PART_COL), target_root, bid, parts | dict.fromkeys(touched, bid))
+    return read_parts(spark, target_root, schema, current_parts(spark, target_root)).select(*schema.names)
 
 
 def cut_batches(df: DataFrame, col: str, cuts: Sequence) -> list[DataFrame]:

@@ -66,3 +66,41 @@ def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def next_batch_id(spark: SparkSession, root: str) -> int:
     """One more than the largest batch begun so far (0 for a new table)."""
     return max(batch_ids(spark, root, finished=False), default=-1) + 1
+
+
+# ---------------------------------------------------------------- tables kept in parts
+
+PART_COL = "key_part"
+PARTS_SCHEMA = T.StructType([T.StructField(PART_COL, T.StringType()), T.StructField("written_by", T.LongType())])
+
+
+def _lists(root: str) -> str:
+    return os.path.join(root, "parts")
+
+
+def current_parts(spark: SparkSession, root: str) -> dict[str, int]:
+    """The batch that holds each part of the table under ``root`` by its latest finished list."""
+    lists = _lists(root)
+    rows = read_versions(spark, lists, PARTS_SCHEMA, batch_ids(spark, lists)[-1:]).collect()
+    return {r[PART_COL]: r.written_by for r in rows}
+
+
+def read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: dict[str, int]) -> DataFrame:
+    """The rows of ``parts``, with the part's name in ``key_part``. No other folder is read."""
+    of_batch: dict[int, list[str]] = {}
+    for part, bid in parts.items():
+        of_batch.setdefault(bid, []).append(part)
+    found = read_versions(spark, root, T.StructType([*schema.fields, PARTS_SCHEMA[PART_COL]]), sorted(of_batch))
+    wanted = F.lit(False)
+    for bid, names in of_batch.items():
+        wanted = wanted | ((F.col(BATCH_COL) == bid) & F.col(PART_COL).isin(names))
+    return found.filter(wanted).drop(BATCH_COL)
+
+
+def write_parts(df: DataFrame, root: str, batch_id: int, parts: dict[str, int]) -> None:
+    """Write the parts in ``df`` anew as batch ``batch_id``, then ``parts``, the list of where all parts are now.
+
+    The new rows count once the list is finished, so a write that was killed changes nothing."""
+    spark = df.sparkSession
+    write_batch(df.hint("rebalance", PART_COL), root, batch_id, partition_by=[PART_COL])
+    write_batch(spark.createDataFrame(sorted(parts.items()), PARTS_SCHEMA).coalesce(1), _lists(root), batch_id)

@@ -46,6 +46,8 @@ def test_factor_windows_match_numpy(spark):
         assert got[last].share == pytest.approx(values[-1] / 4)
         assert got[last].start_date == dt.date(2020, 1, 1) + dt.timedelta((last - size + 1) // 2)
     assert got[105].share is None and got[105].load_ed4 is None
+    for block in (2, 5, 7):  # however the announcements are shared out
+        assert {r.event_id: r for r in events.factor_windows(df, size, block).collect()} == got
 
 
 def test_rate_responses_count_events_while_the_rate_lives(spark):

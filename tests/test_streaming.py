@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from revisio.streaming import jobs
 
 
@@ -45,6 +47,20 @@ def test_merge_after_a_killed_write_keeps_all_rows(spark, scratch_dir):
     assert sorted(r.area for r in out.collect()) == ["A", "B", "C"]
 
 
+def test_merge_rewrites_only_the_parts_it_touches(spark, scratch_dir):
+    target, schema = os.path.join(scratch_dir, "target"), "area string, month string, row_no long"
+
+    def merge(*rows):
+        out = jobs.merge_batches(spark, [spark.createDataFrame(list(rows), schema)], target, ["area", "month"], ["row_no"], "left(month, 4)")
+        return sorted(map(tuple, out.collect()), key=str), {r[0].rsplit("/", 2)[1]: r[0] for r in out.select(F.input_file_name()).collect()}
+
+    _, before = merge(("A", "2000-01", 1), ("A", "2001-01", 2), ("B", "2001-02", 3), ("A", None, 4))
+    rows, after = merge(("A", "2001-01", 9), ("A", "2002-01", 5))
+    assert rows == sorted([("A", "2000-01", 1), ("A", "2001-01", 9), ("B", "2001-02", 3), ("A", None, 4), ("A", "2002-01", 5)], key=str)
+    assert {p for p in before if after[p] == before[p]} == {"key_part=2000", "key_part=none"}
+    assert merge()[1] == after  # a batch without rows writes nothing
+
+
 def test_preferred_file_without_values_takes_over_its_area(spark, scratch_dir):
     from revisio.plans.daily import daily_table
 
@@ -63,8 +79,6 @@ def test_preferred_file_without_values_takes_over_its_area(spark, scratch_dir):
 def test_revision_stream_follows_respondents_who_change_area(spark, scratch_dir):
     import random
 
-    from pyspark.sql import functions as F
-
     from revisio.plans.survey import LEVELS, revision_distribution, revisions_from_responses
 
     rng, t0 = random.Random(3), dt.datetime(2000, 1, 1)
