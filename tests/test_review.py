@@ -57,3 +57,13 @@ def test_progress_queue_and_publish(spark, scratch_dir):
     assert pub == [("r2", "s1")]
     rates = {r.category: (r.n, r.accepted, r.rejected, r.accept_rate) for r in review.acceptance_rate_by_category(spark, base).collect()}
     assert rates["Grammar"] == (1, 0, 1, 0.0) and rates[None] == (1, 0, 1, 0.0) and rates["style"][3] is None
+
+
+def test_payloads_hold_every_current_decision_in_run_order(spark, scratch_dir):
+    base = _tables(spark, scratch_dir)
+    out = review.decision_payload_export(spark, base, decided_at=T0, publish=True, out_dir=f"{scratch_dir}/payloads")
+    got = {r.run_id: (r.publish, r.n_accepted, [tuple(d) for d in r.decisions]) for r in out.collect()}
+    assert got == {
+        "r1": (True, 0, [("s1", None, None), ("s2", "pending", ""), ("s3", "rejected", "b"), ("s4", "rejected", "q")]),
+        "r2": (True, 1, [("s1", "accepted", "V")])}
+    assert out.select("decided_at").distinct().count() == 1
