@@ -91,3 +91,38 @@ def test_sample_drops_the_pandemic_year_and_lower_bound_months(spark, scratch_di
     blocks = {r.month: tuple(r)[2:] for r in macro.contiguous_blocks(spark, base, p=1).collect()}
     assert blocks == {"1993-01": (1, 1, False, False), "2020-02": (2, 1, False, False), "2021-05": (3, 2, True, False),
                       "2021-06": (3, 2, True, True)}
+
+
+def test_macro_table_fills_gaps_from_each_source(spark):
+    from revisio.plans.events import MONTHLY_SUM_COLUMNS
+
+    def table(schema, *rows):
+        names = [f.split()[0] for f in schema.split(", ")]
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+    months = table(
+        MACRO_SCHEMA,
+        {"row_no": 1, "area": "A", "daten": dt.date(2000, 1, 1), "tffr": 9.0},  # replaced by the next row
+        {"row_no": 2, "area": "A", "daten": dt.date(2000, 1, 1), "tffr": 5.0, "cpiaucsl": math.e, "indpro": 50.0,
+         "var_logip": 7.0, "ebp": 0.3, "nfp_12m": 9.0},
+        {"row_no": 3, "area": "A", "daten": dt.date(2000, 3, 1), "tffr": 5.5, "var_y2": 2.5, "cpiaucsl": -1.0})
+    event_schema = "area string, month string, date date, " + ", ".join(
+        f"{c} double" for c in dict.fromkeys([*MONTHLY_SUM_COLUMNS, *macro.MARKET_CONTROLS]))
+    announcements = table(
+        event_schema,
+        {"area": "A", "month": "2000-01", "date": dt.date(2000, 1, 5), "ust2y": 0.25, "nfp_12m": 1.0},
+        {"area": "A", "month": "2000-01", "date": dt.date(2000, 1, 20), "ust2y": 0.5, "nfp_surp": 0.7},
+        {"area": "A", "month": "2000-02", "date": dt.date(2000, 2, 2), "ust2y": 4.0})  # no macro month
+    yields = table("area string, month string, rate_2y double", {"area": "A", "month": "2000-01", "rate_2y": 1.5},
+                   {"area": "A", "month": "2000-03", "rate_2y": 8.0})
+    staff = _staff(spark, [("A", "20000118", "20000112", "gRGDP", 1.0, 2.0, 3.0, None, None, None)])
+    out = macro.macro_table(months, announcements, yields, staff)
+    assert out.columns == macro.MACRO_TABLE_COLUMNS
+    got = {r.month: r for r in out.collect()}
+    assert set(got) == {"2000-01", "2000-03"}
+    first, second = got["2000-01"], got["2000-03"]
+    assert (first.tffr, first.dtffr, first.var_logip, first.var_ebp, first.var_y2) == (5.0, None, 7.0, 0.3, 1.5)
+    assert first.var_logcpi == pytest.approx(100)
+    assert (first.nfp_surp, first.nfp_12m, first.ust2y, first.sp500) == (0.7, 9.0, 0.75, None)
+    assert (first.gRGDPF0, first.gRGDPF2, first.UNEMPF0) == (2.0, None, None)
+    assert (second.dtffr, second.var_y2, second.var_logcpi, second.ust2y, second.gRGDPF0) == (0.5, 2.5, None, None, None)
