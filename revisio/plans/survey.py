@@ -8,7 +8,9 @@ variant serves very large panels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisio.functions.clean import finite, is_finite
@@ -32,6 +34,20 @@ ANSWER_COLUMNS = ["response_id", "area", "respondent_id", "year", "quarter", "va
 
 # ---------------------------------------------------------------- building blocks
 
+def column_statistics(rows: DataFrame, keys: Sequence[str], values: dict[str, Column], name: str,
+                      statistics: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """The ``statistics`` of each of several ``values`` per group: one row per group and value, named in ``name``.
+
+    Rows stay as wide as they are and meet by group before any exact percentile is built, because a
+    percentile's partial results, and a copy of the row per value, take several times the room."""
+    cells = rows.select(*keys, *[v.alias(f"_v{i}") for i, v in enumerate(values.values())]).repartition(*keys)
+    found = [statistics(F.col(f"_v{i}")) for i in range(len(values))]
+    wide = cells.groupBy(*keys).agg(*[c.alias(f"_{i}_{k}") for i, stats in enumerate(found) for k, c in stats.items()])
+    return wide.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(label).alias(name), *[F.col(f"_{i}_{k}").alias(k) for k in found[i]])
+        for i, label in enumerate(values)])))
+
+
 def latest_answers(responses: DataFrame) -> DataFrame:
     """One answer per respondent, year, quarter and variable: latest ``submitted_at``, ties to the
     larger ``response_id``. Exact repeats collapse because they share both."""
@@ -203,12 +219,14 @@ def survey_horizons_long(spark: SparkSession, base_dir: str, include_lagged: boo
 
 def survey_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consensus per area, variable, quarter and horizon: count, mean, median and sample sd."""
-    long = horizons_long(survey_latest_answers(spark, base_dir), include_lagged=True)
-    g = long.groupBy("area", "variable", "year", "quarter", "label").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.percentile("value", F.lit(0.5)).alias("median"), F.stddev_samp("value").alias("_sd"))
-    return g.select("area", "variable", "year", "quarter", "label", "n", "mean", "median",
-                    F.when(F.col("n") >= 2, F.col("_sd")).alias("sd"))
+    latest = latest_by_respondent(load(spark, base_dir, "survey_responses"))
+
+    def statistics(v: Column) -> dict[str, Column]:
+        return {"n": F.count(v), "mean": F.avg(v), "median": F.percentile(v, F.lit(0.5)),
+                "sd": F.when(F.count(v) >= 2, F.stddev_samp(v))}
+
+    return column_statistics(latest, ["area", "variable", "year", "quarter"],
+                             {label: finite(c) for label, c in zip(LEVEL_LABELS, LEVELS)}, "label", statistics)
 
 
 def revision_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:

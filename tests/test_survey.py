@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
+from made_tables import write_tables
 from revisio.plans import survey
 
 NAN = float("nan")
@@ -57,3 +58,11 @@ def test_year_roll_shifts_annual_horizons(spark):
     assert revs["C"] == pytest.approx(0.5)   # 4.5 - previous yr_d
     assert revs["D"] is None                 # no earlier target in a first quarter
     assert revs["-1"] is None                # the resubmission has no q_m1
+
+
+@pytest.mark.parametrize("job", [survey.survey_consensus])
+def test_answers_are_not_copied_per_horizon_before_they_are_summed_up(spark, scratch_dir, job):
+    answers = [_answer(i, i, 2001, 1, "cpi", i, q0=float(i), q1=NAN) for i in range(1, 4)]
+    base = write_tables(spark, scratch_dir, {"survey_responses": _frame(spark, answers)})
+    plan = job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 1 and plan.index("Generate ") < plan.index("Aggregate ")
