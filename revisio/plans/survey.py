@@ -29,6 +29,9 @@ GDP_HORIZONS = ["-1", "0", "1", "2", "3", "B", "C", "D", "10Y"]
 REVISION_TOLERANCE = {"cpi": 0.0, "rgdp": 0.05}
 HORIZONS_BY_VARIABLE = {"cpi": CPI_HORIZONS, "rgdp": GDP_HORIZONS}
 
+REVISION_LABELS = ["-1", "0", "1", "2", "3", "B", "C", "D", "5Y", "10Y"]
+REVISION_KEY = ["area", "respondent_id", "year", "quarter", "variable"]
+
 ANSWER_COLUMNS = ["response_id", "area", "respondent_id", "year", "quarter", "variable"] + LEVELS + ["submitted_at"]
 
 
@@ -66,7 +69,7 @@ def panel_revisions(latest: DataFrame) -> DataFrame:
     cur = latest.select("area", "respondent_id", "year", "quarter", "variable",
                         quarter_index("year", "quarter").alias("qi"),
                         *[finite(c).alias(c) for c in LEVELS])
-    return _revisions_from(cur)
+    return _revisions_from(cur).select(*REVISION_KEY, F.inline("revisions"))
 
 
 def latest_by_respondent(responses: DataFrame) -> DataFrame:
@@ -79,7 +82,13 @@ def latest_by_respondent(responses: DataFrame) -> DataFrame:
 
 
 def revisions_from_responses(responses: DataFrame) -> DataFrame:
-    """Revisions straight from raw answers with a single shuffle on ``(respondent_id, variable)``.
+    """``revision_arrays`` of raw answers with one row per horizon."""
+    return revision_arrays(responses).select(*REVISION_KEY, F.inline("revisions"))
+
+
+def revision_arrays(responses: DataFrame) -> DataFrame:
+    """Revisions straight from raw answers with a single shuffle on ``(respondent_id, variable)``; one row
+    per answer, whose ``revisions`` hold horizon and revision in the order of ``REVISION_LABELS``.
 
     The latest submission per quarter and the previous-quarter lookups are both windows within a
     respondent's own history, so one hash partitioning serves the dedupe and the lookups.
@@ -117,7 +126,7 @@ def _revisions_from(cur: DataFrame) -> DataFrame:
         ("10Y", F.col("y10") - F.col("p_y10")),
     ]
     arr = F.array(*[F.struct(F.lit(lbl).alias("horizon"), v.cast("double").alias("revision")) for lbl, v in revs])
-    return j.select("area", "respondent_id", "year", "quarter", "variable", F.inline(arr))
+    return j.select(*REVISION_KEY, arr.alias("revisions"))
 
 
 def revision_distribution(revisions: DataFrame, variable: str, revised_only: bool = True,
@@ -310,14 +319,14 @@ def revision_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
     fewer than two revisions. Complements the share who revise: many small moves and a few large
     ones can share a median but not a spread.
     """
-    r = survey_panel_revisions(spark, base_dir)
-    g = r.groupBy("area", "variable", "year", "quarter", "horizon").agg(
-        F.count("revision").alias("n"), F.stddev_pop("revision").alias("_sd"),
-        F.percentile("revision", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    two = F.col("n") >= 2
-    return g.select("area", "variable", "year", "quarter", "horizon", "n",
-                    F.when(two, F.col("_sd")).alias("sd"),
-                    F.when(two, F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
+    def statistics(v: Column) -> dict[str, Column]:
+        quartiles, two = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))), F.count(v) >= 2
+        return {"n": F.count(v), "sd": F.when(two, F.stddev_pop(v)), "iqr": F.when(two, quartiles[1] - quartiles[0])}
+
+    return column_statistics(revision_arrays(load(spark, base_dir, "survey_responses")),
+                             ["area", "variable", "year", "quarter"],
+                             {label: F.col("revisions")[i]["revision"] for i, label in enumerate(REVISION_LABELS)},
+                             "horizon", statistics)
 
 
 def releases_by_survey(releases: DataFrame, ahead: dict[str, int]) -> DataFrame:

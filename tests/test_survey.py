@@ -60,7 +60,7 @@ def test_year_roll_shifts_annual_horizons(spark):
     assert revs["-1"] is None                # the resubmission has no q_m1
 
 
-@pytest.mark.parametrize("job", [survey.survey_consensus])
+@pytest.mark.parametrize("job", [survey.survey_consensus, survey.revision_dispersion])
 def test_answers_are_not_copied_per_horizon_before_they_are_summed_up(spark, scratch_dir, job):
     answers = [_answer(i, i, 2001, 1, "cpi", i, q0=float(i), q1=NAN) for i in range(1, 4)]
     base = write_tables(spark, scratch_dir, {"survey_responses": _frame(spark, answers)})
