@@ -26,8 +26,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     """Write one batch's rows, replacing any earlier attempt of the same batch.
 
     ``partition_by`` lays the batch out by period so later reads can prune to the periods a new
-    batch touches."""
-    w = df.write.mode("overwrite")
+    batch touches. A period's rows meet in one task first (in several if they are many), so the number
+    of files follows the periods and not the tasks as well."""
+    w = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(batch_path(root, batch_id))
@@ -102,5 +103,5 @@ def write_parts(df: DataFrame, root: str, batch_id: int, parts: dict[str, int])
 
     The new rows count once the list is finished, so a write that was killed changes nothing."""
     spark = df.sparkSession
-    write_batch(df.hint("rebalance", PART_COL), root, batch_id, partition_by=[PART_COL])
+    write_batch(df, root, batch_id, partition_by=[PART_COL])
     write_batch(spark.createDataFrame(sorted(parts.items()), PARTS_SCHEMA).coalesce(1), _lists(root), batch_id)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from revisio.streaming import jobs
+from revisio.streaming.store import read_versions, write_batch
 
 
 def test_merge_batches_keeps_largest_and_reapplies_cleanly(spark, scratch_dir):
@@ -103,3 +104,11 @@ def test_revision_stream_follows_respondents_who_change_area(spark, scratch_dir)
         got = jobs.revision_distribution_stream(source, state)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(got.columns).collect()), key=repr)
     assert got.filter("area = 'C'").count() == 0 < got.filter("area = 'D'").count()
+
+
+def test_a_stored_period_has_one_file_however_many_tasks_had_its_rows(spark, scratch_dir):
+    rows = spark.range(0, 400, 1, 8).select((F.col("id") % 5).alias("period"), "id")
+    write_batch(rows, scratch_dir, 0, partition_by=["period"])
+    files = [f for _, _, names in os.walk(scratch_dir) for f in names if f.endswith(".parquet")]
+    assert len(files) == 5
+    assert read_versions(spark, scratch_dir, rows.schema).count() == 400
