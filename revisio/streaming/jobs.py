@@ -137,36 +137,30 @@ def revision_distribution_stream(source: DataFrame, state_root: str, revised_onl
 def monthly_rollup_stream(source: DataFrame, state_root: str) -> DataFrame:
     """Monthly sums of announcement responses kept current from a stream of raw events.
 
-    The streaming aggregate keeps the last row (largest event_id) per area and date, so a late or
-    re-sent row revises its date exactly once. Each micro-batch then recomputes the sums of the
-    months its updated dates belong to.
+    Each micro-batch stores its last row (largest event_id) per area and date, laid out by year, and then
+    recomputes the sums of the months that these dates belong to from all stored rows. So a late or re-sent
+    row revises its date exactly once, and the stream holds no state between batches.
     """
     from revisio.plans.events import BREAKEVENS, MONTHLY_SUM_COLUMNS
 
     spark = source.sparkSession
     raw_cols = sorted({c for _, n, r in BREAKEVENS for c in (n, r)} | set(MONTHLY_SUM_COLUMNS) - {b for b, _, _ in BREAKEVENS})
     ev = source.withColumn("date", parse_event_date("date_text")).filter(F.col("date").isNotNull())
-    per_date = ev.groupBy("area", "date").agg(
-        F.max_by(F.struct("event_id", *raw_cols), F.col("event_id")).alias("row"))
-    dates_root = os.path.join(state_root, "dates")
-    months_root = os.path.join(state_root, "months")
+    rows = ev.select("area", "date", month_label("date").alias("month"), F.year("date").alias("year"), "event_id", *raw_cols)
+    dates_root, months_root = os.path.join(state_root, "dates"), os.path.join(state_root, "months")
 
     def step(batch: DataFrame, bid: int) -> None:
-        rows = batch.select("area", "date", *[F.col(f"row.{c}").alias(c) for c in ["event_id"] + raw_cols])
-        rows = rows.withColumn("month", month_label("date"))
-        write_batch(rows, dates_root, bid, partition_by=["month"])
-        touched = (spark.read.option("basePath", os.path.join(dates_root, f"batch={bid:012d}"))
-                        .parquet(os.path.join(dates_root, f"batch={bid:012d}"))
-                        .select("area", "month").distinct())
-        # the store is laid out by month, so the semi-join prunes to the touched months
-        stored = read_versions(spark, dates_root, rows.schema).join(touched, ["area", "month"], "left_semi")
-        current = latest_per_key(stored, ["area", "date"])
+        write_batch(keep_row(batch, ["area", "date"], ["event_id"]), dates_root, bid, partition_by=["year"])
+        touched = read_versions(spark, dates_root, rows.schema, [bid]).select("area", "month", "year").distinct()
+        # the store is laid out by year, so the semi-join prunes to the touched years
+        stored = read_versions(spark, dates_root, rows.schema).drop("batch").join(touched, ["area", "month", "year"], "left_semi")
+        current = keep_row(stored, ["area", "date"], ["event_id"])
         vals = current.select("area", "month", *[finite(c).alias(c) for c in raw_cols])
         vals = vals.withColumns({b: F.col(n) - F.col(r) for b, n, r in BREAKEVENS})
         sums = vals.groupBy("area", "month").agg(*[F.sum(c).alias(c) for c in MONTHLY_SUM_COLUMNS])
         write_batch(sums, months_root, bid)
 
-    _run(per_date.writeStream.outputMode("update").foreachBatch(step), os.path.join(state_root, "checkpoint"))
+    _run(rows.writeStream.foreachBatch(step), os.path.join(state_root, "checkpoint"))
     v = spark.read.option("basePath", months_root).parquet(months_root)
     return latest_per_key(v, ["area", "month"]).select("area", "month", *MONTHLY_SUM_COLUMNS)
 

@@ -112,3 +112,21 @@ def test_a_stored_period_has_one_file_however_many_tasks_had_its_rows(spark, scr
     files = [f for _, _, names in os.walk(scratch_dir) for f in names if f.endswith(".parquet")]
     assert len(files) == 5
     assert read_versions(spark, scratch_dir, rows.schema).count() == 400
+
+
+def test_monthly_rollup_keeps_no_stream_state_and_revises_late_rows(spark, scratch_dir):
+    schema = "area string, event_id long, date_text string, " + ", ".join(
+        f"{c} double" for c in ["ust3m", "ust6m", "ust2y", "ust5y", "ust10y", "ust30y", "tips5y", "tips10y", "tips30y", "sp500", "usdjpy"])
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+
+    def land(*events):
+        rows = [(area, i, day, v, *[None] * 10) for area, i, day, v in events]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        out = jobs.monthly_rollup_stream(spark.readStream.schema(schema).parquet(landing), state)
+        return {(r.area, r.month): r.ust3m for r in out.collect()}
+
+    assert land(("A", 5, "2001-02-03", 1.0), ("A", 6, "2001-02-20", 2.0)) == {("A", "2001-02"): 3.0}
+    # an older row of a known date, a newer one, and a copy
+    assert land(("A", 4, "2001-02-03", 9.0), ("A", 7, "2001-02-20", 4.0), ("A", 5, "2001-02-03", 1.0),
+                ("B", 1, "2001-02-03", 8.0)) == {("A", "2001-02"): 5.0, ("B", "2001-02"): 8.0}
+    assert not os.path.exists(os.path.join(state, "checkpoint", "state"))
