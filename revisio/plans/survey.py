@@ -38,15 +38,17 @@ ANSWER_COLUMNS = ["response_id", "area", "respondent_id", "year", "quarter", "va
 # ---------------------------------------------------------------- building blocks
 
 def column_statistics(rows: DataFrame, keys: Sequence[str], values: dict[str, Column], name: str,
-                      statistics: Callable[[Column], dict[str, Column]]) -> DataFrame:
+                      statistics: Callable[[Column], dict[str, Column]], flags: Sequence[str] = ()) -> DataFrame:
     """The ``statistics`` of each of several ``values`` per group: one row per group and value, named in ``name``.
+    Boolean columns named in ``flags`` are true for a group if they are in any of its rows.
 
     Rows stay as wide as they are and meet by group before any exact percentile is built, because a
     percentile's partial results, and a copy of the row per value, take several times the room."""
-    cells = rows.select(*keys, *[v.alias(f"_v{i}") for i, v in enumerate(values.values())]).repartition(*keys)
+    cells = rows.select(*keys, *flags, *[v.alias(f"_v{i}") for i, v in enumerate(values.values())]).repartition(*keys)
     found = [statistics(F.col(f"_v{i}")) for i in range(len(values))]
-    wide = cells.groupBy(*keys).agg(*[c.alias(f"_{i}_{k}") for i, stats in enumerate(found) for k, c in stats.items()])
-    return wide.select(*keys, F.inline(F.array(*[
+    wide = cells.groupBy(*keys).agg(*[F.max(f).alias(f) for f in flags],
+                                    *[c.alias(f"_{i}_{k}") for i, stats in enumerate(found) for k, c in stats.items()])
+    return wide.select(*keys, *flags, F.inline(F.array(*[
         F.struct(F.lit(label).alias(name), *[F.col(f"_{i}_{k}").alias(k) for k in found[i]])
         for i, label in enumerate(values)])))
 
@@ -72,13 +74,16 @@ def panel_revisions(latest: DataFrame) -> DataFrame:
     return _revisions_from(cur).select(*REVISION_KEY, F.inline("revisions"))
 
 
-def latest_by_respondent(responses: DataFrame) -> DataFrame:
+def latest_by_respondent(responses: DataFrame, more: Sequence[str] = (), **about: Column) -> DataFrame:
     """Latest answer per quarter, hash-partitioned by ``(respondent_id, variable)`` so that later
-    windows over a respondent's history need no further shuffle."""
-    r = responses.select(*ANSWER_COLUMNS).repartition("respondent_id", "variable")
+    windows over a respondent's history need no further shuffle. ``about`` adds aggregates of all
+    submissions that the respondent made for the quarter, which may use the columns ``more``."""
+    r = responses.select(*ANSWER_COLUMNS, *more).repartition("respondent_id", "variable")
     w = Window.partitionBy("respondent_id", "variable", "year", "quarter").orderBy(
         F.col("submitted_at").desc(), F.col("response_id").desc())
-    return r.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    every = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    r = r.withColumns({"_rn": F.row_number().over(w), **{name: c.over(every) for name, c in about.items()}})
+    return r.filter(F.col("_rn") == 1).drop("_rn", *more)
 
 
 def revisions_from_responses(responses: DataFrame) -> DataFrame:
@@ -86,22 +91,24 @@ def revisions_from_responses(responses: DataFrame) -> DataFrame:
     return revision_arrays(responses).select(*REVISION_KEY, F.inline("revisions"))
 
 
-def revision_arrays(responses: DataFrame) -> DataFrame:
+def revision_arrays(responses: DataFrame, more: Sequence[str] = (), **about: Column) -> DataFrame:
     """Revisions straight from raw answers with a single shuffle on ``(respondent_id, variable)``; one row
     per answer, whose ``revisions`` hold horizon and revision in the order of ``REVISION_LABELS``.
 
     The latest submission per quarter and the previous-quarter lookups are both windows within a
-    respondent's own history, so one hash partitioning serves the dedupe and the lookups.
+    respondent's own history, so one hash partitioning serves the dedupe and the lookups. ``more`` and
+    ``about`` add columns as in ``latest_by_respondent``.
     """
-    latest = latest_by_respondent(responses)
-    cur = latest.select("area", "respondent_id", "year", "quarter", "variable",
+    latest = latest_by_respondent(responses, more, **about)
+    cur = latest.select("area", "respondent_id", "year", "quarter", "variable", *about,
                         quarter_index("year", "quarter").alias("qi"),
                         *[finite(c).alias(c) for c in LEVELS])
-    return _revisions_from(cur)
+    return _revisions_from(cur, list(about))
 
 
-def _revisions_from(cur: DataFrame) -> DataFrame:
-    """Revision rows from answers carrying ``qi`` (one answer per respondent, variable and qi)."""
+def _revisions_from(cur: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Revision rows from answers carrying ``qi`` (one answer per respondent, variable and qi), with the
+    columns ``keep``."""
     w = Window.partitionBy("respondent_id", "variable").orderBy("qi")
     prev_cols = ["q0", "q1", "q2", "q3", "q4", "yr_b", "yr_c", "yr_d", "y5"]
     at_prev = w.rangeBetween(-1, -1)
@@ -126,7 +133,19 @@ def _revisions_from(cur: DataFrame) -> DataFrame:
         ("10Y", F.col("y10") - F.col("p_y10")),
     ]
     arr = F.array(*[F.struct(F.lit(lbl).alias("horizon"), v.cast("double").alias("revision")) for lbl, v in revs])
-    return j.select(*REVISION_KEY, arr.alias("revisions"))
+    return j.select(*REVISION_KEY, *keep, arr.alias("revisions"))
+
+
+def revision_statistics(v: Column, tolerance: Column, revised_only: bool) -> dict[str, Column]:
+    """How many of the revisions ``v`` of a group exceed ``tolerance``, and p5/median/p95 of these or of all.
+    Percentiles interpolate at ``p*(n-1)`` and are null with fewer than two values."""
+    revised = F.abs(v) > tolerance
+    sample = F.when(revised, v) if revised_only else v
+    total, n_revised, n = F.count(v), F.count(F.when(revised, True)), F.count(sample)
+    p = F.percentile(sample, F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95)))
+    return {"total": total, "n_revised": n_revised,
+            "share_pct": F.when(total > 0, F.round(F.lit(100.0) * n_revised / total)).cast("int"), "n": n,
+            **{name: F.when(n >= 2, p[i]) for i, name in enumerate(["p5", "median", "p95"])}}
 
 
 def revision_distribution(revisions: DataFrame, variable: str, revised_only: bool = True,
@@ -134,25 +153,13 @@ def revision_distribution(revisions: DataFrame, variable: str, revised_only: boo
     """Per area, year, quarter and horizon: how many revised, and p5/median/p95 of the revisions.
 
     Every listed horizon gets a row for each area and quarter with any answer, even with no
-    revisions (the revision rows already carry every label, nulls included). Percentiles
-    interpolate at ``p*(n-1)`` and are null with fewer than two values.
+    revisions (the revision rows already carry every label, nulls included).
     """
     horizons = horizons or HORIZONS_BY_VARIABLE[variable]
     tol = REVISION_TOLERANCE[variable] if tolerance is None else tolerance
     r = revisions.filter((F.col("variable") == variable) & F.col("horizon").isin(horizons))
-    v = F.col("revision")
-    revised = F.abs(v) > F.lit(tol)
-    sample = F.when(revised, v) if revised_only else v
-    g = r.groupBy("area", "year", "quarter", "horizon").agg(
-        F.count(v).alias("total"),
-        F.count(F.when(revised, True)).alias("n_revised"),
-        F.count(sample).alias("n"),
-        F.percentile(sample, F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95))).alias("_p"))
-    return g.select(
-        "area", "year", "quarter", "horizon", "total", "n_revised",
-        F.when(F.col("total") > 0, F.round(F.lit(100.0) * F.col("n_revised") / F.col("total"))).cast("int").alias("share_pct"),
-        "n",
-        *[F.when(F.col("n") >= 2, F.col("_p")[i]).alias(name) for i, name in enumerate(["p5", "median", "p95"])])
+    found = revision_statistics(F.col("revision"), F.lit(tol), revised_only)
+    return r.groupBy("area", "year", "quarter", "horizon").agg(*[c.alias(name) for name, c in found.items()])
 
 
 def horizons_long(latest: DataFrame, include_lagged: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisio.functions.clean import finite
@@ -86,50 +86,63 @@ def latest_answers_stream(source: DataFrame, state_root: str) -> DataFrame:
 def revision_distribution_stream(source: DataFrame, state_root: str, revised_only: bool = True) -> DataFrame:
     """Revision distributions kept current while answers stream in, late ones and resubmissions too.
 
-    An answer changes its respondent's revisions in its own quarter, in the next one and, for first
-    quarters, in the whole next year (the 10-year item). Each micro-batch stores its answers and finds every
-    area in which the respondent ever answered in those quarters, so that one who moves also leaves the old
-    area's figures. The distributions of these areas and quarters are then recomputed from all their
-    respondents, whose earlier answers count wherever they were given.
+    Micro-batches only store their answers, laid out by year. Once all that has arrived is stored, the
+    distributions it changes are recomputed together, so the work follows the answers and not the number of
+    micro-batches. A run that was stopped before leaves its answers to the next one.
     """
-    from revisio.plans.survey import ANSWER_COLUMNS, latest_answers, panel_revisions, revision_distribution
+    from revisio.plans.survey import ANSWER_COLUMNS
 
-    spark, group, person = source.sparkSession, ["variable", "area", "qi"], ["variable", "year", "respondent_id", "qi"]
-    answers_root, dist_root, groups_root = (os.path.join(state_root, d) for d in ("answers", "distribution", "groups"))
-    qi = F.col("qi")
+    spark = source.sparkSession
+    answers_root, figures_root = (os.path.join(state_root, d) for d in ("answers", "figures"))
 
     def stored_answers(rows: DataFrame) -> DataFrame:
         return rows.select(*ANSWER_COLUMNS).withColumn("qi", quarter_index("year", "quarter"))
 
-    schema = stored_answers(source).schema
-
-    def of_people(rows: DataFrame, quarters) -> DataFrame:
-        """The respondents of ``rows`` with each of ``quarters``, and the year by which answers are laid out."""
-        return (rows.select("variable", "respondent_id", F.explode(F.array(*quarters)).alias("qi")).filter("qi is not null")
-                .distinct().withColumn("year", F.floor(qi / 4).cast("int")))
-
     def step(batch: DataFrame, bid: int) -> None:
         write_batch(stored_answers(batch), answers_root, bid, partition_by=["variable", "year"])
-        answers = read_versions(spark, answers_root, schema).drop("batch")
-        new = read_versions(spark, answers_root, schema, [bid])
-        next_year = [F.when(F.col("quarter") == 1, qi + n) for n in range(4, 8)]
-        changed = answers.join(of_people(new, [qi, qi + 1, *next_year]), person, "left_semi")
-        write_batch(changed.select(*group).distinct(), groups_root, bid)
-        hit = read_versions(spark, groups_root, changed.select(*group).schema, [bid]).drop("batch")
-        members = answers.join(hit.withColumn("year", F.floor(qi / 4).cast("int")), [*group, "year"], "left_semi")
-        first_of_last_year = (F.floor(qi / 4) * 4 - 4).cast("int")
-        need = answers.join(of_people(members, [qi, qi - 1, first_of_last_year]), person, "left_semi").drop("qi")
-        revisions = panel_revisions(latest_answers(need)).withColumn("qi", quarter_index("year", "quarter")).join(hit, group, "left_semi")
-        parts = [revision_distribution(revisions, v, revised_only).withColumn("variable", F.lit(v)) for v in ("cpi", "rgdp")]
-        write_batch(parts[0].unionByName(parts[1]), dist_root, bid)
 
     _run(source.writeStream.foreachBatch(step), os.path.join(state_root, "checkpoint"))
-    cols = ["variable", "area", "year", "quarter", "horizon", "total", "n_revised", "share_pct", "n",
-            "p5", "median", "p95"]
-    found = spark.read.option("basePath", dist_root).parquet(dist_root).withColumn("qi", quarter_index("year", "quarter"))
-    # a group may have lost all its respondents, so the latest batch that recomputed it counts, with or without rows
-    latest = spark.read.option("basePath", groups_root).parquet(groups_root).groupBy(*group).agg(F.max("batch").alias("batch"))
-    return found.join(latest, [*group, "batch"], "left_semi").select(*cols)
+    schema, done = stored_answers(source).schema, max(batch_ids(spark, figures_root), default=-1)
+    waiting = [n for n in batch_ids(spark, answers_root) if n > done]
+    years = {r.year for r in read_versions(spark, answers_root, schema, waiting).select("year").distinct().collect()}
+    # an answer changes revisions up to the end of the next year, and those compare with the year before
+    near = sorted({y + n for y in years if y is not None for n in (-1, 0, 1)})
+    figures = changed_distributions(read_versions(spark, answers_root, schema).filter(F.col("year").isin(near)), done, revised_only)
+    if waiting:
+        write_batch(figures, figures_root, waiting[-1])
+    group = ["variable", "area", "year", "quarter", "horizon"]
+    current = latest_per_key(read_versions(spark, figures_root, figures.schema), group)
+    return current.filter("answered").select(*group, "total", "n_revised", "share_pct", "n", "p5", "median", "p95")
+
+
+def changed_distributions(answers: DataFrame, done: int, revised_only: bool) -> DataFrame:
+    """Revision distributions of the areas and quarters that answers of batches after ``done`` change.
+
+    An answer changes its respondent's revisions in its own quarter, in the next one and, for first quarters,
+    in the whole next year (the 10-year item). That counts in every area in which the respondent ever
+    answered for these quarters, so that one who moves also leaves the old area's figures; ``answered`` is
+    false where nobody is left. Answers are shuffled once by respondent and once by area and quarter.
+    """
+    from revisio.plans.survey import (HORIZONS_BY_VARIABLE, REVISION_LABELS, REVISION_TOLERANCE, column_statistics,
+                                      revision_arrays, revision_statistics)
+
+    variable, tolerance, listed = F.col("variable"), F.lit(None).cast("double"), F.lit(False)
+    for name, horizons in HORIZONS_BY_VARIABLE.items():
+        tolerance = F.when(variable == name, F.lit(REVISION_TOLERANCE[name])).otherwise(tolerance)
+        listed = listed | ((variable == name) & F.col("horizon").isin(horizons))
+    revisions = revision_arrays(answers.filter(variable.isin(list(HORIZONS_BY_VARIABLE))), ["batch"],
+                                new=F.max(F.col("batch") > done), areas=F.collect_set("area"))
+    history = Window.partitionBy("respondent_id", "variable").orderBy(quarter_index("year", "quarter"))
+    last_quarter = F.max("new").over(history.rangeBetween(-1, -1))
+    first_of_last_year = F.max(F.when(F.col("quarter") == 1, F.col("new"))).over(history.rangeBetween(-7, -4))
+    rows = revisions.withColumn("changed", F.col("new") | F.coalesce(last_quarter, F.lit(False))
+                                | F.coalesce(first_of_last_year, F.lit(False)))
+    rows = rows.withColumnRenamed("area", "home").withColumn("area", F.explode("areas"))
+    rows = rows.withColumn("answered", F.col("area") == F.col("home"))
+    values = {label: F.when(F.col("answered"), F.col("revisions")[i]["revision"]) for i, label in enumerate(REVISION_LABELS)}
+    found = column_statistics(rows, ["variable", "area", "year", "quarter"], values, "horizon",
+                              lambda v: revision_statistics(v, tolerance, revised_only), ["changed", "answered"])
+    return found.filter(F.col("changed") & listed).drop("changed")
 
 
 # ---------------------------------------------------------------- events

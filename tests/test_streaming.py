@@ -106,6 +106,25 @@ def test_revision_stream_follows_respondents_who_change_area(spark, scratch_dir)
     assert got.filter("area = 'C'").count() == 0 < got.filter("area = 'D'").count()
 
 
+def test_revision_figures_are_stored_once_however_many_micro_batches_arrive(spark, scratch_dir):
+    from revisio.plans.survey import LEVELS
+
+    schema = ("response_id long, area string, respondent_id long, year int, quarter int, variable string, "
+              + ", ".join(f"{c} double" for c in LEVELS) + ", submitted_at timestamp")
+    landing, stored, found = os.path.join(scratch_dir, "landing"), [], []
+    for person in range(4):  # each file has answers for the same area and quarters
+        rows = [(10 * person + q, "A", person, 2000, q, "cpi", *[float(person * q)] * len(LEVELS), dt.datetime(2001, 1, q)) for q in (1, 2)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+    for files in (1, 4):
+        state = os.path.join(scratch_dir, f"state-{files}")
+        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(landing)
+        found.append(sorted(map(tuple, jobs.revision_distribution_stream(source, state).collect())))
+        folders = [d for d, _, names in os.walk(state) if "_SUCCESS" in names and f"{os.sep}answers{os.sep}" not in d]
+        stored.append(sum(spark.read.parquet(d).count() for d in folders))
+    assert found[0] == found[1] and len(found[0]) == 18
+    assert stored[0] == stored[1] > 0
+
+
 def test_a_stored_period_has_one_file_however_many_tasks_had_its_rows(spark, scratch_dir):
     rows = spark.range(0, 400, 1, 8).select((F.col("id") % 5).alias("period"), "id")
     write_batch(rows, scratch_dir, 0, partition_by=["period"])
