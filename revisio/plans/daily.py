@@ -70,9 +70,12 @@ def rate_observations(lines: DataFrame) -> DataFrame:
 
 def rate_candidates(obs: DataFrame) -> DataFrame:
     """One row per area and date. For every series and source, ``<series>_<priority>`` holds the
-    ``value`` that counts (spliced rank, then larger line_no), and is null if the source lacks the date."""
+    ``value`` that counts (spliced rank, then larger line_no), and is null if the source lacks the date.
+
+    A date's values come from different files, so they meet before they are aggregated: combining them
+    earlier would sort each task's rows and save none."""
     order = F.struct("rank", "line_no", "file_id")
-    return obs.groupBy("area", "date").agg(*[
+    return obs.repartition("area", "date").groupBy("area", "date").agg(*[
         F.max_by(F.struct("value"), F.when((F.col("series") == s) & (F.col("priority") == p), order)).alias(f"{s}_{p}")
         for s, p in SOURCE_LABELS])
 

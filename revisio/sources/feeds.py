@@ -2,8 +2,9 @@
 and JSON documents.
 
 Files are parsed with DataFrame operations over all lines at once. The only per-file facts (the
-header line and its position) come from one ``groupBy(file_id)`` aggregate, which Spark combines
-map-side, so a very large file costs no more than many small ones. Cells are read with built-in
+header line and its position) come from ``groupBy(file_id)`` aggregates, which Spark combines
+map-side, so a very large file costs no more than many small ones. They meet the lines in hash joins,
+which hold only these facts in memory and never sort the lines. Cells are read with built-in
 string functions: '.', 'NA', blanks and junk such as '1.5x' become null.
 """
 
@@ -48,15 +49,20 @@ def _cell(parts: Column, pos: Column | int) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: the first non-blank line (CSV header) and the first line starting with 'Date,'."""
+    """Per file: the first non-blank line (CSV header) and the first line starting with 'Date,'. Files with
+    neither have no row.
+
+    Their numbers are found first, because Spark would sort all lines to aggregate texts."""
     text = _text()
     blank = strip_ws(text) == ""
     pre = text.startswith(PREAMBLE_HEADER_PREFIX)
-    return lines.groupBy("file_id").agg(
-        F.min_by(F.struct(F.col("line_no").alias("no"), text.alias("text")),
-                 F.when(~blank, F.col("line_no"))).alias("csv_header"),
-        F.min_by(F.struct(F.col("line_no").alias("no"), text.alias("text")),
-                 F.when(pre, F.col("line_no"))).alias("pre_header"))
+    no = F.col("line_no")
+    first = lines.groupBy("file_id").agg(F.min(F.when(~blank, no)).alias("_csv"), F.min(F.when(pre, no)).alias("_pre"))
+    found = lines.select("file_id", "line_no", "line").join(first.hint("shuffle_hash"), "file_id")
+    line = F.struct(no.alias("no"), text.alias("text"))
+    return found.filter((no == F.col("_csv")) | (no == F.col("_pre"))).groupBy("file_id").agg(
+        F.max(F.when(no == F.col("_csv"), line)).alias("csv_header"),
+        F.max(F.when(no == F.col("_pre"), line)).alias("pre_header"))
 
 
 def parse_csv_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -69,7 +75,7 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataF
     headers = file_headers(csv) if headers is None else headers
     h = headers.select("file_id", F.col("csv_header.no").alias("_hno"),
                        F.try_element_at(_cells(F.col("csv_header.text")), F.lit(2)).alias("series"))
-    rows = csv.withColumn("_parts", F.split(_text(), ",", -1)).join(h, "file_id", "inner")
+    rows = csv.withColumn("_parts", F.split(_text(), ",", -1)).join(h.hint("shuffle_hash"), "file_id", "inner")
     rows = rows.filter(F.col("line_no") > F.col("_hno"))
     # each parsed cell becomes a column once, so later checks reuse it instead of re-parsing
     cells = rows.select("file_id", "area", "feed", "line_no", "series",
@@ -93,7 +99,7 @@ def parse_preamble_lines(lines: DataFrame, headers: DataFrame | None = None,
     h = (headers.filter(F.col("pre_header").isNotNull())
                 .select("file_id", F.col("pre_header.no").alias("_hno"),
                         *[F.array_position(hcells, c).cast("int").alias(f"_pos{i}") for i, c in enumerate(columns)]))
-    rows = pre.withColumn("_parts", F.split(_text(), ",", -1)).join(h, "file_id", "inner")
+    rows = pre.withColumn("_parts", F.split(_text(), ",", -1)).join(h.hint("shuffle_hash"), "file_id", "inner")
     rows = rows.filter((F.col("line_no") > F.col("_hno")) & (strip_ws(_text()) != ""))
 
     def cell(i: int) -> Column:
@@ -151,5 +157,5 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy(*split).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_id").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(*split, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
-    return (lines.join(splits, split).withColumn("line_no", F.col("_at") + F.col("_shift"))
+    return (lines.join(splits.hint("shuffle_hash"), split).withColumn("line_no", F.col("_at") + F.col("_shift"))
             .select("file_id", "area", "feed", "line_no", "line"))

@@ -82,3 +82,18 @@ def test_monthly_means_fill_interior_months(spark, scratch_dir):
     got = {r.month: (r.rate_1y, r.rate_2y) for r in daily.daily_to_monthly_mean(spark, base).collect()}
     assert got == {"2016-01": (2.0, 2.0), "2016-02": (None, None), "2016-03": (5.0, 6.0)}
     assert pytest.approx(2.0) == got["2016-01"][0]
+
+
+def test_lines_are_not_sorted_to_meet_the_facts_of_their_file(spark):
+    from revisio.plans.daily import rate_observations
+
+    lines = spark.range(0, 1000, 1, 4).selectExpr(
+        "id % 3 as file_id", "'A' as area", "'dff' as feed", "cast(id as int) as line_no", "'2010-01-04,0.5' as line")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with more files than are worth copying to every task
+    try:
+        plan = rate_observations(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
